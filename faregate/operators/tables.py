@@ -15,10 +15,11 @@ def quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def create_table_if_absent(spark: SparkSession, table: str, ddl: str, location: str = None) -> None:
+def create_table_if_absent(spark: SparkSession, table: str, ddl: str, location: str = None, partitioned_by: str = None) -> None:
     """Create an empty Parquet table with columns `ddl` unless it already exists; rows are kept."""
     loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(table)} ({ddl}) USING parquet{loc}")
+    part = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(table)} ({ddl}) USING parquet{part}{loc}")
 
 
 def table_location(spark: SparkSession, table: str) -> str:

@@ -25,7 +25,7 @@ from faregate.operators.tables import (
     create_table_like,
     quote,
 )
-from faregate.schemas import YELLOW_FULL_REFRESH_DDL, TripService, flat_schema
+from faregate.schemas import PARTITION_COLUMN, YELLOW_FULL_REFRESH_DDL, TripService, flat_schema
 from faregate.sinks import append_table, replace_table, write_day_partition
 from faregate.sources.csv import (
     MISSING_VALUE_TOKENS,
@@ -121,13 +121,38 @@ def read_month(spark: SparkSession, root: str, service: TripService, year: int,
 
 
 def ensure_tables(spark: SparkSession, service: TripService, table: str, staging_table: str, locations: dict = None) -> None:
-    """Create the target and staging tables (lineage columns, then the file's columns) if absent."""
+    """Create the target (partitioned by pickup month) and staging tables if absent.
+
+    Both start with the lineage columns, then the file's columns.
+    """
     locations = locations or {}
-    create_table_if_absent(spark, table, service.table_ddl, locations.get(table))
+    create_table_if_absent(spark, table, service.loaded_table_ddl, locations.get(table), PARTITION_COLUMN)
     if staging_table:
         create_table_if_absent(spark, staging_table, service.table_ddl, locations.get(staging_table))
 
 
+def pickup_month(service: TripService):
+    """First day of the pickup time's month: the loaded tables' partition value."""
+    return F.trunc(F.col(service.pickup_col).cast("date"), "month")
+
+
+def loaded_rows(spark: SparkSession, table: str) -> DataFrame:
+    """A loaded trip table's rows without its partition column."""
+    return spark.table(table).drop(PARTITION_COLUMN)
+
+
+def months_in(df: DataFrame, service: TripService) -> list:
+    """Distinct pickup months of `df`: a short list, at most one entry per calendar month."""
+    return [r[0] for r in df.select(pickup_month(service)).distinct().collect()]
+
+
+def month_filter(months: list):
+    """Partition filter selecting `months` (NULL included when present); pruned at planning."""
+    known = [m for m in months if m is not None]
+    cond = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
+    return cond | F.col(PARTITION_COLUMN).isNull() if None in months else cond
+
+
 def stage_month(
     spark: SparkSession, root: str, service: TripService, year: int, month: int, staging_table: str, location: str = None
 ) -> int:
@@ -148,18 +173,35 @@ def stage_month(
     return int(staged.get["rows"])
 
 
-def merge_new_rows(spark: SparkSession, stamped: DataFrame, table: str) -> dict:
-    """Append the stamped rows whose unique_row_id the table lacks; count rows read and inserted.
+def merge_staged(spark: SparkSession, service: TripService, staged: DataFrame, table: str) -> tuple:
+    """Append the staged rows whose unique_row_id the table lacks; return (rows inserted, months).
 
-    Both counts are taken by observations during the single write, not by re-reading.
+    Only the target partitions of the pickup months present in `staged` are read, and only
+    their fingerprint column: a month's load costs its own file plus the matching months of
+    the target, not the whole target.
     """
-    read, inserted = Observation("rows_read"), Observation("rows_inserted")
+    months = months_in(staged, service)
     target = spark.table(table)
-    src = stamped.observe(read, F.count(F.lit(1)).alias("rows"))
-    new_rows = anti_join_new(src, target, "unique_row_id").select(*target.columns)
-    new_rows.observe(inserted, F.count(F.lit(1)).alias("rows")).write.insertInto(table, overwrite=False)
+    existing = target.where(month_filter(months)).select("unique_row_id")
+    new_rows = anti_join_new(staged, existing, "unique_row_id").withColumn(PARTITION_COLUMN, pickup_month(service))
+    inserted = Observation("rows_inserted")
+    new_rows.select(*target.columns).observe(inserted, F.count(F.lit(1)).alias("rows")).write.insertInto(table, overwrite=False)
     spark.catalog.refreshTable(table)
-    return {"rows_read": int(read.get["rows"]), "rows_inserted": int(inserted.get["rows"])}
+    return int(inserted.get["rows"]), months
+
+
+def merge_new_rows(spark: SparkSession, service: TripService, stamped: DataFrame, table: str, staging_table: str) -> dict:
+    """Stage stamped rows (replacing the staging table), then merge the unseen ones into `table`.
+
+    Rows read and inserted are counted by observations during the two writes, not by
+    re-reading. Staging once means the file is parsed once, and the pickup months it touches
+    can be listed cheaply from Parquet.
+    """
+    read = Observation("rows_read")
+    stamped.observe(read, F.count(F.lit(1)).alias("rows")).write.insertInto(staging_table, overwrite=True)
+    spark.catalog.refreshTable(staging_table)
+    inserted, _ = merge_staged(spark, service, spark.table(staging_table), table)
+    return {"rows_read": int(read.get["rows"]), "rows_inserted": inserted}
 
 
 def append_audit(spark: SparkSession, audit_table: str, filename: str, counts: dict, location: str = None) -> None:
@@ -184,16 +226,17 @@ def load_month(
 ) -> dict:
     """Incrementally load one monthly file into `table`; a rerun inserts nothing.
 
-    Reads the file strictly by position, stamps each row with its fingerprint and file name,
-    and appends the rows whose fingerprint the table lacked before this load. Rows sharing a
-    new fingerprint within the file are all inserted. The only exchange is the anti-join,
-    which reads just the target's fingerprint column. Returns rows read and inserted, and
-    appends them to `audit_table` when given.
+    Reads the file strictly by position, stamps each row with its fingerprint and file name
+    into the staging table, and appends the rows whose fingerprint the table lacked before
+    this load. Rows sharing a new fingerprint within the file are all inserted. The anti-join
+    reads only the fingerprint column of the target partitions for the file's pickup months.
+    Returns rows read and inserted, and appends them to `audit_table` when given.
     """
     locations = locations or {}
+    staging_table = staging_table or f"{table}_staging"
     ensure_tables(spark, service, table, staging_table, locations)
     stamped = stamp(read_month(spark, root, service, year, month), service)
-    counts = merge_new_rows(spark, stamped, table)
+    counts = merge_new_rows(spark, service, stamped, table, staging_table)
     if audit_table:
         filename = service.file_name(year, month)[: -len(".gz")]
         append_audit(spark, audit_table, filename, counts, locations.get(audit_table))
@@ -272,13 +315,9 @@ def backfill_months(
 
     staged = spark.table(staging_table)
     first = staged.groupBy("unique_row_id").agg(F.min("filename").alias("_first_file"))
-    keep = staged.join(first, "unique_row_id").where(F.col("filename") == F.col("_first_file"))
-    target = spark.table(table)
-    new_rows = anti_join_new(keep, target, "unique_row_id").select(*target.columns)
-    inserted = Observation("backfill_rows_inserted")
-    new_rows.observe(inserted, F.count(F.lit(1)).alias("rows")).write.insertInto(table, overwrite=False)
-    spark.catalog.refreshTable(table)
-    return {"months": len(months), "rows_read": int(read.get["rows"]), "rows_inserted": int(inserted.get["rows"])}
+    keep = staged.join(first, "unique_row_id").where(F.col("filename") == F.col("_first_file")).drop("_first_file")
+    inserted, _ = merge_staged(spark, service, keep, table)
+    return {"months": len(months), "rows_read": int(read.get["rows"]), "rows_inserted": inserted}
 
 
 # --------------------------------------------------------------------------- lake table and day partitions

@@ -63,6 +63,11 @@ YELLOW_FULL_REFRESH_DDL = (
 
 LINEAGE_DDL = "unique_row_id string, filename string"
 
+# Loaded trip tables are partitioned by the first day of the pickup month. Rows with equal
+# fingerprints share a pickup time, so a load only needs the target partitions of the months
+# its file touches.
+PARTITION_COLUMN = "pickup_month"
+
 ZONES_DDL = "LocationID bigint, Borough string, Zone string, service_zone string"
 
 
@@ -100,6 +105,11 @@ class TripService:
         """Loaded-table layout: lineage columns first, then the file's columns."""
         return f"{LINEAGE_DDL}, {self.ddl}"
 
+    @property
+    def loaded_table_ddl(self) -> str:
+        """Loaded-table layout with the pickup-month partition column last."""
+        return f"{self.table_ddl}, {PARTITION_COLUMN} date"
+
     def file_name(self, year: int, month: int) -> str:
         return f"{self.name}_tripdata_{year:04d}-{month:02d}.csv.gz"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from faregate.functions import location_id
 from faregate.operators.quality import classify_trip_locations
 from faregate.operators.tables import create_table_if_absent
-from faregate.plans.loads import merge_new_rows, stamp
+from faregate.plans.loads import ensure_tables, merge_staged, month_filter, stamp
 from faregate.schemas import TripService
 from faregate.sources.csv import TIMESTAMP_FORMAT, UNUSED_NULL_TOKEN
 from faregate.streaming.versioned import read_before, read_latest, upsert_version
@@ -66,14 +66,16 @@ class MergeLandedFiles:
     """foreachBatch handler: merge each landed file into its service's table, in arrival order,
     exactly as a monthly merge load does, and append one audit row per landed file.
 
-    rows_inserted is what the merge added. A re-delivered file inserts nothing. When a batch is
-    replayed after a failure the merge inserts nothing again, and the audit row, keyed by batch
-    id, is written only once; its count is the table's rows carrying that file name minus those
-    already attributed to the name, which is exact whichever step the failure interrupted.
+    Each file is stamped into the staging table, then its unseen fingerprints are appended to
+    the target (reading only the target partitions of the file's pickup months). A
+    re-delivered file inserts nothing. When a batch is replayed after a failure the merge
+    inserts nothing again and the audit row, keyed by batch id, is written only once; its
+    count is the table's rows carrying that file name minus those already attributed to the
+    name, which is exact whichever step the failure interrupted.
     """
 
-    def __init__(self, service: TripService, table: str, audit_table: str):
-        self.service, self.table, self.audit_table = service, table, audit_table
+    def __init__(self, service: TripService, table: str, staging_table: str, audit_table: str):
+        self.service, self.table, self.staging_table, self.audit_table = service, table, staging_table, audit_table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -85,13 +87,18 @@ class MergeLandedFiles:
         audit = spark.table(self.audit_table)
         if audit.where(F.col("batch_id") == batch_id).limit(1).count():
             return
-        counts = merge_new_rows(spark, stamp(rows, self.service), self.table)
+        stamp(rows, self.service).write.insertInto(self.staging_table, overwrite=True)
+        spark.catalog.refreshTable(self.staging_table)
+        staged = spark.table(self.staging_table)
+        rows_read = staged.count()
+        _, months = merge_staged(spark, self.service, staged, self.table)
         filename = file_name[: -len(".gz")] if file_name.endswith(".gz") else file_name
-        in_table = spark.table(self.table).where(F.col("filename") == filename).count()
+        target = spark.table(self.table).where(month_filter(months))
+        in_table = target.where(F.col("filename") == filename).count()
         earlier = audit.where(F.col("file_name") == file_name).agg(
             F.coalesce(F.sum("rows_inserted"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("d")
         ).first()
-        row = (batch_id, file_name, int(earlier["d"]) + 1, counts["rows_read"], in_table - int(earlier["n"]))
+        row = (batch_id, file_name, int(earlier["d"]) + 1, rows_read, in_table - int(earlier["n"]))
         spark.createDataFrame([row], FILE_AUDIT_DDL).write.insertInto(self.audit_table)
         spark.catalog.refreshTable(self.audit_table)
 
@@ -104,16 +111,19 @@ def ingest_new_files(
     audit_table: str,
     checkpoint: str,
     locations: dict = None,
+    staging_table: str = None,
 ) -> None:
     """Merge every newly landed file of `service` into `table`, one file per batch, then stop.
 
-    Creates the target and audit tables when absent. Rerunning with the same checkpoint picks
-    up only files that landed since.
+    Creates the target, staging and audit tables when absent. Rerunning with the same
+    checkpoint picks up only files that landed since.
     """
     locations = locations or {}
-    create_table_if_absent(spark, table, service.table_ddl, locations.get(table))
+    staging_table = staging_table or f"{table}_staging"
+    ensure_tables(spark, service, table, staging_table, locations)
     create_table_if_absent(spark, audit_table, FILE_AUDIT_DDL, locations.get(audit_table))
-    run_available(landed_files(spark, landing, service), MergeLandedFiles(service, table, audit_table), checkpoint)
+    handler = MergeLandedFiles(service, table, staging_table, audit_table)
+    run_available(landed_files(spark, landing, service), handler, checkpoint)
 
 
 class DailyZoneStats:
