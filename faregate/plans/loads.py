@@ -173,35 +173,56 @@ def stage_month(
     return int(staged.get["rows"])
 
 
-def merge_staged(spark: SparkSession, service: TripService, staged: DataFrame, table: str) -> tuple:
+def merge_staged(spark: SparkSession, service: TripService, staged: DataFrame, table: str, months: list = None) -> tuple:
     """Append the staged rows whose unique_row_id the table lacks; return (rows inserted, months).
 
     Only the target partitions of the pickup months present in `staged` are read, and only
     their fingerprint column: a month's load costs its own file plus the matching months of
-    the target, not the whole target.
+    the target, not the whole target. `months` may be passed when already known.
     """
-    months = months_in(staged, service)
+    months = months_in(staged, service) if months is None else months
     target = spark.table(table)
     existing = target.where(month_filter(months)).select("unique_row_id")
     new_rows = anti_join_new(staged, existing, "unique_row_id").withColumn(PARTITION_COLUMN, pickup_month(service))
+    # Group rows by month before writing so each month gets a few well-sized files; adaptive
+    # execution splits the file's own (largest) month and merges the small late-row months.
+    new_rows = new_rows.hint("rebalance", PARTITION_COLUMN)
     inserted = Observation("rows_inserted")
     new_rows.select(*target.columns).observe(inserted, F.count(F.lit(1)).alias("rows")).write.insertInto(table, overwrite=False)
     spark.catalog.refreshTable(table)
     return int(inserted.get["rows"]), months
 
 
+def stage_stamped(spark: SparkSession, service: TripService, stamped: DataFrame, staging_table: str) -> tuple:
+    """Replace the staging table with stamped rows; return (rows staged, pickup months present).
+
+    Both come from one observation during the write, so the file is parsed once and nothing
+    is re-read to count it.
+    """
+    obs = Observation("staged")
+    month = pickup_month(service)
+    stamped.observe(
+        obs,
+        F.count(F.lit(1)).alias("rows"),
+        F.collect_set(month).alias("months"),
+        F.max(month.isNull().cast("int")).alias("null_month"),
+    ).write.insertInto(staging_table, overwrite=True)
+    spark.catalog.refreshTable(staging_table)
+    got = obs.get
+    months = list(got["months"] or []) + ([None] if got["null_month"] else [])
+    return int(got["rows"]), months
+
+
 def merge_new_rows(spark: SparkSession, service: TripService, stamped: DataFrame, table: str, staging_table: str) -> dict:
     """Stage stamped rows (replacing the staging table), then merge the unseen ones into `table`.
 
     Rows read and inserted are counted by observations during the two writes, not by
-    re-reading. Staging once means the file is parsed once, and the pickup months it touches
-    can be listed cheaply from Parquet.
+    re-reading. Staging once means the file is parsed once and its pickup months are known
+    before the target is touched.
     """
-    read = Observation("rows_read")
-    stamped.observe(read, F.count(F.lit(1)).alias("rows")).write.insertInto(staging_table, overwrite=True)
-    spark.catalog.refreshTable(staging_table)
-    inserted, _ = merge_staged(spark, service, spark.table(staging_table), table)
-    return {"rows_read": int(read.get["rows"]), "rows_inserted": inserted}
+    rows_read, months = stage_stamped(spark, service, stamped, staging_table)
+    inserted, _ = merge_staged(spark, service, spark.table(staging_table), table, months)
+    return {"rows_read": rows_read, "rows_inserted": inserted}
 
 
 def append_audit(spark: SparkSession, audit_table: str, filename: str, counts: dict, location: str = None) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from faregate.functions import location_id
 from faregate.operators.quality import classify_trip_locations
 from faregate.operators.tables import create_table_if_absent
-from faregate.plans.loads import ensure_tables, merge_staged, month_filter, stamp
+from faregate.plans.loads import ensure_tables, merge_staged, month_filter, stage_stamped, stamp
 from faregate.schemas import TripService
 from faregate.sources.csv import TIMESTAMP_FORMAT, UNUSED_NULL_TOKEN
 from faregate.streaming.versioned import read_before, read_latest, upsert_version
@@ -68,10 +68,10 @@ class MergeLandedFiles:
 
     Each file is stamped into the staging table, then its unseen fingerprints are appended to
     the target (reading only the target partitions of the file's pickup months). A
-    re-delivered file inserts nothing. When a batch is replayed after a failure the merge
-    inserts nothing again and the audit row, keyed by batch id, is written only once; its
-    count is the table's rows carrying that file name minus those already attributed to the
-    name, which is exact whichever step the failure interrupted.
+    re-delivered file inserts nothing and is audited with 0. When a batch is replayed after a
+    failure the merge inserts nothing again, and the audit row, keyed by batch id, is written
+    only once; if the replayed merge found nothing new, the rows the table already holds under
+    that file name are counted instead, which is exact whichever step the failure interrupted.
     """
 
     def __init__(self, service: TripService, table: str, staging_table: str, audit_table: str):
@@ -84,21 +84,22 @@ class MergeLandedFiles:
             self._merge_one(spark, rows, file_name, batch_id)
 
     def _merge_one(self, spark, rows, file_name, batch_id):
-        audit = spark.table(self.audit_table)
-        if audit.where(F.col("batch_id") == batch_id).limit(1).count():
+        audit = [r.asDict() for r in spark.table(self.audit_table).where(
+            (F.col("batch_id") == batch_id) | (F.col("file_name") == file_name)
+        ).collect()]
+        if any(r["batch_id"] == batch_id for r in audit):
             return
-        stamp(rows, self.service).write.insertInto(self.staging_table, overwrite=True)
-        spark.catalog.refreshTable(self.staging_table)
-        staged = spark.table(self.staging_table)
-        rows_read = staged.count()
-        _, months = merge_staged(spark, self.service, staged, self.table)
-        filename = file_name[: -len(".gz")] if file_name.endswith(".gz") else file_name
-        target = spark.table(self.table).where(month_filter(months))
-        in_table = target.where(F.col("filename") == filename).count()
-        earlier = audit.where(F.col("file_name") == file_name).agg(
-            F.coalesce(F.sum("rows_inserted"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("d")
-        ).first()
-        row = (batch_id, file_name, int(earlier["d"]) + 1, rows_read, in_table - int(earlier["n"]))
+        earlier = [r for r in audit if r["file_name"] == file_name]
+        rows_read, months = stage_stamped(spark, self.service, stamp(rows, self.service), self.staging_table)
+        inserted, _ = merge_staged(spark, self.service, spark.table(self.staging_table), self.table, months)
+        if inserted == 0 and not earlier and rows_read:
+            # Nothing new in a first delivery: either every row was seen in earlier files, or
+            # this batch is replayed after its rows were appended. Count what the table holds.
+            filename = file_name[: -len(".gz")] if file_name.endswith(".gz") else file_name
+            target = spark.table(self.table).where(month_filter(months))
+            inserted = target.where(F.col("filename") == filename).count()
+        attributed = sum(r["rows_inserted"] for r in earlier)
+        row = (batch_id, file_name, len(earlier) + 1, rows_read, max(inserted - attributed, 0) if not earlier else 0)
         spark.createDataFrame([row], FILE_AUDIT_DDL).write.insertInto(self.audit_table)
         spark.catalog.refreshTable(self.audit_table)
 
