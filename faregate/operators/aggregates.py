@@ -60,6 +60,11 @@ def sort_top_k(df: DataFrame, keys: list, k: int = 100) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_last(c) for c in keys]).limit(k)
 
 
+def limit_rows(df: DataFrame, n: int = 100) -> DataFrame:
+    """Any `n` rows, for a quick look at a result; not a stable sample."""
+    return df.limit(n)
+
+
 def sort_descending(df: DataFrame, key: str) -> DataFrame:
     """Descending sort on `key`, NULLs last."""
     return df.orderBy(F.desc_nulls_last(key))

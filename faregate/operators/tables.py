@@ -28,8 +28,14 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 
 def truncate_table(spark: SparkSession, table: str) -> None:
-    """Remove every row, keeping the schema."""
-    spark.sql(f"TRUNCATE TABLE {quote(table)}")
+    """Remove every row, keeping the schema.
+
+    Written as an overwrite with zero rows, which also works for tables at an explicit
+    location, where TRUNCATE TABLE is refused.
+    """
+    empty = spark.createDataFrame([], spark.table(table).schema)
+    empty.write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
 
 
 def create_table_like(spark: SparkSession, df: DataFrame, table: str, location: str = None) -> str:

@@ -11,7 +11,6 @@
 Landing folders hold files named `<service>_tripdata_<yyyy>-<MM>.csv.gz`.
 """
 
-import calendar
 import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -371,10 +370,6 @@ def write_trip_day(trips: DataFrame, root: str, day: datetime.date, pickup_col:
     write_day_partition(rows, root, "day")
 
 
-def last_day(year: int, month: int) -> int:
-    return calendar.monthrange(year, month)[1]
-
-
 # --------------------------------------------------------------------------- reconciliation
 
 

@@ -33,11 +33,6 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme for the few calls that need a local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Broadcast `df` only after checking that it has at most `max_rows` rows.
 
@@ -48,11 +43,4 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-__all__ = ["DIMENSION_ROW_LIMIT", "bounded_broadcast", "fresh_dir", "local_path", "path_exists", "scratch_root"]
+__all__ = ["DIMENSION_ROW_LIMIT", "bounded_broadcast", "fresh_dir", "scratch_root"]
