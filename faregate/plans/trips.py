@@ -671,18 +671,15 @@ def approx_heavy_pickup_zones(spark: SparkSession, tables_dir: str, min_share: f
     """Pickup IDs holding at least `min_share` of all trips, with their trip counts.
 
     Counting per pickup ID is a hash aggregation whose map-side step leaves one row per ID
-    per task, so exact counts cost no more than a sketch would; the threshold is applied to
-    those counts over the total, NULL IDs included in the total.
+    per task, so exact counts cost no more than a sketch would. The total (NULL IDs included)
+    is one row count, taken from Parquet metadata without reading column data, and applied
+    to the counts as a literal threshold.
     """
-    counts = (
-        _yellow(spark, tables_dir)
-        .groupBy(location_id("PULocationID").alias("PULocationID"))
-        .agg(F.count(F.lit(1)).alias("trips_estimate"))
-    )
-    total = F.sum("trips_estimate").over(Window.partitionBy())
-    with_total = counts.withColumn("_n", total)
-    return with_total.where(
-        F.col("PULocationID").isNotNull() & (F.col("trips_estimate") >= F.lit(min_share) * F.col("_n"))
+    t = _yellow(spark, tables_dir)
+    total = t.count()
+    counts = t.groupBy(location_id("PULocationID").alias("PULocationID")).agg(F.count(F.lit(1)).alias("trips_estimate"))
+    return counts.where(
+        F.col("PULocationID").isNotNull() & (F.col("trips_estimate") >= F.lit(min_share * total))
     ).select("PULocationID", "trips_estimate")
 
 
