@@ -110,3 +110,28 @@ def test_jdbc_roundtrip_keeps_rows(spark, tables_dir):
     assert src.exceptAll(back.drop("row_key")).count() == 0
     assert back.drop("row_key").exceptAll(src).count() == 0
     assert back.where(F.col("PULocationID") == "").count() == src.where(F.col("PULocationID") == "").count()
+
+
+def test_header_bound_read_binds_by_name_and_types_like_a_dataframe_reader(spark):
+    d = tempfile.mkdtemp()
+    cols = list(reversed(YELLOW.columns))
+    row = dict(zip(YELLOW.columns, GOOD_ROWS[0].split(",")))
+    row["passenger_count"] = "1.0"
+    row["RatecodeID"] = "1.5"
+    _write_gz(d, "yellow_tripdata_2019-01.csv.gz", [",".join(cols), ",".join(row[c] for c in cols)])
+    got = loads.read_full_refresh_file(spark, f"{d}/yellow_tripdata_2019-01.csv.gz").first()
+    assert got["VendorID"] == 1 and got["PULocationID"] == 132 and got["DOLocationID"] is None
+    assert got["passenger_count"] == 1 and got["RatecodeID"] is None
+    assert str(got["tpep_pickup_datetime"]) == "2019-01-01 00:10:00" and got["total_amount"] == 10.3
+    assert got["store_and_fwd_flag"] == "N"
+
+
+def test_full_refresh_replaces_and_indexes(spark):
+    d = tempfile.mkdtemp()
+    path = _write_gz(d, "yellow_tripdata_2019-01.csv.gz", [YELLOW_HEADER, *GOOD_ROWS])
+    table = unique_name("full")
+    loc = tempfile.mkdtemp() + "/f"
+    assert loads.ingest_full_refresh(spark, path, table, loc) == 3
+    assert loads.ingest_full_refresh(spark, path, table, loc) == 3
+    assert sorted(r["index"] for r in spark.table(table).collect()) == [0, 1, 2]
+    assert [r["index"] for r in loads.sample_file(spark, path, 2).collect()] == [0, 1]
