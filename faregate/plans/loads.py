@@ -25,6 +25,7 @@ from faregate.operators.tables import (
     quote,
 )
 from faregate.schemas import PARTITION_COLUMN, YELLOW_FULL_REFRESH_DDL, TripService, flat_schema
+from faregate.session import spread_rows
 from faregate.sinks import append_table, replace_table, write_day_partition
 from faregate.sources.csv import (
     MISSING_VALUE_TOKENS,
@@ -106,7 +107,13 @@ def append_trip_file(spark: SparkSession, path: str, table: str) -> int:
 
 
 def stamp(df: DataFrame, service: TripService, file_name_col: str = "file_name") -> DataFrame:
-    """Prefix unique_row_id (fingerprint) and filename (file name without '.gz') to file rows."""
+    """Prefix unique_row_id (fingerprint) and filename (file name without '.gz') to file rows.
+
+    A gzipped monthly file is read by a single task; its parsed rows are spread over the
+    cluster before the per-row MD5 and the merge that follows (a no-op when the input already
+    has more splits than cores, as a multi-file backfill does).
+    """
+    df = spread_rows(df)
     return df.select(
         row_fingerprint(df, service.fingerprint_columns).alias("unique_row_id"),
         F.regexp_replace(F.col(file_name_col), r"\.gz$", "").alias("filename"),

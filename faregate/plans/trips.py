@@ -28,7 +28,7 @@ from faregate.operators.quality import (
 )
 from faregate.plans.sqltext import YELLOW_FINGERPRINT_SQL, label_sql, loc_sql
 from faregate.schemas import GREEN, YELLOW
-from faregate.session import bounded_broadcast, fresh_dir
+from faregate.session import bounded_broadcast, fresh_dir, spread_rows
 from faregate.sources.tables import read_table
 
 # The zone the trip-label joins delete before joining.
@@ -572,7 +572,7 @@ GROUP BY 1, 2
 
 
 def _fingerprinted(spark, tables_dir):
-    t = _yellow(spark, tables_dir)
+    t = spread_rows(_yellow(spark, tables_dir))
     return t.withColumn("unique_row_id", row_fingerprint(t, YELLOW.fingerprint_columns))
 
 
