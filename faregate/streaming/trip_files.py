@@ -20,8 +20,12 @@ FILE_AUDIT_DDL = "batch_id bigint, file_name string, delivery int, rows_read big
 DAILY_STATS_DDL = "day date, DOLocationID bigint, count bigint, total_amount double, passenger_count int"
 PROCESSED_DDL = "batch_id bigint, file_name string"
 
+# Landed files per micro-batch. One keeps the files' arrival order and lets a handler learn
+# the batch's file from its first row instead of scanning the whole batch.
+FILES_PER_BATCH = 1
 
-def landed_files(spark: SparkSession, landing: str, service: TripService, files_per_batch: int = 1) -> DataFrame:
+
+def landed_files(spark: SparkSession, landing: str, service: TripService) -> DataFrame:
     """A stream of a service's landed monthly files with a fixed schema, strict parsing and the
     file's name and path. `landing` may be a folder or a glob of folders."""
     return (
@@ -31,7 +35,7 @@ def landed_files(spark: SparkSession, landing: str, service: TripService, files_
         .option("nullValue", UNUSED_NULL_TOKEN)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("pathGlobFilter", f"{service.name}_tripdata_*.csv.gz")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .option("maxFileAge", "36500d")
         .csv(landing)
         .select(
@@ -49,16 +53,41 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _batch_files(batch: DataFrame) -> list:
-    """Distinct (file_name, file_path) of a micro-batch: one row per landed file it holds."""
-    return [(r["file_name"], r["file_path"]) for r in batch.select("file_name", "file_path").distinct().collect()]
+    """(file_name, file_path) of each landed file in a micro-batch, in no particular order."""
+    files = batch.select("file_name", "file_path")
+    if FILES_PER_BATCH == 1:
+        return [(r["file_name"], r["file_path"]) for r in files.limit(1).collect()]
+    return [(r["file_name"], r["file_path"]) for r in files.distinct().collect()]
+
+
+class _LogTable:
+    """A handler's log of processed batches, read once per stream run and then kept in memory.
+
+    The handler is the table's only writer, so the in-memory copy stays exact; after a
+    restart a new handler reads the table again, which covers a replayed batch. The log has
+    one row per landed file, so it stays small.
+    """
+
+    def __init__(self, table: str):
+        self.table, self.rows = table, None
 
+    def load(self, spark: SparkSession) -> list:
+        if self.rows is None:
+            self.rows = [r.asDict() for r in spark.table(self.table).collect()]
+        return self.rows
 
-def _already_processed(spark: SparkSession, log_table: str, batch_id: int, file_name: str) -> tuple:
+    def append(self, spark: SparkSession, rows: list, ddl: str) -> None:
+        if rows:
+            spark.createDataFrame(rows, ddl).write.insertInto(self.table)
+            spark.catalog.refreshTable(self.table)
+            names = [c.split()[0] for c in ddl.split(",")]
+            self.rows.extend(dict(zip(names, r)) for r in rows)
+
+
+def _already_processed(log: list, batch_id: int, file_name: str) -> tuple:
     """(this batch was already handled, the file name was handled by an earlier batch)."""
-    log = spark.table(log_table)
-    rows = log.where((F.col("batch_id") == batch_id) | (F.col("file_name") == file_name)).collect()
-    replay = any(r["batch_id"] == batch_id for r in rows)
-    earlier = any(r["file_name"] == file_name and r["batch_id"] < batch_id for r in rows)
+    replay = any(r["batch_id"] == batch_id for r in log)
+    earlier = any(r["file_name"] == file_name and r["batch_id"] < batch_id for r in log)
     return replay, earlier
 
 
@@ -75,7 +104,8 @@ class MergeLandedFiles:
     """
 
     def __init__(self, service: TripService, table: str, staging_table: str, audit_table: str):
-        self.service, self.table, self.staging_table, self.audit_table = service, table, staging_table, audit_table
+        self.service, self.table, self.staging_table = service, table, staging_table
+        self.audit = _LogTable(audit_table)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -84,9 +114,7 @@ class MergeLandedFiles:
             self._merge_one(spark, rows, file_name, batch_id)
 
     def _merge_one(self, spark, rows, file_name, batch_id):
-        audit = [r.asDict() for r in spark.table(self.audit_table).where(
-            (F.col("batch_id") == batch_id) | (F.col("file_name") == file_name)
-        ).collect()]
+        audit = self.audit.load(spark)
         if any(r["batch_id"] == batch_id for r in audit):
             return
         earlier = [r for r in audit if r["file_name"] == file_name]
@@ -98,10 +126,8 @@ class MergeLandedFiles:
             filename = file_name[: -len(".gz")] if file_name.endswith(".gz") else file_name
             target = spark.table(self.table).where(month_filter(months))
             inserted = target.where(F.col("filename") == filename).count()
-        attributed = sum(r["rows_inserted"] for r in earlier)
-        row = (batch_id, file_name, len(earlier) + 1, rows_read, max(inserted - attributed, 0) if not earlier else 0)
-        spark.createDataFrame([row], FILE_AUDIT_DDL).write.insertInto(self.audit_table)
-        spark.catalog.refreshTable(self.audit_table)
+        row = (batch_id, file_name, len(earlier) + 1, rows_read, 0 if earlier else inserted)
+        self.audit.append(spark, [row], FILE_AUDIT_DDL)
 
 
 def ingest_new_files(
@@ -136,14 +162,15 @@ class DailyZoneStats:
     """
 
     def __init__(self, stats_root: str, log_table: str):
-        self.stats_root, self.log_table = stats_root, log_table
+        self.stats_root, self.log = stats_root, _LogTable(log_table)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         files = _batch_files(batch)
+        log = self.log.load(spark)
         fresh = []
         for file_name, file_path in files:
-            replay, earlier = _already_processed(spark, self.log_table, batch_id, file_name)
+            replay, earlier = _already_processed(log, batch_id, file_name)
             if replay:
                 return
             if not earlier:
@@ -166,9 +193,7 @@ class DailyZoneStats:
             .agg(F.sum("count").alias("count"), F.max("total_amount").alias("total_amount"), F.max("passenger_count").alias("passenger_count"))
         )
         upsert_version(spark, combined, self.stats_root, ["day", "DOLocationID"], batch_id, DAILY_STATS_DDL)
-        log = spark.createDataFrame([(batch_id, n) for n, _ in files], PROCESSED_DDL)
-        log.write.insertInto(self.log_table)
-        spark.catalog.refreshTable(self.log_table)
+        self.log.append(spark, [(batch_id, n) for n, _ in files], PROCESSED_DDL)
 
 
 def stream_daily_zone_stats(spark: SparkSession, landing: str, stats_root: str, log_table: str, checkpoint: str, log_location: str = None) -> None:
@@ -193,13 +218,15 @@ class RouteTripLocations:
     """
 
     def __init__(self, zones: DataFrame, out_root: str, log_table: str):
-        self.zones, self.out_root, self.log_table = zones, out_root, log_table
+        self.zones, self.out_root, self.log = zones, out_root, _LogTable(log_table)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        log = self.log.load(spark)
+        files = _batch_files(batch)
         fresh = []
-        for file_name, file_path in _batch_files(batch):
-            _, earlier = _already_processed(spark, self.log_table, batch_id, file_name)
+        for file_name, file_path in files:
+            _, earlier = _already_processed(log, batch_id, file_name)
             if not earlier:
                 fresh.append((file_name, file_path))
         paths = [p for _, p in fresh]
@@ -217,9 +244,8 @@ class RouteTripLocations:
             .partitionBy("route", "batch_id")
             .parquet(self.out_root)
         )
-        log = spark.createDataFrame([(batch_id, n) for n, _ in fresh], PROCESSED_DDL)
-        log.join(spark.table(self.log_table).select("batch_id"), "batch_id", "left_anti").write.insertInto(self.log_table)
-        spark.catalog.refreshTable(self.log_table)
+        if not any(r["batch_id"] == batch_id for r in log):
+            self.log.append(spark, [(batch_id, n) for n, _ in files], PROCESSED_DDL)
 
 
 def stream_trip_quarantine(
