@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faregate.sources.jdbc import read_table_ranges, with_row_key, write_table
 from faregate.sources.tables import read_table
 
-# Batch size for JDBC inserts: the chunk size the original row-by-row loader used.
+# Rows per JDBC insert batch.
 INSERT_BATCH_ROWS = 100_000
 
 

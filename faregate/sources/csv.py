@@ -17,7 +17,7 @@ from faregate.schemas import TripService
 UNUSED_NULL_TOKEN = "\u0000"
 
 # Text a lookup load reads as missing: the default missing-value strings of the pandas CSV
-# reader, which the original lookup loader relied on.
+# reader, so a lookup loads here as it does into a pandas frame.
 MISSING_VALUE_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
