@@ -129,12 +129,15 @@ def read_month(spark: SparkSession, root: str, service: TripService, year: int,
 def ensure_tables(spark: SparkSession, service: TripService, table: str, staging_table: str, locations: dict = None) -> None:
     """Create the target (partitioned by pickup month) and staging tables if absent.
 
-    Both start with the lineage columns, then the file's columns.
+    Both start with the lineage columns, then the file's columns. `locations` maps table
+    names to storage folders; tables without one are managed by the catalog.
     """
     locations = locations or {}
     create_table_if_absent(spark, table, service.loaded_table_ddl, locations.get(table), PARTITION_COLUMN)
     if staging_table:
-        create_table_if_absent(spark, staging_table, service.table_ddl, locations.get(staging_table))
+        # Without its own location, staging sits beside the target rather than in the warehouse.
+        beside = f"{locations[table].rstrip('/')}_staging" if locations.get(table) else None
+        create_table_if_absent(spark, staging_table, service.table_ddl, locations.get(staging_table) or beside)
 
 
 def pickup_month(service: TripService):
