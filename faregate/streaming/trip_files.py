@@ -119,7 +119,7 @@ class MergeLandedFiles:
             return
         earlier = [r for r in audit if r["file_name"] == file_name]
         rows_read, months = stage_stamped(spark, self.service, stamp(rows, self.service), self.staging_table)
-        inserted, _ = merge_staged(spark, self.service, spark.table(self.staging_table), self.table, months)
+        inserted, _ = merge_staged(spark, self.service, spark.table(self.staging_table), self.table, months, rows_read)
         if inserted == 0 and not earlier and rows_read:
             # Nothing new in a first delivery: either every row was seen in earlier files, or
             # this batch is replayed after its rows were appended. Count what the table holds.
