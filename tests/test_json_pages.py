@@ -45,3 +45,24 @@ def test_scheduled_file_manifest(spark, tables_dir, odd_dir):
         got = rows_of_spark(schedule.scheduled_file_manifest(spark, d))
         assert len(got) == 18
         assert_same_rows(got, rows_of_duck(duck(d), schedule.SCHEDULED_FILE_MANIFEST_SQL))
+
+
+def test_page_classification_on_odd_bodies(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up catalogue responses: cut off, an error object, no products, null products,
+    # an empty list, a non-object element, and a usable page.
+    bodies = [
+        (1, '{"products": [{"brand": "A", "pri'),
+        (2, '{"message": "Too Many Requests"}'),
+        (3, '{"total": 0}'),
+        (4, '{"products": null}'),
+        (5, '{"products": []}'),
+        (6, '{"products": [7, {"brand": "B", "price": 9.0}]}'),
+        (7, "[1, 2]"),
+    ]
+    pages = spark.createDataFrame(bodies, "page_id bigint, body string").withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
+    status = {r["page_id"]: r["page_status"] for r in products.classify_pages(pages).collect()}
+    assert status == {1: "unparsable", 2: "no_products", 3: "no_products", 4: "no_products", 5: "ok", 6: "ok", 7: "no_products"}
+    recs = products.project_with_default(products.product_records(pages)).collect()
+    assert [(r["page_id"], r["position"], r["brand"], r["price"]) for r in recs] == [(6, 1, "B", "9.0")]
