@@ -365,8 +365,9 @@ def define_lake_table(spark: SparkSession, root: str, service: TripService, tabl
     """Map the raw monthly files under `root` as a CSV table in place, and a view adding lineage.
 
     Nothing is copied. The view computes unique_row_id and filename at query time from each
-    row and its file, so a file added to the folder shows up in the next query after the
-    table's file listing is refreshed (`REFRESH TABLE`, done here on every call).
+    row and its file. Spark caches a table's file listing, so each call refreshes it and
+    re-derives the view (metadata only); `lake_rows` does this for every query, which is how a
+    file added to the folder shows up in the next query.
     """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quote(table)} ({service.ddl}) USING csv "
@@ -380,6 +381,11 @@ def define_lake_table(spark: SparkSession, root: str, service: TripService, tabl
     return spark.table(view)
 
 
+def lake_rows(spark: SparkSession, root: str, service: TripService, table: str, view: str) -> DataFrame:
+    """The lake view as of now: the folder is listed again, so newly landed files are included."""
+    return define_lake_table(spark, root, service, table, view)
+
+
 def write_trip_day(trips: DataFrame, root: str, day: datetime.date, pickup_col: str = "tpep_pickup_datetime") -> None:
     """Write the trips picked up on `day` (wall clock) as `<root>/day=<day>`; reruns replace only that day."""
     rows = trips.where(F.col(pickup_col).cast("date") == F.lit(day)).withColumn(

@@ -135,3 +135,16 @@ def test_full_refresh_replaces_and_indexes(spark):
     assert loads.ingest_full_refresh(spark, path, table, loc) == 3
     assert sorted(r["index"] for r in spark.table(table).collect()) == [0, 1, 2]
     assert [r["index"] for r in loads.sample_file(spark, path, 2).collect()] == [0, 1]
+
+
+def test_lake_table_sees_new_files_without_reloading(spark):
+    d = tempfile.mkdtemp()
+    _write_gz(d, "yellow_tripdata_2019-01.csv.gz", [YELLOW_HEADER, *GOOD_ROWS])
+    view, raw = unique_name("lake"), unique_name("raw")
+    lake = loads.define_lake_table(spark, d, YELLOW, raw, view)
+    assert lake.count() == 3
+    _write_gz(d, "yellow_tripdata_2019-02.csv.gz", [YELLOW_HEADER, GOOD_ROWS[1]])
+    now = loads.lake_rows(spark, d, YELLOW, raw, view)
+    assert now.count() == 4 and spark.table(view).count() == 4
+    got = {r["filename"] for r in now.select("filename").collect()}
+    assert got == {"yellow_tripdata_2019-01.csv", "yellow_tripdata_2019-02.csv"}
