@@ -21,7 +21,7 @@ from faregate.llm.text_arrays import byte_classes, distinct_per_text, mix, shing
 SHINGLE_WORDS = 5
 # Benchmark words that one pass over the documents looks for (bounds what is sent to the tasks).
 BLOCK_WORDS = 2_000_000
-# Words are separated by white space and ASCII punctuation, in lower case.
+# Words are separated by white space and ASCII punctuation.
 _SEPARATORS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
 
@@ -81,7 +81,7 @@ def find_contained_items(docs: DataFrame, items: DataFrame, key: str = "doc_id",
     words, with one pass over the documents for each; a usual benchmark is one block.
     """
     spark = docs.sparkSession
-    items = items.where(F.col(text).isNotNull()).select(F.col(item_key).alias("item"), F.col(text).alias("text"))
+    items = items.where(F.col(text).isNotNull()).select(F.col(item_key).alias("item"), F.lower(F.col(text)).alias("text"))
     words = items.agg(F.sum(F.length("text") / 6)).first()[0] or 0
     blocks = 1 + int(words / BLOCK_WORDS)
     id_type, item_type = docs.schema[key].dataType.simpleString(), items.schema["item"].dataType.simpleString()
@@ -90,7 +90,7 @@ def find_contained_items(docs: DataFrame, items: DataFrame, key: str = "doc_id",
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         index = spark.sparkContext.broadcast(ContainmentIndex([r["item"] for r in rows], [r["text"] for r in rows], least_share))
-        found = found.union(docs.select(key, text).mapInArrow(_searcher(index, key, item_key), schema))
+        found = found.union(docs.select(key, F.lower(F.col(text))).mapInArrow(_searcher(index, key, item_key), schema))
     return found
 
 

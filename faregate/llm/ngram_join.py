@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from faregate.llm.components import connected_components
+from faregate.llm.shared_signatures import signature_edges
 from faregate.llm.storage import stored
 from faregate.llm.text_arrays import byte_classes, distinct_per_text, list_column, mix, shingle_hashes, slices, word_hashes
 
 # Cells of each group; a signature covers all of them but one.
 _CELLS = 3
-# Signatures that one task compares, on average (16 MB).
-BUCKET_SIGNATURES = 1 << 20
 # Shingles that one block of a comparison holds (8 MB of hashes), and the most sets in it.
 BLOCK_SHINGLES = 1 << 20
 BLOCK_SETS = 512
@@ -83,17 +82,6 @@ def signatures(shingles: np.ndarray, begin: np.ndarray, percent: int) -> tuple[n
     return np.concatenate(found), np.concatenate(sets)
 
 
-def _star_edges(signed: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sort by signature; return the distinct ones with their smallest set, and edges (smallest, other)."""
-    order = np.argsort(signed, kind="stable")
-    signed, sets = signed[order], sets[order]
-    start = np.flatnonzero(np.concatenate((np.ones(min(1, len(signed)), bool), signed[1:] != signed[:-1])))
-    lowest = np.minimum.reduceat(sets, start) if len(start) else sets
-    a = np.repeat(lowest, np.diff(np.append(start, len(signed))))
-    edges = np.unique(np.stack((a, sets))[:, a != sets], axis=1)
-    return signed[start], lowest, edges[0], edges[1]
-
-
 def _shingle_sets(column: pa.Array, n: int):
     """Yield (first row, sorted distinct hashes, index of each text's first) over an Arrow column."""
     table = byte_classes()
@@ -101,8 +89,10 @@ def _shingle_sets(column: pa.Array, n: int):
         yield row, *distinct_per_text(*shingle_hashes(*word_hashes(data, offsets, table), n))
 
 
-def _set_key(shingles: np.ndarray) -> np.uint64:
-    return mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0]
+def _set_keys(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each set, equal for equal sets."""
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(shingles))))
+    return mix(np.diff(sums[begin]) + np.diff(begin).astype(np.uint64)).view(np.int64)
 
 
 def _linked_within(sizes: np.ndarray, sets: list[np.ndarray], percent: int, first: int) -> list[tuple[int, int]]:
@@ -153,7 +143,7 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     def describe(batches):
         for batch in batches:
             for row, shingles, begin in _shingle_sets(batch.column(1), n):
-                keys = np.array([_set_key(shingles[a:b]) for a, b in pairwise(begin)], dtype=np.uint64).view(np.int64)
+                keys = _set_keys(shingles, begin)
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(row, len(keys)) for c in (batch.column(0), batch.column(2))), pa.array(np.diff(begin)), pa.array(keys)],
                     ["id", "text_key", "n_shingles", "set_key"],
@@ -175,41 +165,15 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def _candidates(texts: DataFrame, described: DataFrame, n: int, percent: int) -> DataFrame:
-    """Edges (a, b) that connect all sets with a common signature.
+    """Edges (a, b) that connect all sets with a common signature."""
 
-    Tasks exchange signatures as arrays, one per range of signatures. A task first keeps one set
-    for each signature it has seen and links the others to it, so that a signature shared by a
-    large part of all texts arrives once from each batch.
-    """
-    total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = 1 + total * 2 // (3 * BUCKET_SIGNATURES)
+    def sign(batch):
+        for _, shingles, begin in _shingle_sets(batch.column(0), n):
+            signed, owner = signatures(shingles, begin, percent)
+            yield signed, _set_keys(shingles, begin)[owner]
 
-    def sign(batches):
-        for batch in batches:
-            parts = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
-            for _, shingles, begin in _shingle_sets(batch.column(0), n):
-                signed, owner = signatures(shingles, begin, percent)
-                keys = np.array([_set_key(shingles[a:b]) for a, b in pairwise(begin)], dtype=np.uint64).view(np.int64)
-                parts.append((signed, keys[owner]))
-            signed, lowest, a, b = _star_edges(*(np.concatenate(x) for x in zip(*parts)))
-            ends = np.searchsorted(signed >> np.uint64(32), -(-(np.arange(buckets + 1) << 32) // buckets).astype(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(buckets)), list_column(signed, ends), list_column(lowest, ends)], ["bucket", "signatures", "sets"]
-            )
-            # Edges travel as pairs of sets under a made-up signature of their own.
-            pair = mix(mix(a.view(np.uint64)) + b.view(np.uint64))
-            order = np.argsort(pair)
-            pair, both = np.repeat(pair[order], 2), np.stack((a[order], b[order]), axis=1).ravel()
-            ends = np.searchsorted(pair >> np.uint64(32), -(-(np.arange(buckets + 1) << 32) // buckets).astype(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets)), list_column(pair, ends), list_column(both, ends)], ["bucket", "signatures", "sets"])
-
-    def link(table: pa.Table) -> pa.Table:
-        signed, sets = (np.concatenate([np.asarray(x.values) for x in table[c]]) for c in ("signatures", "sets"))
-        _, _, a, b = _star_edges(signed, sets)
-        return pa.table({"a": a, "b": b})
-
-    rows = texts.select("text").mapInArrow(sign, "bucket long, signatures array<long>, sets array<long>")
-    return rows.where(F.size("signatures") > 0).groupBy("bucket").applyInArrow(link, "a long, b long")
+    total = described.agg(F.sum("n_shingles")).first()[0] or 0
+    return signature_edges(texts.select("text"), sign, total * 2 // 3)
 
 
 def _links(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:

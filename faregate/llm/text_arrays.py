@@ -72,6 +72,19 @@ def slices(column: pa.Array, slice_bytes: int = SLICE_BYTES):
         row = end
 
 
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums over bytes, from which `span_hashes` takes the hash of any span."""
+    total = np.empty(len(data) + 1, dtype=np.uint64)
+    total[0] = 0
+    np.cumsum(_byte_codes()[data] * _power_tables(len(data))[0], out=total[1:])
+    return total
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of spans of bytes, equal for equal bytes wherever they stand."""
+    return mix((sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and for each text the index of its first word (n + 1 values)."""
     if len(data) == 0:
@@ -82,11 +95,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tup
     cut[offsets] = True
     starts = np.flatnonzero(inside & (cut[:-1] | np.concatenate(([True], ~inside[:-1]))))
     ends = np.flatnonzero(inside & (cut[1:] | np.concatenate((~inside[1:], [True])))) + 1
-    up, down = _power_tables(len(data))
-    total = np.empty(len(data) + 1, dtype=np.uint64)
-    total[0] = 0
-    np.cumsum(_byte_codes()[folded] * up, out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, offsets)
+    return span_hashes(byte_sums(folded), starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
