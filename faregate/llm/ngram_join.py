@@ -176,6 +176,23 @@ def _candidates(texts: DataFrame, described: DataFrame, n: int, percent: int) ->
     return signature_edges(texts.select("text"), sign, total * 2 // 3)
 
 
+def member_filter(members: DataFrame, column: str):
+    """A test for arrays of 64-bit hashes that is true for all in `column`, and for few others.
+
+    It is a bitmap of 2 MB at every size. The more members there are, the more other hashes pass;
+    the join that follows sorts them out.
+    """
+    words = members.groupBy(F.expr(f"({column} >> 6) & 262143").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << 18, dtype=np.uint64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+
+    def test(hashes: np.ndarray) -> pa.Array:
+        word, bit = (hashes >> 6) & 262143, (hashes & 63).astype(np.uint64)
+        return pa.array((bitmap[word] >> bit & np.uint64(1)).astype(bool))
+
+    return test
+
+
 def _links(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Edges (a, b) between linked sets, enough to connect each component of every candidate group."""
     by_size = Window.partitionBy("group").orderBy("n_shingles", "set_key")
@@ -187,14 +204,17 @@ def _links(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFr
     meetings = blocks.join(other, "group").where(f"other = block or (other > block and other_least * {percent} <= most * 100)").select("group", "block", "other")
     sent = meetings.select("group", "block", "other", F.explode(F.array_distinct(F.array("block", "other"))).alias("from"))
 
+    maybe_member = member_filter(placed, "text_key")
+
     def shingle(batches):
         for batch in batches:
+            batch = batch.filter(maybe_member(batch.column(0).to_numpy()))
             for row, shingles, begin in _shingle_sets(batch.column(1), n):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(begin) - 1), list_column(shingles, begin)], ["set_key", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(begin) - 1), list_column(shingles, begin)], ["text_key", "shingles"])
 
-    wanted = texts.join(placed.select("text_key", "set_key"), "text_key").dropDuplicates(["set_key"]).select("set_key", "text")
-    sets = wanted.mapInArrow(shingle, "set_key long, shingles array<long>")
-    rows = sets.join(placed.select("set_key", "group", F.col("block").alias("from")), "set_key").join(sent, ["group", "from"])
+    sets = texts.select("text_key", "text").mapInArrow(shingle, "text_key long, shingles array<long>")
+    sets = sets.join(placed.select("text_key", "set_key", "group", F.col("block").alias("from")), "text_key").dropDuplicates(["set_key"])
+    rows = sets.join(sent, ["group", "from"])
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.take(pa.compute.sort_indices(table, sort_keys=[("from", "ascending"), ("set_key", "ascending")]))
