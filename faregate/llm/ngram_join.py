@@ -156,7 +156,7 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     chosen = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"))
     groups = connected_components(_candidates(texts, described, n, percent)).withColumnsRenamed({"node": "set_key", "root": "group"})
 
-    links = _links(groups.join(chosen, "set_key"), texts, n, percent)
+    links = linked_sets(groups.join(chosen, "set_key"), texts, n, percent)
     roots = connected_components(links).withColumnsRenamed({"node": "set_key"})
     members = described.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")).join(roots, "set_key", "left")
     members = members.withColumn("root", F.coalesce("root", "set_key"))
@@ -176,6 +176,16 @@ def _candidates(texts: DataFrame, described: DataFrame, n: int, percent: int) ->
     return signature_edges(texts.select("text"), sign, total * 2 // 3)
 
 
+def set_sizes(text: str, n: int):
+    """Column with the number of distinct n-word shingles of each text."""
+
+    @F.arrow_udf("long")
+    def count(column: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.empty(0, np.int64), *(np.diff(begin) for _, _, begin in _shingle_sets(column, n))]))
+
+    return count(F.col(text))
+
+
 def member_filter(members: DataFrame, column: str):
     """A test for arrays of 64-bit hashes that is true for all in `column`, and for few others.
 
@@ -193,8 +203,11 @@ def member_filter(members: DataFrame, column: str):
     return test
 
 
-def _links(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Edges (a, b) between linked sets, enough to connect each component of every candidate group."""
+def linked_sets(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Edges (a, b) between similar sets, enough to connect each component of every candidate group.
+
+    `members` has set_key, group, text_key and the set's size n_shingles; `texts` has text_key and text.
+    """
     by_size = Window.partitionBy("group").orderBy("n_shingles", "set_key")
     placed = members.withColumn("block", F.greatest(F.floor(F.sum("n_shingles").over(by_size) / BLOCK_SHINGLES), F.floor(F.row_number().over(by_size) / BLOCK_SETS)))
     placed = stored(placed, "blocks")

@@ -2,21 +2,19 @@
 
 Each paragraph is the set of its five-word shingles. MinHash values of the set, grouped into bands,
 propose paragraphs that may be similar; the number and width of the bands follow from the recall
-asked for. Proposed pairs are verified by their exact Jaccard similarity, and the verified links
-are clustered into classes by connected components.
+asked for. Colliding paragraphs are compared by their exact Jaccard similarity, and the links that
+hold are clustered into classes by connected components.
 """
 
-from itertools import pairwise
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.llm.components import connected_components
+from faregate.llm.ngram_join import linked_sets, set_sizes
 from faregate.llm.shared_signatures import signature_edges
 from faregate.llm.storage import stored
-from faregate.llm.text_arrays import byte_classes, distinct_per_text, mix, shingle_hashes, slices, word_hashes
+from faregate.llm.text_arrays import byte_classes, mix, shingle_hashes, slices, word_hashes
 
 SHINGLE_WORDS = 5
 # Shorter paragraphs (headings, greetings, single phrases) repeat without being copies.
@@ -70,24 +68,13 @@ def similar_paragraphs(paragraphs: DataFrame, similarity: float, recall: float)
                 signed = band_signatures(shingles[inside], np.concatenate(([0], np.cumsum(sizes))), bands, rows)
                 yield signed.ravel(), np.repeat(keys, bands)
 
-    def verify(batches):
-        for batch in batches:
-            sides = []
-            for column in (2, 3):
-                sets = []
-                for _, data, offsets in slices(batch.column(column)):
-                    shingles, begin = distinct_per_text(*_shingles(data, offsets)[:2])
-                    sets += [shingles[a:b] for a, b in pairwise(begin)]
-                sides.append(sets)
-            common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides)]
-            alike = [c >= similarity * (len(x) + len(y) - c) for c, x, y in zip(common, *sides)]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    edges = stored(signature_edges(paragraphs.select("content", "paragraph"), sign, bands * paragraphs.count()).distinct(), "pairs")
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    texts = stored(paragraphs.join(nodes, "content").select("content", "paragraph"), "paragraphs")
-    pairs = edges.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
-    return connected_components(pairs.mapInArrow(verify, "a long, b long"))
+    # Paragraphs that share a band, directly or through others, are compared exactly with each other.
+    edges = signature_edges(paragraphs.select("content", "paragraph"), sign, bands * paragraphs.count())
+    groups = connected_components(edges).toDF("content", "group")
+    size = set_sizes("paragraph", SHINGLE_WORDS).alias("n_shingles")
+    members = paragraphs.join(groups, "content").select(F.col("content").alias("set_key"), F.col("content").alias("text_key"), "group", size)
+    texts = paragraphs.select(F.col("content").alias("text_key"), F.col("paragraph").alias("text"))
+    return connected_components(linked_sets(members, texts, SHINGLE_WORDS, round(100 * similarity)))
 
 
 def repeated_paragraphs(
