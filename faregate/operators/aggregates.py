@@ -35,7 +35,7 @@ def seconds_between(start: str, end: str) -> Column:
     go through the session zone and add or lose an hour around daylight-saving changes.
     """
     a, b = F.col(start), F.col(end)
-    days = F.datediff(b.cast("date"), a.cast("date"))
+    days = F.datediff(b.cast("date"), a.cast("date")).cast("bigint")
     return (days * 86400 + (_seconds_of_day(b) - _seconds_of_day(a))).cast("double")
 
 

@@ -12,11 +12,7 @@ from faregate.functions import location_id, zone_label
 from faregate.session import bounded_broadcast
 
 TRIP_TIMES = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
-
-
-def with_location_ids(trips: DataFrame, pickup="PULocationID", dropoff="DOLocationID") -> DataFrame:
-    """Replace the text pickup and drop-off IDs by their bigint reading."""
-    return trips.withColumns({pickup: location_id(pickup), dropoff: location_id(dropoff)})
+GREEN_TIMES = ("lpep_pickup_datetime", "lpep_dropoff_datetime")
 
 
 def _zone_side(zones: DataFrame, key: str, label: str) -> DataFrame:
@@ -25,8 +21,8 @@ def _zone_side(zones: DataFrame, key: str, label: str) -> DataFrame:
     )
 
 
-def label_trip_ends(trips: DataFrame, zones: DataFrame, pickup_how: str = "inner", dropoff_how: str = "inner") -> DataFrame:
-    """Trips with pickup_loc and dropoff_loc labels.
+def label_trip_ends(trips: DataFrame, zones: DataFrame, pickup_how: str = "inner", dropoff_how: str = "inner", times=TRIP_TIMES) -> DataFrame:
+    """Trips with pickup_loc and dropoff_loc labels; `times` names the two time columns of the service.
 
     `pickup_how` is the join type against the pickup zone ('inner', 'left', 'right', 'full');
     the drop-off join type is `dropoff_how`. An unmatched end gets the label ' | ', the text
@@ -34,7 +30,7 @@ def label_trip_ends(trips: DataFrame, zones: DataFrame, pickup_how: str = "inner
     or full pickup join carry a NULL drop-off ID and fall out, so those reduce to inner and left.
     """
     t = trips.select(
-        *TRIP_TIMES,
+        *times,
         "total_amount",
         location_id("PULocationID").alias("_pu"),
         location_id("DOLocationID").alias("_do"),
@@ -45,7 +41,7 @@ def label_trip_ends(trips: DataFrame, zones: DataFrame, pickup_how: str = "inner
     j = j.join(do, j["_do"] == do["_do_zone"], dropoff_how)
     empty = zone_label(F.lit(None), F.lit(None))
     return j.select(
-        *TRIP_TIMES,
+        *times,
         "total_amount",
         F.coalesce("pickup_loc", empty).alias("pickup_loc"),
         F.coalesce("dropoff_loc", empty).alias("dropoff_loc"),

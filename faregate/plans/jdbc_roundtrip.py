@@ -1,7 +1,5 @@
 """Trips written to a relational table over JDBC in batches and read back in parallel ranges."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from faregate.sources.jdbc import read_table_ranges, with_row_key, write_table
@@ -11,18 +9,11 @@ from faregate.sources.tables import read_table
 INSERT_BATCH_ROWS = 100_000
 
 
-def in_process_derby_url() -> str:
-    """A fresh in-memory Derby database inside this JVM: usable in local mode only, since
-    executors on other machines cannot reach it. Production jobs pass their database URL."""
-    return f"jdbc:derby:memory:faregate_{uuid.uuid4().hex[:12]};create=true"
-
-
 def jdbc_trip_table_roundtrip(
-    spark: SparkSession, tables_dir: str, url: str = None, table: str = "YELLOW_TRIPS", partitions: int = 8, properties: dict = None
+    spark: SparkSession, tables_dir: str, url: str, table: str = "YELLOW_TRIPS", partitions: int = 8, properties: dict = None
 ) -> DataFrame:
     """Write yellow trips with a row key to `table` (replacing it), then read it back in
     `partitions` parallel key ranges. Returns what was read back."""
-    url = url or in_process_derby_url()
     props = {"preferTimestampNTZ": "true", "pushDownPredicate": "false", **(properties or {})}
     trips = with_row_key(read_table(spark, tables_dir, "yellow_trips"))
     write_table(trips, url, table, mode="overwrite", batch_size=INSERT_BATCH_ROWS, properties=properties)

@@ -25,7 +25,6 @@ from faregate.operators.tables import (
     quote,
 )
 from faregate.schemas import PARTITION_COLUMN, YELLOW_FULL_REFRESH_DDL, TripService, flat_schema
-from faregate.session import spread_rows
 from faregate.sinks import append_table, replace_table, write_day_partition
 from faregate.sources.csv import (
     MISSING_VALUE_TOKENS,
@@ -109,11 +108,10 @@ def append_trip_file(spark: SparkSession, path: str, table: str) -> int:
 def stamp(df: DataFrame, service: TripService, file_name_col: str = "file_name") -> DataFrame:
     """Prefix unique_row_id (fingerprint) and filename (file name without '.gz') to file rows.
 
-    A gzipped monthly file is read by a single task; its parsed rows are spread over the
-    cluster before the per-row MD5 and the merge that follows (a no-op when the input already
-    has more splits than cores, as a multi-file backfill does).
+    A gzipped monthly file is read by a single task; its parsed rows are dealt out over the
+    cluster before the per-row MD5 and the merge that follows.
     """
-    df = spread_rows(df)
+    df = df.hint("rebalance")
     return df.select(
         row_fingerprint(df, service.fingerprint_columns).alias("unique_row_id"),
         F.regexp_replace(F.col(file_name_col), r"\.gz$", "").alias("filename"),
@@ -182,28 +180,22 @@ def stage_month(
     return int(staged.get["rows"])
 
 
-# Staged rows from which appends are rebalanced by month before writing; smaller loads are
-# coalesced into a few tasks by adaptive execution anyway, and skip the extra shuffle.
-REBALANCE_MIN_ROWS = 1_000_000
-
-
 def merge_staged(
-    spark: SparkSession, service: TripService, staged: DataFrame, table: str, months: list = None, staged_rows: int = None
+    spark: SparkSession, service: TripService, staged: DataFrame, table: str, months: list = None
 ) -> tuple:
     """Append the staged rows whose unique_row_id the table lacks; return (rows inserted, months).
 
     Only the target partitions of the pickup months present in `staged` are read, and only
     their fingerprint column: a month's load costs its own file plus the matching months of
-    the target, not the whole target. `months` and `staged_rows` may be passed when known.
+    the target, not the whole target. `months` may be passed when known.
     """
     months = months_in(staged, service) if months is None else months
     target = spark.table(table)
     existing = target.where(month_filter(months)).select("unique_row_id")
     new_rows = anti_join_new(staged, existing, "unique_row_id").withColumn(PARTITION_COLUMN, pickup_month(service))
-    if staged_rows is None or staged_rows >= REBALANCE_MIN_ROWS:
-        # Group rows by month before writing so each month gets a few well-sized files; adaptive
-        # execution splits the file's own (largest) month and merges the small late-row months.
-        new_rows = new_rows.hint("rebalance", PARTITION_COLUMN)
+    # Group rows by month before writing so each month gets a few well-sized files; adaptive
+    # execution splits the file's own (largest) month and merges the small late-row months.
+    new_rows = new_rows.hint("rebalance", PARTITION_COLUMN)
     inserted = Observation("rows_inserted")
     new_rows.select(*target.columns).observe(inserted, F.count(F.lit(1)).alias("rows")).write.insertInto(table, overwrite=False)
     spark.catalog.refreshTable(table)
@@ -238,7 +230,7 @@ def merge_new_rows(spark: SparkSession, service: TripService, stamped: DataFrame
     before the target is touched.
     """
     rows_read, months = stage_stamped(spark, service, stamped, staging_table)
-    inserted, _ = merge_staged(spark, service, spark.table(staging_table), table, months, rows_read)
+    inserted, _ = merge_staged(spark, service, spark.table(staging_table), table, months)
     return {"rows_read": rows_read, "rows_inserted": inserted}
 
 

@@ -19,7 +19,7 @@ from faregate.operators.aggregates import (
     sort_top_k,
     table_shape,
 )
-from faregate.operators.joins import delete_zone_rows, label_trip_ends, orphan_key_trips
+from faregate.operators.joins import GREEN_TIMES, delete_zone_rows, label_trip_ends, orphan_key_trips
 from faregate.operators.quality import (
     classify_trip_locations,
     column_null_profile,
@@ -28,7 +28,7 @@ from faregate.operators.quality import (
 )
 from faregate.plans.sqltext import YELLOW_FINGERPRINT_SQL, label_sql, loc_sql
 from faregate.schemas import GREEN, YELLOW
-from faregate.session import bounded_broadcast, fresh_dir, spread_rows
+from faregate.session import bounded_broadcast, fresh_dir
 from faregate.sources.tables import read_table
 
 # The zone the trip-label joins delete before joining.
@@ -84,6 +84,19 @@ def trips_zone_full_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_trip_ends(_yellow(spark, tables_dir), _zones_after_delete(spark, tables_dir), "full", "inner")
 
 
+def green_zone_labeled_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Green trips labelled 'Borough | Zone' at both ends; trips with an unmatched end are dropped."""
+    return label_trip_ends(_green(spark, tables_dir), _zones(spark, tables_dir), times=GREEN_TIMES)
+
+
+GREEN_ZONE_LABELED_TRIPS_SQL = f"""
+SELECT t.lpep_pickup_datetime, t.lpep_dropoff_datetime, t.total_amount,
+       {label_sql('zp')} AS pickup_loc, {label_sql('zd')} AS dropoff_loc
+FROM green_trips t JOIN taxi_zones zp ON {loc_sql('t.PULocationID')} = zp.LocationID
+                   JOIN taxi_zones zd ON {loc_sql('t.DOLocationID')} = zd.LocationID
+"""
+
+
 _TRIP_T = f"""
     SELECT tpep_pickup_datetime, tpep_dropoff_datetime, total_amount,
            {loc_sql('PULocationID')} AS pu_id, {loc_sql('DOLocationID')} AS do_id
@@ -249,7 +262,8 @@ def trip_location_quarantine(spark: SparkSession, tables_dir: str, out_dir: str
         "route", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     routed.write.mode("overwrite").partitionBy("route").parquet(out_dir)
-    q = spark.read.parquet(f"{out_dir}/route=quarantine")
+    # The root always exists, also when no row was quarantined.
+    q = spark.read.schema(routed.schema).parquet(out_dir).where("route = 'quarantine'")
     return q.select(
         "source_file",
         "tpep_pickup_datetime",
@@ -319,6 +333,24 @@ def combined_service_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _combined(_yellow(spark, tables_dir), _green(spark, tables_dir))
 
 
+def combined_daily_zone_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drop-off day and zone over both services: trips, largest total and passenger count, in order."""
+    stats = daily_zone_stats(combined_service_trips(spark, tables_dir).withColumn("DOLocationID", F.col("DOLocationID").cast("string")), "dropoff_datetime")
+    return stats.orderBy(F.asc_nulls_last("day"), F.asc_nulls_last("DOLocationID"))
+
+
+COMBINED_DAILY_ZONE_STATS_SQL = f"""
+WITH t AS (
+    SELECT tpep_dropoff_datetime AS dropoff, DOLocationID, total_amount, passenger_count FROM yellow_trips
+    UNION ALL
+    SELECT lpep_dropoff_datetime, DOLocationID, total_amount, passenger_count FROM green_trips
+)
+SELECT CAST(dropoff AS DATE) AS day, {loc_sql('DOLocationID')} AS DOLocationID,
+       count(*) AS count, max(total_amount) AS total_amount, max(passenger_count) AS passenger_count
+FROM t GROUP BY 1, 2
+"""
+
+
 COMBINED_SERVICE_TRIPS_SQL = f"""
 SELECT 'yellow' AS service, source_file, tpep_pickup_datetime AS pickup_datetime,
        tpep_dropoff_datetime AS dropoff_datetime, {loc_sql('PULocationID')} AS PULocationID,
@@ -572,7 +604,7 @@ GROUP BY 1, 2
 
 
 def _fingerprinted(spark, tables_dir):
-    t = spread_rows(_yellow(spark, tables_dir))
+    t = _yellow(spark, tables_dir)
     return t.withColumn("unique_row_id", row_fingerprint(t, YELLOW.fingerprint_columns))
 
 

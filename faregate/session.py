@@ -33,37 +33,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-# Compressed input per task above which spreading a few splits over all cores pays for the
-# extra shuffle (a real monthly file is hundreds of megabytes gzipped).
-SPREAD_MIN_BYTES = 4 * 1024 * 1024
-
-
-def input_bytes(spark: SparkSession, df: DataFrame) -> int:
-    """Total size of the files `df` reads (0 when it reads no files)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
-
-
-def spread_rows(df: DataFrame, min_partitions: int = None, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Spread a few large splits over all cores before CPU-heavy per-row work.
-
-    A gzipped monthly file, or a table stored as one Parquet row group, is read by a single
-    task, which would then do all hashing or JSON parsing alone. When the input has fewer
-    partitions than the session's default parallelism and each holds at least `min_bytes` of
-    input, rows are dealt out round-robin. Inputs that already have enough splits, and small
-    ones where a shuffle would cost more than it saves, pass through unchanged.
+def keep_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the session parse JSON objects that repeat a key; the last value counts.
+
+    Such text is valid JSON. Spark's VARIANT parser rejects it unless this setting is on.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    n = df.rdd.getNumPartitions()
-    if n >= target:
-        return df
-    return df.repartition(target) if input_bytes(spark, df) >= min_bytes * n else df
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
@@ -76,4 +51,4 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-__all__ = ["DIMENSION_ROW_LIMIT", "SPREAD_MIN_BYTES", "bounded_broadcast", "fresh_dir", "input_bytes", "scratch_root", "spread_rows"]
+__all__ = ["DIMENSION_ROW_LIMIT", "bounded_broadcast", "fresh_dir", "keep_repeated_json_keys", "scratch_root"]

@@ -34,9 +34,15 @@ def month_file(root: str, service: TripService, year: int, month: int) -> str:
 
 
 def _typed(c: Column, data_type) -> Column:
-    """Cast header-bound text to a target type; text that does not parse gives NULL."""
+    """Cast header-bound text to a target type; the query fails on text that does not parse."""
+    parsed = _parsed(c, data_type)
+    problem = F.concat(F.lit(f"not a {data_type.simpleString()}: "), c)
+    return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(problem)).otherwise(parsed)
+
+
+def _parsed(c: Column, data_type) -> Column:
     if isinstance(data_type, (LongType, IntegerType)):
-        # Whole numbers only: '0132' is 132, '1.0' is 1, '1.5' is NULL.
+        # Whole numbers only: '0132' is 132, '1.0' is 1, '1.5' does not parse.
         d = c.try_cast("decimal(38,6)")
         return F.when(d == F.floor(d), d.try_cast(data_type.simpleString()))
     if isinstance(data_type, TimestampNTZType):

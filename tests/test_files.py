@@ -4,6 +4,8 @@ import gzip
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from faregate.plans import loads, validation
@@ -104,7 +106,7 @@ def test_scheduled_months_respects_firing_hour():
 
 
 def test_jdbc_roundtrip_keeps_rows(spark, tables_dir):
-    back = jdbc_trip_table_roundtrip(spark, tables_dir, partitions=4)
+    back = jdbc_trip_table_roundtrip(spark, tables_dir, "jdbc:derby:memory:trips;create=true", partitions=4)
     assert back.rdd.getNumPartitions() == 4
     src = spark.read.parquet(f"{tables_dir}/yellow_trips.parquet")
     assert src.exceptAll(back.drop("row_key")).count() == 0
@@ -117,7 +119,7 @@ def test_header_bound_read_binds_by_name_and_types_like_a_dataframe_reader(spark
     cols = list(reversed(YELLOW.columns))
     row = dict(zip(YELLOW.columns, GOOD_ROWS[0].split(",")))
     row["passenger_count"] = "1.0"
-    row["RatecodeID"] = "1.5"
+    row["RatecodeID"] = ""
     _write_gz(d, "yellow_tripdata_2019-01.csv.gz", [",".join(cols), ",".join(row[c] for c in cols)])
     got = loads.read_full_refresh_file(spark, f"{d}/yellow_tripdata_2019-01.csv.gz").first()
     assert got["VendorID"] == 1 and got["PULocationID"] == 132 and got["DOLocationID"] is None
@@ -126,6 +128,15 @@ def test_header_bound_read_binds_by_name_and_types_like_a_dataframe_reader(spark
     assert got["store_and_fwd_flag"] == "N"
 
 
+@pytest.mark.parametrize("column, value", [("RatecodeID", "1.5"), ("fare_amount", "eight"), ("PULocationID", "13x")])
+def test_header_bound_read_fails_on_values_that_do_not_parse(spark, column, value):
+    d = tempfile.mkdtemp()
+    row = dict(zip(YELLOW.columns, GOOD_ROWS[0].split(","))) | {column: value}
+    _write_gz(d, "yellow_tripdata_2019-01.csv.gz", [",".join(YELLOW.columns), ",".join(row.values())])
+    with pytest.raises(Exception, match=f"not a .*{value}"):
+        loads.read_full_refresh_file(spark, f"{d}/yellow_tripdata_2019-01.csv.gz").collect()
+
+
 def test_full_refresh_replaces_and_indexes(spark):
     d = tempfile.mkdtemp()
     path = _write_gz(d, "yellow_tripdata_2019-01.csv.gz", [YELLOW_HEADER, *GOOD_ROWS])

@@ -118,15 +118,3 @@ def test_no_python_udfs_in_trip_jobs(spark, tables_dir):
     for job in (trips.daily_dropoff_zone_stats, trips.duplicate_fingerprint_report, trips.orphan_location_trips):
         plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-
-
-
-
-def test_spread_rows_only_spreads_large_few_split_inputs(spark, tables_dir):
-    from faregate.session import spread_rows
-
-    trips_table = spark.read.parquet(f"{tables_dir}/yellow_trips.parquet")
-    assert spread_rows(trips_table, min_partitions=4, min_bytes=1).rdd.getNumPartitions() == 4
-    assert spread_rows(trips_table, min_partitions=4, min_bytes=1 << 40).rdd.getNumPartitions() == trips_table.rdd.getNumPartitions()
-    many = spark.range(0, 100, 1, 8)
-    assert spread_rows(many, min_partitions=4).rdd.getNumPartitions() == 8

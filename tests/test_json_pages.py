@@ -66,3 +66,12 @@ def test_page_classification_on_odd_bodies(spark):
     assert status == {1: "unparsable", 2: "no_products", 3: "no_products", 4: "no_products", 5: "ok", 6: "ok", 7: "no_products"}
     recs = products.project_with_default(products.product_records(pages)).collect()
     assert [(r["page_id"], r["position"], r["brand"], r["price"]) for r in recs] == [(6, 1, "B", "9.0")]
+
+
+def test_repeated_json_keys_keep_the_page_and_the_last_value(spark):
+    from faregate.plans.products import product_records, project_with_default
+
+    body = '{"products": [{"brand": "old", "price": 1, "brand": "new"}], "total": 1, "total": 2}'
+    pages = spark.createDataFrame([(1, None, body)], "page_id long, fetched_at timestamp_ntz, body string")
+    row = project_with_default(product_records(pages)).first()
+    assert (row["brand"], row["price"]) == ("new", "1")

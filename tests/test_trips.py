@@ -1,10 +1,14 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from faregate.plans import trips
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
     (trips.zone_labeled_trips, trips.ZONE_LABELED_TRIPS_SQL),
+    (trips.green_zone_labeled_trips, trips.GREEN_ZONE_LABELED_TRIPS_SQL),
+    (trips.combined_daily_zone_stats, trips.COMBINED_DAILY_ZONE_STATS_SQL),
     (trips.trips_zone_left_join, trips.TRIPS_ZONE_LEFT_JOIN_SQL),
     (trips.trips_zone_right_join, trips.TRIPS_ZONE_RIGHT_JOIN_SQL),
     (trips.trips_zone_full_join, trips.TRIPS_ZONE_FULL_JOIN_SQL),
@@ -41,3 +45,17 @@ def test_daily_dropoff_zone_stats_order(spark, tables_dir, odd_dir):
     for d in (tables_dir, odd_dir):
         got = rows_of_spark(trips.daily_dropoff_zone_stats(spark, d))
         assert_same_rows(got, rows_of_duck(duck(d), trips.DAILY_DROPOFF_ZONE_STATS_SQL), ordered=True)
+
+
+def test_durations_over_more_than_a_century(spark):
+    from faregate.operators.aggregates import seconds_between
+
+    row = spark.sql("SELECT timestamp_ntz'1900-01-01 00:00:00' AS a, timestamp_ntz'2019-01-01 00:00:01' AS b")
+    assert row.select(seconds_between("a", "b")).first()[0] == 43_464 * 86_400 + 1
+
+
+def test_quarantine_without_bad_trips_is_empty(spark, tmp_path, tables_dir):
+    rows = spark.read.parquet(f"{tables_dir}/yellow_trips.parquet").limit(3)
+    rows.withColumns({"PULocationID": F.lit("1"), "DOLocationID": F.lit("2")}).write.parquet(f"{tmp_path}/yellow_trips.parquet")
+    spark.read.parquet(f"{tables_dir}/taxi_zones.parquet").write.parquet(f"{tmp_path}/taxi_zones.parquet")
+    assert trips.trip_location_quarantine(spark, str(tmp_path)).count() == 0
