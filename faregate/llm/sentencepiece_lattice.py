@@ -47,6 +47,21 @@ class PieceTable:
         return out
 
 
+class Decoder:
+    """The bytes that lists of piece ids stand for."""
+
+    def __init__(self, table: PieceTable):
+        self.lengths = np.array([len(p) for p in table.pieces])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(table.pieces), dtype=np.uint8)
+
+    def decode(self, ids: np.ndarray, begin: np.ndarray) -> list[bytes]:
+        """The texts of the lists ids[begin[i]:begin[i + 1]], without the space in front of each."""
+        data = self.bytes[_spread(self.starts[ids], self.lengths[ids])].tobytes()
+        at = np.concatenate(([0], np.cumsum(self.lengths[ids])))[begin].tolist()
+        return [data[a + 1 : b] for a, b in zip(at[:-1], at[1:])]
+
+
 def load_pieces(model_file: str) -> PieceTable:
     """Read the vocabulary of a SentencePiece model that has byte pieces."""
     import sentencepiece
@@ -163,24 +178,30 @@ class Encoder:
         return ids[order], np.searchsorted(owner[order], np.arange(len(start) + 1))
 
 
-def encode_texts(docs: DataFrame, table: PieceTable, text: str = "text", into: str = "piece_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, table: PieceTable, text: str = "text", into: str = "piece_ids", verified: str | None = None) -> DataFrame:
     """Add the piece ids of each text; a null text has null, an empty one an empty list.
 
-    An existing column named `into` is replaced; all other columns stay.
+    With `verified`, also add a column of this name that tells whether decoding the ids gives the
+    text again. Existing columns of these names are replaced; all other columns stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(table)
-    others = [c for c in docs.columns if c != into]
+    others = [c for c in docs.columns if c not in (into, verified)]
     schema = docs.select(*others).schema.add(into, T.ArrayType(T.IntegerType()))
+    if verified:
+        schema = schema.add(verified, T.BooleanType())
 
     def encode(batches):
-        encoder = Encoder(shared.value)
+        encoder, decoder = Encoder(shared.value), Decoder(shared.value)
         for batch in batches:
-            column = batch.column(others.index(text))
-            for row, data, offsets in slices(column):
+            for row, data, offsets in slices(batch.column(others.index(text))):
                 ids, begin = encoder.encode(data, offsets)
                 part = batch.slice(row, len(begin) - 1)
                 lists = pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(ids), mask=part.column(others.index(text)).is_null())
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*others, into])
+                added = [lists]
+                if verified:
+                    whole = data.tobytes()
+                    added.append(pa.array([whole[a:b] == d for a, b, d in zip(offsets[:-1], offsets[1:], decoder.decode(ids, begin))], pa.bool_()))
+                yield pa.RecordBatch.from_arrays([*part.columns, *added], schema.names)
 
     return docs.select(*others).mapInArrow(encode, schema)
 
@@ -191,16 +212,12 @@ def decode_pieces(docs: DataFrame, table: PieceTable, ids: str = "piece_ids", in
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        pieces = shared.value.pieces
-        lengths, flat = np.array([len(p) for p in pieces]), np.frombuffer(b"".join(pieces), dtype=np.uint8)
-        starts, texts = np.cumsum(lengths) - lengths, []
+        decoder, texts = Decoder(shared.value), []
         for row in range(0, len(column), 256):
             part = column.slice(row, 256)
-            values = part.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            ends = np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(part), 0).to_numpy(zero_copy_only=False))
-            data = flat[_spread(starts[values], lengths[values])].tobytes()
-            at = np.concatenate(([0], np.cumsum(lengths[values])))[np.concatenate(([0], ends))]
-            texts += [data[a + 1 : b].decode("utf-8", "replace") if ok else None for a, b, ok in zip(at[:-1], at[1:], part.is_valid().to_pylist())]
+            sizes = pa.compute.fill_null(pa.compute.list_value_length(part), 0).to_numpy(zero_copy_only=False)
+            found = decoder.decode(part.flatten().to_numpy(zero_copy_only=False).astype(np.int64), np.concatenate(([0], np.cumsum(sizes))))
+            texts += [d.decode("utf-8", "replace") if ok else None for d, ok in zip(found, part.is_valid().to_pylist())]
         return pa.array(texts, pa.string())
 
     return docs.withColumn(into, decode(F.col(ids)))
@@ -212,5 +229,5 @@ def encoded_documents(spark: SparkSession, tables_dir: str, model_file: str | No
     The model file is piece_bpe_32k.model in the folder that TOKENIZER_DIR names, unless given.
     """
     table = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    docs = encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"), table)
-    return decode_pieces(docs, table).select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+    docs = encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"), table, verified="round_trip")
+    return docs.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "round_trip")
