@@ -1,6 +1,6 @@
 """Grouped statistics over trips.
 
-All of these are hash aggregations with a map-side partial step, so a hot key (one pickup
+All of these aggregate within each task before the shuffle, so a hot key (one pickup
 zone holds a tenth of all trips) is reduced to one row per task before the shuffle.
 """
 
