@@ -9,7 +9,7 @@ within each task before any shuffle.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faregate.functions.text import json_fields
+from faregate.functions.text import json_fields, numbers_as_text
 from faregate.session import keep_repeated_json_keys
 from faregate.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def _object_fields(body: Column) -> Column:
     """The body's top-level fields as a key-to-text map, or NULL when the body is not a JSON object."""
     return F.when(
         F.try_variant_get(F.try_parse_json(body), "$", "map<string,variant>").isNotNull(),
-        json_fields(body),
+        json_fields(numbers_as_text(body)),
     )
 
 

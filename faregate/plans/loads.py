@@ -15,6 +15,7 @@ import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faregate.functions import row_fingerprint
 from faregate.operators.tables import (
@@ -68,8 +69,12 @@ def ingest_lookup(spark: SparkSession, path: str, table: str = "zones", location
 
 
 def sample_file(spark: SparkSession, path: str, n: int = 100) -> DataFrame:
-    """The first `n` data rows of a trip file in file order, typed by header name, with `index`."""
-    return add_row_index(read_full_refresh_file(spark, path)).where(F.col("index") < n).orderBy("index")
+    """The first `n` data rows of a trip file in file order, typed by header name, with `index`.
+
+    Reading stops after these rows; they pass through the driver, so `n` should be small.
+    """
+    df = read_full_refresh_file(spark, path)
+    return spark.createDataFrame([(i, *row) for i, row in enumerate(df.take(n))], T.StructType([T.StructField("index", T.LongType()), *df.schema]))
 
 
 def create_empty_like_file(spark: SparkSession, path: str, table: str, location: str = None) -> DataFrame:
@@ -339,15 +344,13 @@ def backfill_months(
         return {"months": 0, "rows_read": 0, "rows_inserted": 0}
     paths = [month_file(root, service, p.year, p.month) for p, _ in months]
     raw = read_csv_positional(spark, paths, service.schema, extra_columns=["file_name"])
-    read = Observation("backfill_rows_read")
-    stamp(raw, service).observe(read, F.count(F.lit(1)).alias("rows")).write.insertInto(staging_table, overwrite=True)
-    spark.catalog.refreshTable(staging_table)
+    rows_read, pickup_months = stage_stamped(spark, service, stamp(raw, service), staging_table)
 
     staged = spark.table(staging_table)
     first = staged.groupBy("unique_row_id").agg(F.min("filename").alias("_first_file"))
     keep = staged.join(first, "unique_row_id").where(F.col("filename") == F.col("_first_file")).drop("_first_file")
-    inserted, _ = merge_staged(spark, service, keep, table)
-    return {"months": len(months), "rows_read": int(read.get["rows"]), "rows_inserted": inserted}
+    inserted, _ = merge_staged(spark, service, keep, table, pickup_months)
+    return {"months": len(months), "rows_read": rows_read, "rows_inserted": inserted}
 
 
 # --------------------------------------------------------------------------- lake table and day partitions
@@ -398,19 +401,17 @@ def reconcile_loads(spark: SparkSession, stamped_files: DataFrame, table: str) -
     (file ids whose target rows carry an earlier filename).
     """
     target = spark.table(table).select("unique_row_id", "filename")
-    per_file = stamped_files.groupBy("filename").agg(
-        F.count(F.lit(1)).alias("rows_in_file"), F.count_distinct("unique_row_id").alias("distinct_ids_in_file")
-    )
     owners = target.groupBy("unique_row_id").agg(F.min("filename").alias("_owner"))
-    file_ids = stamped_files.select("filename", "unique_row_id").distinct()
+    file_ids = stamped_files.groupBy("filename", "unique_row_id").agg(F.count(F.lit(1)).alias("_rows"))
     checked = file_ids.join(owners, "unique_row_id", "left").groupBy("filename").agg(
+        F.sum("_rows").alias("rows_in_file"),
+        F.count(F.lit(1)).alias("distinct_ids_in_file"),
         F.count_if(F.col("_owner").isNull()).alias("ids_missing"),
         F.count_if(F.col("_owner") < F.col("filename")).alias("ids_from_earlier"),
     )
     attributed = target.groupBy("filename").agg(F.count(F.lit(1)).alias("rows_attributed"))
     return (
-        per_file.join(attributed, "filename", "left")
-        .join(checked, "filename", "left")
+        checked.join(attributed, "filename", "left")
         .select(
             "filename",
             "rows_in_file",

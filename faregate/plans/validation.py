@@ -39,47 +39,52 @@ def _parses(text: Column, data_type) -> Column:
     return empty | ok
 
 
-def validate_service_files(spark: SparkSession, paths, service: TripService) -> DataFrame:
-    """One row per file: file_name, service, rows, bad_rows, header_ok, valid."""
+def file_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files that a path or glob matches, those without any bytes included (Spark's readers skip them)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().getName() for status in found or []]
+
+
+def validate_service_files(spark: SparkSession, paths: str, service: TripService) -> DataFrame:
+    """One row per file: file_name, service, rows, bad_rows, header_ok, valid.
+
+    A file without any bytes has no rows and no valid header. Every line is tested both as a
+    header and as a data row in one pass; each file's first line then counts as its header.
+    """
     fields = service.schema.fields
     n = len(fields)
-    text_schema = ", ".join(f"c{i} string" for i in range(n))
+    row = F.from_csv(F.col("value"), ", ".join(f"c{i} string" for i in range(n)), {"nullValue": UNUSED_NULL_TOKEN})
     lines = spark.read.text(paths).select(
         "value",
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_line"),
+        row.alias("_row"),
+        (F.regexp_count(F.col("value"), F.lit(FIELD_SEPARATOR)) == n - 1).alias("_count_ok"),
     )
-    headers = (
-        lines.where(F.col("_block") == 0)
-        .groupBy("file_name")
-        .agg(F.min_by("value", "_line").alias("_header"), F.min("_line").alias("_header_line"))
-    )
-    expected = F.array(*[F.lit(f.name) for f in fields])
-    parsed_header = F.from_csv(F.col("_header"), text_schema, {"nullValue": UNUSED_NULL_TOKEN})
-    header_ok = (F.regexp_count(F.col("_header"), F.lit(FIELD_SEPARATOR)) == n - 1) & (
-        F.array(*[parsed_header[f"c{i}"] for i in range(n)]) == expected
-    )
-    marked = lines.join(F.broadcast(headers), "file_name")
-    data = marked.where((F.col("_line") != F.col("_header_line")) & (F.col("value") != ""))
-    row = F.from_csv(F.col("value"), text_schema, {"nullValue": UNUSED_NULL_TOKEN})
-    count_ok = F.regexp_count(F.col("value"), F.lit(FIELD_SEPARATOR)) == n - 1
-    values_ok = F.lit(True)
+    named_ok, values_ok = F.col("_count_ok"), F.col("_count_ok")
     for i, f in enumerate(fields):
+        named_ok = named_ok & F.col(f"_row.c{i}").eqNullSafe(f.name)
         if not isinstance(f.dataType, StringType):
-            values_ok = values_ok & _parses(row[f"c{i}"], f.dataType)
-    per_file = data.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(~(count_ok & values_ok)).alias("bad_rows")
+            values_ok = values_ok & _parses(F.col(f"_row.c{i}"), f.dataType)
+    filled = F.col("value") != ""
+    tested = lines.select("file_name", "_block", "_line", named_ok.alias("_header"), filled.alias("_filled"), (filled & ~values_ok).alias("_bad"))
+    # The first line's number with its three test results as the lowest bits.
+    numbered = F.shiftleft("_line", 3) + sum(F.col(c).cast("long") * 2**bit for bit, c in enumerate(("_bad", "_filled", "_header")))
+    per_file = tested.groupBy("file_name").agg(
+        F.min(F.when(F.col("_block") == 0, numbered)).alias("_first"), F.count_if("_filled").alias("_lines"), F.count_if("_bad").alias("_bad_lines")
     )
-    report = headers.select("file_name", header_ok.alias("header_ok")).join(per_file, "file_name", "left")
-    return report.select(
+    files = spark.createDataFrame([(name,) for name in file_names(spark, paths)], "file_name string")
+    none = F.lit(0).cast("bigint")
+    report = files.join(per_file, "file_name", "left").select(
         "file_name",
         F.lit(service.name).alias("service"),
-        F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"),
-        F.coalesce("bad_rows", F.lit(0).cast("bigint")).alias("bad_rows"),
-        "header_ok",
-        (F.col("header_ok") & (F.coalesce("bad_rows", F.lit(0)) == 0)).alias("valid"),
+        F.coalesce(F.col("_lines") - F.getbit("_first", F.lit(1)), none).alias("rows"),
+        F.coalesce(F.col("_bad_lines") - F.getbit("_first", F.lit(0)), none).alias("bad_rows"),
+        F.coalesce(F.getbit("_first", F.lit(2)) == 1, F.lit(False)).alias("header_ok"),
     )
+    return report.withColumn("valid", F.col("header_ok") & (F.col("bad_rows") == 0))
 
 
 def validate_landing(spark: SparkSession, landing: str, services=("yellow", "green")) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from faregate.functions import location_id
 from faregate.operators.quality import classify_trip_locations
 from faregate.operators.tables import create_table_if_absent
-from faregate.plans.loads import ensure_tables, merge_staged, month_filter, stage_stamped, stamp
+from faregate.plans.loads import ensure_tables, merge_staged, stage_stamped, stamp
 from faregate.schemas import TripService
 from faregate.sources.csv import TIMESTAMP_FORMAT, UNUSED_NULL_TOKEN
 from faregate.streaming.versioned import read_before, read_latest, upsert_version
@@ -20,14 +20,14 @@ FILE_AUDIT_DDL = "batch_id bigint, file_name string, delivery int, rows_read big
 DAILY_STATS_DDL = "day date, DOLocationID bigint, count bigint, total_amount double, passenger_count int"
 PROCESSED_DDL = "batch_id bigint, file_name string"
 
-# Landed files per micro-batch. One keeps the files' arrival order and lets a handler learn
-# the batch's file from its first row instead of scanning the whole batch.
-FILES_PER_BATCH = 1
-
 
 def landed_files(spark: SparkSession, landing: str, service: TripService) -> DataFrame:
     """A stream of a service's landed monthly files with a fixed schema, strict parsing and the
-    file's name and path. `landing` may be a folder or a glob of folders."""
+    file's name and path. `landing` may be a folder or a glob of folders.
+
+    Each micro-batch holds one file, which keeps the order of arrival and lets a handler learn
+    the batch's file from its first row.
+    """
     return (
         spark.readStream.schema(service.schema)
         .option("header", True)
@@ -35,7 +35,7 @@ def landed_files(spark: SparkSession, landing: str, service: TripService) -> Dat
         .option("nullValue", UNUSED_NULL_TOKEN)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("pathGlobFilter", f"{service.name}_tripdata_*.csv.gz")
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
+        .option("maxFilesPerTrigger", 1)
         .option("maxFileAge", "36500d")
         .csv(landing)
         .select(
@@ -53,11 +53,8 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _batch_files(batch: DataFrame) -> list:
-    """(file_name, file_path) of each landed file in a micro-batch, in no particular order."""
-    files = batch.select("file_name", "file_path")
-    if FILES_PER_BATCH == 1:
-        return [(r["file_name"], r["file_path"]) for r in files.limit(1).collect()]
-    return [(r["file_name"], r["file_path"]) for r in files.distinct().collect()]
+    """(file_name, file_path) of the landed file in a micro-batch; nothing if it has no rows."""
+    return [tuple(r) for r in batch.select("file_name", "file_path").limit(1).collect()]
 
 
 class _LogTable:
@@ -96,16 +93,18 @@ class MergeLandedFiles:
     exactly as a monthly merge load does, and append one audit row per landed file.
 
     Each file is stamped into the staging table, then its unseen fingerprints are appended to
-    the target (reading only the target partitions of the file's pickup months). A
-    re-delivered file inserts nothing and is audited with 0. When a batch is replayed after a
-    failure the merge inserts nothing again, and the audit row, keyed by batch id, is written
-    only once; if the replayed merge found nothing new, the rows the table already holds under
-    that file name are counted instead, which is exact whichever step the failure interrupted.
+    the target (reading only the target partitions of the file's pickup months). The audit
+    tells how many rows each delivery added: none for an identical re-delivery, the changed
+    rows for a corrected one. When a batch is replayed after a failure the merge inserts
+    nothing again, and the audit row, keyed by batch id, is written only once. Rows that the
+    interrupted attempt had appended are counted as what the table holds under the file's name
+    beyond its audited deliveries, so no other job may load the same files into the table.
     """
 
     def __init__(self, service: TripService, table: str, staging_table: str, audit_table: str):
         self.service, self.table, self.staging_table = service, table, staging_table
         self.audit = _LogTable(audit_table)
+        self.may_replay = True  # only the first batch of a run can be one that failed before
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -120,14 +119,11 @@ class MergeLandedFiles:
         earlier = [r for r in audit if r["file_name"] == file_name]
         rows_read, months = stage_stamped(spark, self.service, stamp(rows, self.service), self.staging_table)
         inserted, _ = merge_staged(spark, self.service, spark.table(self.staging_table), self.table, months)
-        if inserted == 0 and not earlier and rows_read:
-            # Nothing new in a first delivery: either every row was seen in earlier files, or
-            # this batch is replayed after its rows were appended. Count what the table holds.
-            filename = file_name[: -len(".gz")] if file_name.endswith(".gz") else file_name
-            target = spark.table(self.table).where(month_filter(months))
-            inserted = target.where(F.col("filename") == filename).count()
-        row = (batch_id, file_name, len(earlier) + 1, rows_read, 0 if earlier else inserted)
-        self.audit.append(spark, [row], FILE_AUDIT_DDL)
+        if inserted == 0 and self.may_replay:
+            held = spark.table(self.table).where(F.col("filename") == file_name.removesuffix(".gz")).count()
+            inserted = held - sum(r["rows_inserted"] for r in earlier)
+        self.may_replay = False
+        self.audit.append(spark, [(batch_id, file_name, len(earlier) + 1, rows_read, inserted)], FILE_AUDIT_DDL)
 
 
 def ingest_new_files(

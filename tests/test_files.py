@@ -44,7 +44,12 @@ def test_validation_flags_bad_rows_and_headers(spark):
     _write_gz(d, "yellow_tripdata_2019-02.csv.gz", bad)
     header_swapped = YELLOW_HEADER.replace("PULocationID,DOLocationID", "DOLocationID,PULocationID")
     _write_gz(d, "yellow_tripdata_2019-03.csv.gz", [header_swapped, GOOD_ROWS[0]])
+    _write_gz(d, "yellow_tripdata_2019-04.csv.gz", [YELLOW_HEADER])
+    open(os.path.join(d, "yellow_tripdata_2019-05.csv.gz"), "w").close()
     rep = {r["file_name"]: r for r in validation.validate_landing(spark, d, ["yellow"]).collect()}
+    assert len(rep) == 5
+    assert tuple(rep["yellow_tripdata_2019-04.csv.gz"])[2:] == (0, 0, True, True)
+    assert tuple(rep["yellow_tripdata_2019-05.csv.gz"])[2:] == (0, 0, False, False)
     assert (rep["yellow_tripdata_2019-01.csv.gz"]["rows"], rep["yellow_tripdata_2019-01.csv.gz"]["valid"]) == (3, True)
     r2 = rep["yellow_tripdata_2019-02.csv.gz"]
     assert (r2["rows"], r2["bad_rows"], r2["header_ok"], r2["valid"]) == (4, 3, True, False)

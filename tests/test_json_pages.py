@@ -68,6 +68,19 @@ def test_page_classification_on_odd_bodies(spark):
     assert [(r["page_id"], r["position"], r["brand"], r["price"]) for r in recs] == [(6, 1, "B", "9.0")]
 
 
+def test_numbers_keep_the_text_they_were_written_with(spark, tmp_path):
+    # Made-up products: numbers and texts in different spellings, also within lists and strings.
+    values = ["12.50", "1e3", "-0.0", "9", "9.0", '"9"', '"a \\" 1.50, 2"', '[1.50,{"n":2E1}]', "null", "true", '"' + "x1 " * 20_000 + '"']
+    body = '{"products": [%s]}' % ", ".join('{"id": 7, "brand" : "B 2.0", "price": %s}' % v for v in values)
+    pages = spark.createDataFrame([(1, None, body)], "page_id long, fetched_at timestamp_ntz, body string")
+    pages.write.parquet(f"{tmp_path}/product_pages.parquet")
+    rows = sorted(products.product_filtered_records(spark, str(tmp_path)).collect(), key=lambda r: r["position"])
+    assert [r["price"] for r in rows] == ["12.50", "1e3", "-0.0", "9", "9.0", "9", 'a " 1.50, 2', '[1.50,{"n":2E1}]', None, "true", "x1 " * 20_000]
+    assert {r["brand"] for r in rows} == {"B 2.0"}
+    report = products.product_repeat_report(spark, str(tmp_path)).first()
+    assert (report["records"], report["prices"]) == (len(values), len(values))
+
+
 def test_repeated_json_keys_keep_the_page_and_the_last_value(spark):
     from faregate.plans.products import product_records, project_with_default
 

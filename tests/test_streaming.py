@@ -5,6 +5,7 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from faregate.operators.tables import unique_name
@@ -53,6 +54,28 @@ def test_merge_stream_survives_restart_and_redelivery(spark):
     ]
 
 
+def test_audit_counts_corrected_deliveries_and_interrupted_batches(spark, monkeypatch):
+    landing, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    table, audit, staging = unique_name("trips"), unique_name("audit"), unique_name("staging")
+    locs = {table: f"{work}/t", audit: f"{work}/a", staging: f"{work}/s"}
+    name, base = "yellow_tripdata_2019-01.csv.gz", time.time() - 10_000
+    ingest = lambda: trip_files.ingest_new_files(spark, f"{landing}/*", YELLOW, table, audit, f"{work}/cp", locs, staging)
+    _land(landing, 0, name, [ROW_A], base)
+    _land(landing, 1, name, [ROW_A, ROW_B], base + 100)
+    ingest()
+    _land(landing, 2, name, [ROW_A, ROW_B, ROW_C, ROW_C], base + 200)
+    with monkeypatch.context() as broken:
+        def fail(*args):
+            raise RuntimeError("stopped between the merge and its audit row")
+
+        broken.setattr(trip_files._LogTable, "append", fail)
+        with pytest.raises(Exception, match="stopped between"):
+            ingest()
+    ingest()
+    log = sorted((r["delivery"], r["rows_read"], r["rows_inserted"]) for r in spark.table(audit).collect())
+    assert log == [(1, 1, 1), (2, 2, 1), (3, 4, 2)]
+
+
 def test_daily_stats_count_each_file_once(spark):
     landing, work = tempfile.mkdtemp(), tempfile.mkdtemp()
     log = unique_name("stats_log")
