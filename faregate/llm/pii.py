@@ -5,16 +5,15 @@ vowels stay vowels, capitals stay capitals, a letter keeps its script, and separ
 they are. Within one kind and format the permutation maps different values to different ones and
 none to itself, so texts that mention the same person or number still do so afterwards, and no
 table of replacements has to be shared between tasks. Known given names are exchanged within
-their gender and script. Names come from two rules (the lists and the letters), so a check over
-the whole corpus confirms that no two values share a surrogate before anything is replaced.
+their gender and script, and no other name turns into one of them, so that names stay distinct too.
 """
 
+import bisect
 import functools
 import hashlib
 import os
 import re
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +45,33 @@ _NUMBER = re.compile(
 _NAME = re.compile(rf"(?<!\w)(?:{'|'.join(TITLES)})\.? (?P<name>[^\W\d_]+(?:-[^\W\d_]+)?(?: [^\W\d_]+(?:-[^\W\d_]+)?)?)")
 
 
+def _places(text: str) -> list[int]:
+    return [i for i, c in enumerate(text) if c.lower() in _CLASS_OF]
+
+
+def _rank(text: str, places: list[int]) -> tuple[int, int]:
+    """The place of `text` among all texts of its format, and how many there are."""
+    value, size = 0, 1
+    for i in places:
+        alphabet = _CLASS_OF[text[i].lower()]
+        value, size = value * len(alphabet) + alphabet.index(text[i].lower()), size * len(alphabet)
+    return value, size
+
+
+def _format(text: str) -> tuple:
+    return tuple(_CLASS_OF.get(c, c) for c in text.lower())
+
+
+_GIVEN_RANKS: dict[tuple, list[int]] = {}
+for _name in _LIST_OF:
+    bisect.insort(_GIVEN_RANKS.setdefault(_format(_name), []), _rank(_name, _places(_name))[0])
+
+
 class Surrogates:
     """The replacements that follow from one key."""
 
-    def __init__(self, key: bytes, attempt: int = 0):
-        self.key = hashlib.blake2b(attempt.to_bytes(4, "big"), key=key, digest_size=32).digest()
+    def __init__(self, key: bytes):
+        self.key = hashlib.blake2b(bytes(4), key=key, digest_size=32).digest()
 
     def _number(self, *parts) -> int:
         return int.from_bytes(hashlib.blake2b(repr(parts).encode(), key=self.key, digest_size=32).digest(), "big")
@@ -75,16 +96,19 @@ class Surrogates:
         hidden = rounds(value, range(6), 1)
         return rounds((hidden + 1 + self._number(label, size) % (size - 1)) % size, range(5, -1, -1), -1)
 
-    def characters(self, text: str, label: str, keep: int = 0) -> str:
-        """Permute the characters of `text` within their classes; the first `keep` of them stay."""
-        places = [i for i, c in enumerate(text) if c.lower() in _CLASS_OF][keep:]
-        value, size = 0, 1
-        for i in places:
-            alphabet = _CLASS_OF[text[i].lower()]
-            value, size = value * len(alphabet) + alphabet.index(text[i].lower()), size * len(alphabet)
+    def characters(self, text: str, label: str, keep: int = 0, taken=()) -> str:
+        """Permute the characters of `text` within their classes; the first `keep` of them stay.
+
+        `taken` has the ranks, in order, of texts of the same format that are neither given nor returned.
+        """
+        places = _places(text)[keep:]
+        value, size = _rank(text, places)
         if size == 1:
             return text
-        value, out = self._shifted(value, size, label), list(text)
+        value = self._shifted(value - bisect.bisect(taken, value), size - len(taken), label)
+        for other in taken:
+            value += other <= value
+        out = list(text)
         for i in reversed(places):
             alphabet = _CLASS_OF[text[i].lower()]
             value, at = divmod(value, len(alphabet))
@@ -99,7 +123,7 @@ class Surrogates:
                 new = names[self._shifted(names.index(word.lower()), len(names), kind)]
                 words[i] = new.upper() if word.isupper() else new.capitalize()
             else:
-                words[i] = self.characters(word, "name")
+                words[i] = self.characters(word, "name", taken=_GIVEN_RANKS.get(_format(word), ()) if len(words) > 1 and i == 0 else ())
         return " ".join(words)
 
     def card(self, text: str) -> str:
@@ -124,52 +148,37 @@ def _luhn(digits: str) -> int:
 
 
 def entities(text: str, surrogates: Surrogates):
-    """Yield (start, end, kind, value, surrogate) of the personal data in a text, kind by kind."""
+    """Yield (start, end, surrogate) of the personal data in a text, kind by kind."""
     if "@" in text:
         for m in _EMAIL.finditer(text):
-            yield *m.span(), "email", m[0].lower(), surrogates.email(m)
+            yield *m.span(), surrogates.email(m)
     for m in _NUMBER.finditer(text):
         kind, found = m.lastgroup, m[0]
         if kind == "ip":
-            yield *m.span(), kind, found, surrogates.address(found)
+            yield *m.span(), surrogates.address(found)
         elif kind == "card":
-            yield *m.span(), kind, re.sub(r"\D", "", found), surrogates.card(found)
+            yield *m.span(), surrogates.card(found)
         elif kind == "id" or sum(c.isdigit() for c in found) >= 8:
-            digits = re.sub(r"\D", "", found)
-            yield *m.span(), kind, digits, surrogates.characters(found, kind, keep=max(0, len(digits) - 10))  # a country code stays
+            yield *m.span(), surrogates.characters(found, kind, keep=max(0, sum(c.isdigit() for c in found) - 10))  # a country code stays
     if any(title in text for title in TITLES):
         for m in _NAME.finditer(text):
             words = m["name"].split(" ")
             if not words[0][:1].isupper():
                 continue
             name = m["name"] if words[-1][:1].isupper() else words[0]
-            yield m.start("name"), m.start("name") + len(name), "name", name.lower(), surrogates.name(name)
+            yield m.start("name"), m.start("name") + len(name), surrogates.name(name)
 
 
 def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, int]:
     """The text with surrogates, and how many were put in; of overlapping finds the first stays."""
     out, at, n = [], 0, 0
-    for start, end, _, _, new in sorted(entities(text, surrogates), key=lambda e: (e[0], -e[1])):
+    for start, end, new in sorted(entities(text, surrogates), key=lambda e: (e[0], -e[1])):
         if start >= at:
             out += [text[at:start], new]
             at, n = end, n + 1
     return "".join([*out, text[at:]]), n
 
 
-def _has_collisions(docs: DataFrame, text: str, surrogates: Surrogates) -> bool:
-    """Whether two different values of a kind share a surrogate anywhere in the corpus."""
-
-    def find(batches):
-        for batch in batches:
-            for value in batch.column(0):
-                rows = [(kind, old, re.sub(r"[ ().+-]", "", new.lower())) for _, _, kind, old, new in entities(value.as_py(), surrogates)]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], ["kind", "old", "new"])
-
-    found = docs.where(_may_hold_entities(text)).select(text).mapInArrow(find, "kind string, old string, new string")
-    return bool(found.groupBy("kind", "new").agg(F.min("old").alias("a"), F.max("old").alias("b")).where("a <> b").limit(1).count())
-
-
 def _may_hold_entities(text: str):
     signs = F.col(text).rlike("[0-9@]")
     for title in TITLES:
@@ -182,11 +191,9 @@ def with_surrogates(docs: DataFrame, key: bytes, text: str = "text", count: str
 
     Adds `count`, the number of replacements (a column of that name is replaced). All other columns,
     null texts and texts without personal data stay as they are. The same key gives the same
-    surrogates in every run unless the corpus holds a collision, which moves it to a derived key.
+    surrogates in every run.
     """
-    surrogates = next((s for s in (Surrogates(key, attempt) for attempt in range(8)) if not _has_collisions(docs, text, s)), None)
-    if surrogates is None:
-        raise RuntimeError("values share surrogates under eight derived keys")
+    surrogates = Surrogates(key)
 
     @F.pandas_udf("struct<text: string, n: long>")
     def replace(texts):

@@ -148,6 +148,19 @@ def test_surrogates_keep_format_identity_and_distinctness():
     assert len(set(moved)) == 10_000 and all(a != b for a, b in zip(values, moved))
 
 
+def test_values_that_differ_in_separators_or_name_lists_keep_apart(spark):
+    # Made-up addresses.
+    rows = [(1, "john.smith@x.com"), (2, "johnsmith@x.com"), (3, "john-smith@x.com"), (4, "1.23.4.5"), (5, "12.3.4.5")]
+    out = pii.with_surrogates(spark.createDataFrame(rows, "doc_id int, text string"), b"k").collect()
+    assert len({r.text for r in out} | {text for _, text in rows}) == 2 * len(rows) and all(r.n_entities == 1 for r in out)
+    # All given names of the form of "Paul", known ones among them.
+    s, names = pii.Surrogates(b"k"), [f"P{a}{b}{c} Miller" for a in "aeiou" for b in "aeiou" for c in "bcdfghjklmnpqrstvwxyz"]
+    known = [f"{name.capitalize()} Miller" for name in pii.GIVEN_NAMES["male, Latin"]]
+    names = {*names, *known, *(s.characters(name.split()[0], "name") + " Miller" for name in known)}
+    moved = {name: s.name(name) for name in names}
+    assert len(set(moved.values())) == len(names) and all(a != b for a, b in moved.items())
+
+
 def test_texts_without_personal_data_stay_as_they_are(docs):
     out = pii.with_surrogates(docs.where("doc_id is not null"), b"k")
     assert out.where("n_entities > 0").count() == 0 and out.columns == [*docs.columns, "n_entities"]
