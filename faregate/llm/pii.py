@@ -42,7 +42,12 @@ _NUMBER = re.compile(
     r"|(?P<id>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"
     r"|(?P<phone>\+[0-9]{1,3}(?:[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})){2,5}|(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4})(?!\w))"
 )
-_NAME = re.compile(rf"(?<!\w)(?:{'|'.join(TITLES)})\.? (?P<name>[^\W\d_]+(?:-[^\W\d_]+)?(?: [^\W\d_]+(?:-[^\W\d_]+)?)?)")
+_TITLE = rf"(?:{'|'.join(TITLES)})"
+_NAME = re.compile(rf"(?<!\w)(?:{_TITLE}\.? )+(?!{_TITLE}\b)(?P<name>[^\W\d_]+(?:-[^\W\d_]+)?(?: [^\W\d_]+(?:-[^\W\d_]+)?)?)")
+
+_LETTERS = re.compile(r"[^\W\d_]+")
+# A word that is no part of an e-mail address.
+_WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w|[\w.%+-]{0,64}@)")
 
 
 def _places(text: str) -> list[int]:
@@ -116,15 +121,15 @@ class Surrogates:
         return "".join(out)
 
     def name(self, text: str) -> str:
-        words = text.split(" ")
-        for i, word in enumerate(words):
-            kind, names = _LIST_OF.get(word.lower(), ("", ()))
-            if names and len(words) > 1 and i == 0:
-                new = names[self._shifted(names.index(word.lower()), len(names), kind)]
-                words[i] = new.upper() if word.isupper() else new.capitalize()
-            else:
-                words[i] = self.characters(word, "name", taken=_GIVEN_RANKS.get(_format(word), ()) if len(words) > 1 and i == 0 else ())
-        return " ".join(words)
+        """Replace each word by itself, so that a part of a name turns into that part of its surrogate."""
+        return _LETTERS.sub(lambda m: self._part_of_name(m[0]), text)
+
+    def _part_of_name(self, word: str) -> str:
+        kind, names = _LIST_OF.get(word.lower(), ("", ()))
+        if not names:
+            return self.characters(word, "name", taken=_GIVEN_RANKS.get(_format(word), ()))
+        new = names[self._shifted(names.index(word.lower()), len(names), kind)]
+        return new.upper() if word.isupper() else new.capitalize()
 
     def card(self, text: str) -> str:
         """Keep the first digit, and a valid check digit valid (an invalid one as far off as it was)."""
@@ -161,12 +166,30 @@ def entities(text: str, surrogates: Surrogates):
         elif kind == "id" or sum(c.isdigit() for c in found) >= 8:
             yield *m.span(), surrogates.characters(found, kind, keep=max(0, sum(c.isdigit() for c in found) - 10))  # a country code stays
     if any(title in text for title in TITLES):
+        known = set()
         for m in _NAME.finditer(text):
             words = m["name"].split(" ")
             if not words[0][:1].isupper():
                 continue
             name = m["name"] if words[-1][:1].isupper() else words[0]
+            known.update(part.lower() for part in _LETTERS.findall(name) if len(part) > 1)
             yield m.start("name"), m.start("name") + len(name), surrogates.name(name)
+        for start, end in _mentions(text, known):
+            yield start, end, surrogates.name(text[start:end])
+
+
+def _mentions(text: str, known: set[str]):
+    """Yield (start, end) of the runs of capitalised words in `known`."""
+    start = end = -1
+    for m in _WORD.finditer(text) if known else ():
+        if m[0][0].isupper() and m[0].lower() in known:
+            if end < 0 or text[end : m.start()] not in (" ", "-"):
+                if end >= 0:
+                    yield start, end
+                start = m.start()
+            end = m.end()
+    if end >= 0:
+        yield start, end
 
 
 def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, int]:
@@ -187,7 +210,9 @@ def _may_hold_entities(text: str):
 
 
 def with_surrogates(docs: DataFrame, key: bytes, text: str = "text", count: str = "n_entities") -> DataFrame:
-    """Replace e-mail, IP, card, identity and phone numbers and titled names in `text`.
+    """Replace e-mail, IP, card, identity and phone numbers and names in `text`.
+
+    Names are those that follow a title, and all further mentions of them or their parts in that text.
 
     Adds `count`, the number of replacements (a column of that name is replaced). All other columns,
     null texts and texts without personal data stay as they are. The same key gives the same

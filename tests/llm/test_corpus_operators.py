@@ -161,6 +161,17 @@ def test_values_that_differ_in_separators_or_name_lists_keep_apart(spark):
     assert len(set(moved.values())) == len(names) and all(a != b for a, b in moved.items())
 
 
+def test_further_mentions_of_a_titled_name_get_its_surrogate():
+    s = pii.Surrogates(b"k")
+    # Made-up persons.
+    text = "Prof. Dr. John Smith called. Later John Smith wrote, SMITH's boss Dr. John too; a smith reads to Ann John.Smith@x.com"
+    new, n = pii.replace_entities(text, s)
+    given, family = s.name("John"), s.name("Smith")
+    assert given.lower() in pii.GIVEN_NAMES["male, Latin"]
+    assert new.startswith(f"Prof. Dr. {given} {family} called. Later {given} {family} wrote, {family.upper()}'s boss Dr. {given} too; a smith reads to Ann ")
+    assert n == 5 and "x.com" not in new
+
+
 def test_texts_without_personal_data_stay_as_they_are(docs):
     out = pii.with_surrogates(docs.where("doc_id is not null"), b"k")
     assert out.where("n_entities > 0").count() == 0 and out.columns == [*docs.columns, "n_entities"]
