@@ -23,10 +23,11 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies.
 
+    Near copies have at least 80 % of their five-word sequences in common.
     Rows that share an id count as one document. Documents without an id stay, since nothing could
     name the copy to drop.
     """
-    first = ngram_join.similarity_classes(docs).where("component_id = doc_id").select("doc_id").distinct()
+    first = ngram_join.similarity_classes(docs, n=5, percent=80).where("component_id = doc_id").select("doc_id").distinct()
     kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
     return kept.unionByName(docs.where("doc_id is null"))
 

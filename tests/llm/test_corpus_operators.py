@@ -251,3 +251,11 @@ def test_stages_take_odd_and_empty_tables(spark, odd_dir, docs, stage):
         out = stage(spark, table, odd_dir)
         assert out.count() <= table.count()
         assert stage.__name__ == "encode_pieces" or out.columns == table.columns
+
+
+def test_near_copies_of_four_fifths_are_dropped(spark, odd_dir):
+    text = [f"w{i}" for i in range(94)]  # 90 sequences of five words
+    near = text[:50] + ["edited"] + text[51:70] + ["edited"] + text[71:]  # 80 in common of 100
+    far = [f"v{i}" for i in range(20)] + text[20:]  # 70 in common of 110
+    table = spark.createDataFrame([(i, " ".join(w), "xx", None, None) for i, w in enumerate((text, near, far))], DOCS)
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, table, odd_dir).collect()} == {0, 2}
