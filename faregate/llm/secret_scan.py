@@ -31,12 +31,18 @@ class SecretKind:
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+# One long part, or parts joined by dots of which the last is long (host and file names end in a short one).
+# A full stop may follow unless it joins another part.
+_RANDOM = (
+    r"(?<![\w+/=.-])(?=[A-Za-z+/_=.-]*[0-9])(?=[0-9+/_=.-]*[A-Za-z])"
+    r"(?:[A-Za-z0-9+/_=-]{20,}+|(?:[A-Za-z0-9_-]++\.){1,4}[A-Za-z0-9_-]{20,}+)(?!\.?[A-Za-z0-9+/_=-])"
+)
 KINDS = (
     SecretKind("assign", r"((?i:password|passwd|secret|token|api_?key))" + _ASSIGNED + r"([A-Za-z0-9+/_.=-]+)", "secret", False, 2, 6),
     SecretKind("access", r"AKIA[A-Z0-9]+", "identifier", False, 0, 20),
     SecretKind("hex", r"[0-9a-f]+", "secret", False, 0, 24),
     SecretKind("identifier", r"(?i:\b(?:user(?:_?name)?|login|account|client_?id|access_?key_?id))" + _ASSIGNED + r"([A-Za-z0-9@._-]+)", "identifier", True, 1, 3),
-    SecretKind("random", r"(?<![\w+/=.-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}(?![\w.])", "secret", True),
+    SecretKind("random", _RANDOM, "secret", True),
     SecretKind("endpoint", r"\b(?:[a-z][a-z0-9+]{1,15}://[^\s\"'<>]+|(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]+)?\b)", "endpoint", True),
 )
 _ORDER = {kind.name: i for i, kind in enumerate(KINDS)}

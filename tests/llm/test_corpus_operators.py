@@ -209,6 +209,15 @@ def test_weak_parts_of_credentials_need_each_other(spark):
     }
 
 
+def test_random_strings_end_at_a_full_stop_and_may_have_parts(spark):
+    # Made-up credentials.
+    key, token = "wJalrXUtnFEMI/K7MDENG/bPxRfiCYzEXAMPLEKEY", "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxIn0." + "a1B2" * 10
+    rows = [(i, f"login: bob {text}") for i, text in enumerate((f"{key}. Next", f"{key}.", f"{token}. Next", f"{token}", "https://files.example.com/2024/a-long-name-of-a-file.html", f"{key}.txt"))]
+    found = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    texts = dict(rows)
+    assert {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "random"] for r in found} == {0: [key], 1: [key], 2: [token], 3: [token], 4: [], 5: []}
+
+
 def test_snapshots_of_a_conversation_collapse_into_the_longest(spark):
     # Made-up chats.
     chat = [("user", "hi"), ("assistant", "hello"), ("user", "bye"), (None, None)]
