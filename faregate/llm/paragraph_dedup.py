@@ -4,21 +4,30 @@ Each paragraph is the set of its five-word shingles. MinHash values of the set,
 propose paragraphs that may be similar; the number and width of the bands follow from the recall
 asked for. Colliding paragraphs are compared by their exact Jaccard similarity, and the links that
 hold are clustered into classes by connected components.
+
+Passages that repeat inside longer lines or across line breaks are found by their words alone. Every
+run of words of the least length is represented by the smallest hash of the shorter runs in it, so
+equal runs have equal representatives. Only where a representative occurs in several documents are
+the runs themselves compared.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from faregate.llm.components import connected_components
 from faregate.llm.ngram_join import linked_sets, set_sizes
 from faregate.llm.shared_signatures import signature_edges
 from faregate.llm.storage import stored
-from faregate.llm.text_arrays import byte_classes, mix, shingle_hashes, slices, word_hashes
+from faregate.llm.text_arrays import byte_classes, mix, shingle_hashes, slices, span_hashes, word_bounds, word_hashes, word_sums
 
 SHINGLE_WORDS = 5
 # Shorter paragraphs (headings, greetings, single phrases) repeat without being copies.
 LEAST_WORDS = 10
+# Words that a passage has at least, wherever its lines break.
+PASSAGE_WORDS = 50
 
 
 def tuned_bands(similarity: float, recall: float, unrelated: float = 0.3, noise: float = 0.3) -> tuple[int, int]:
@@ -107,6 +116,78 @@ def without_repeated_paragraphs(docs: DataFrame, repeated: DataFrame, key: str =
     return docs.join(marks, key, "left").withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(kept)).select(docs.columns)
 
 
+def _least_of_each(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each `width` neighbouring values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values, done = np.minimum(values[:-step], values[step:]), done + step
+    return values
+
+
+def _word_runs(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For all runs of n words within a text: the first word, the text, the representative; and the sums over all words."""
+    words, first = word_hashes(data, offsets, byte_classes())
+    sums, part = word_sums(words), (n + 1) // 2
+    if len(words) < n:
+        return np.empty(0, np.int64), np.empty(0, np.int64), words[:0], sums
+    at = np.arange(len(words) - part + 1)
+    least = _least_of_each(span_hashes(sums, at, at + part), n - part + 1)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(least)]
+    run = np.flatnonzero(np.arange(len(least)) + n <= first[text + 1])
+    return run, text[run], least[run], sums
+
+
+def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = PASSAGE_WORDS) -> DataFrame:
+    """All passages of `least_words` or more words that other documents have too: (key, start, end, removed).
+
+    Words are compared without regard to the case of A-Z and to the white space between them.
+    Positions count characters from 0; ends are exclusive. Of each run of `least_words` words, the
+    document with the smallest key keeps its own, and the others are to be removed. Neighbouring
+    runs with the same verdict form one passage. Documents with a null key are left out.
+    """
+    id_type = docs.schema[key].dataType.simpleString()
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
+
+    def represent(batches):
+        for batch in batches:
+            for row, data, offsets in slices(batch.column(1)):
+                _, owner, least, _ = _word_runs(data, offsets, least_words)
+                new = np.flatnonzero(np.concatenate((np.ones(min(1, len(least)), bool), (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]))))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + owner[new])), pa.array(least[new].view(np.int64))], ["id", "least"])
+
+    def compare(batches):
+        for batch in batches:
+            for row, data, offsets in slices(batch.column(1)):
+                run, owner, least, sums = _word_runs(data, offsets, least_words)
+                shared = np.asarray(batch.column(2).slice(row, len(offsets) - 1).flatten()).view(np.uint64)
+                found = np.isin(least, shared)
+                run, owner = run[found], owner[found]
+                starts, ends = word_bounds(byte_classes()[data], offsets)
+                characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+                before = characters[offsets[owner]]
+                places = (characters[starts[run]] - before, characters[ends[run + least_words - 1]] - before)
+                hashes = span_hashes(sums, run, run + least_words).view(np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + owner)), pa.array(hashes), *map(pa.array, places)], ["id", "run", "start", "end"])
+
+    def in_several(rows: DataFrame, column: str) -> DataFrame:
+        return rows.groupBy(column).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select(column, "first")
+
+    represented = stored(texts.mapInArrow(represent, f"id {id_type}, least long"), "representatives")
+    shared = represented.join(in_several(represented, "least"), "least", "left_semi").groupBy("id").agg(F.collect_set("least").alias("shared"))
+    runs = stored(texts.join(shared, "id").select("id", "text", "shared").mapInArrow(compare, f"id {id_type}, run long, start long, end long"), "runs")
+    judged = runs.join(in_several(runs, "run"), "run").select("id", "start", "end", (F.col("id") > F.col("first")).alias("removed"))
+    in_order = Window.partitionBy("id", "removed").orderBy("start", "end")
+    apart = F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    passages = judged.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("long")).withColumn("passage", F.sum("apart").over(in_order))
+    merged = passages.groupBy("id", "removed", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return merged.select(F.col("id").alias(key), "start", "end", "removed")
+
+
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Paragraphs of ten or more words that occur in several places of the corpus."""
-    return repeated_paragraphs(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """Paragraphs of ten or more words and passages of fifty or more that occur in several places of the corpus.
+
+    A paragraph has its position, class and number of copies, a passage its start and end.
+    """
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return repeated_paragraphs(docs).unionByName(repeated_passages(docs), allowMissingColumns=True)

@@ -85,16 +85,27 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts])
 
 
+def word_bounds(folded: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word and the byte after its last one; all white space must be spaces."""
+    inside = folded != 0x20
+    cut = np.zeros(len(folded) + 1, dtype=bool)
+    cut[offsets] = True
+    starts = np.flatnonzero(inside & (cut[:-1] | np.concatenate(([True], ~inside[:-1]))))
+    ends = np.flatnonzero(inside & (cut[1:] | np.concatenate((~inside[1:], [True])))) + 1
+    return starts, ends
+
+
+def word_sums(words: np.ndarray) -> np.ndarray:
+    """Running sums over word hashes, from which `span_hashes` takes the hash of any run of words."""
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * _power_tables(len(words))[0], dtype=np.uint64)))
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and for each text the index of its first word (n + 1 values)."""
     if len(data) == 0:
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
     folded = table[data]
-    inside = folded != 0x20
-    cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[offsets] = True
-    starts = np.flatnonzero(inside & (cut[:-1] | np.concatenate(([True], ~inside[:-1]))))
-    ends = np.flatnonzero(inside & (cut[1:] | np.concatenate((~inside[1:], [True])))) + 1
+    starts, ends = word_bounds(folded, offsets)
     return span_hashes(byte_sums(folded), starts, ends), np.searchsorted(starts, offsets)
 
 

@@ -92,6 +92,32 @@ def test_repeated_paragraphs_match_all_pairs(docs):
     assert all(len(v) > 1 and v.count(False) == 1 for v in by_class.values())
 
 
+def test_repeated_passages_match_all_runs(spark, docs):
+    rng = random.Random(8)
+    shared = words(rng, 50)
+    inside = " ".join(words(rng, 70) + ["é😀"] + shared + words(rng, 70))
+    broken = "\n".join(" ".join(shared[i : i + 7]) for i in range(0, 50, 7))  # lines of under ten words
+    table = docs.union(spark.createDataFrame([(2001, inside, None, None, None), (2002, broken, None, None, None)], DOCS))
+    texts = {(r.doc_id, r.text) for r in table.where("doc_id is not null and text is not null").collect()}
+    runs, places = defaultdict(set), []
+    for i, text in texts:
+        found = list(WORD.finditer(text))
+        lower = [m[0].lower() for m in found]
+        for at in range(len(found) - 49):
+            run = hash(tuple(lower[at : at + 50]))
+            runs[run].add(i)
+            places.append((i, run, found[at].start(), found[at + 49].end()))
+    expected = defaultdict(set)
+    for i, run, start, end in places:
+        if len(runs[run]) > 1:
+            expected[i, i > min(runs[run])].update(range(start, end))
+    got = defaultdict(set)
+    for r in paragraph_dedup.repeated_passages(table).collect():
+        assert not got[r.doc_id, r.removed] & set(range(r.start, r.end))
+        got[r.doc_id, r.removed].update(range(r.start, r.end))
+    assert got == expected and got[2002, True] == set(range(len(broken))) and len(got[2001, False]) == len(broken)
+
+
 def test_contained_items_match_all_pairs(spark, docs):
     texts = {r.doc_id: r.text for r in docs.where("doc_id is not null").collect()}
     items = [(i, " ".join((texts[i] or "").split()[5:40]).upper()) for i in range(0, 60, 5)] + [(98, None), (99, "one"), (97, "")]
