@@ -6,28 +6,23 @@ hash domain is divided into groups, and each group into three cells. With more t
 one group holds at most one difference, so that two of its three cells agree: sets that emit a
 signature for each pair of cells of a group share at least one.
 
-Sets that share a signature are connected into candidate groups, and within these groups all
-pairs are compared exactly, in blocks of bounded size. Equal sets are compared once.
+Sets that share a signature are connected into candidate groups, and within these groups the sets
+are compared exactly, in blocks of bounded size. Equal sets are compared once.
 """
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from faregate.llm.components import connected_components
+from faregate.llm.set_links import linked_sets, named_classes, set_keys, shingle_sets
 from faregate.llm.shared_signatures import signature_edges
 from faregate.llm.storage import stored
-from faregate.llm.text_arrays import byte_classes, distinct_per_text, list_column, mix, shingle_hashes, slices, word_hashes
+from faregate.llm.text_arrays import mix
 
 # Cells of each group; a signature covers all of them but one.
 _CELLS = 3
-# Shingles that one block of a comparison holds (8 MB of hashes), and the most sets in it.
-BLOCK_SHINGLES = 1 << 20
-BLOCK_SETS = 512
 
 
 def _band_limits(largest: int, percent: int) -> np.ndarray:
@@ -82,56 +77,6 @@ def signatures(shingles: np.ndarray, begin: np.ndarray, percent: int) -> tuple[n
     return np.concatenate(found), np.concatenate(sets)
 
 
-def _shingle_sets(column: pa.Array, n: int):
-    """Yield (first row, sorted distinct hashes, index of each text's first) over an Arrow column."""
-    table = byte_classes()
-    for row, data, offsets in slices(column):
-        yield row, *distinct_per_text(*shingle_hashes(*word_hashes(data, offsets, table), n))
-
-
-def _set_keys(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each set, equal for equal sets."""
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(shingles))))
-    return mix(np.diff(sums[begin]) + np.diff(begin).astype(np.uint64)).view(np.int64)
-
-
-def _linked_within(sizes: np.ndarray, sets: list[np.ndarray], percent: int, first: int) -> list[tuple[int, int]]:
-    """Index pairs that connect all linked sets; pairs within the first `first` sets or within the rest are skipped if first > 0."""
-    hashes = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(hashes, kind="stable")
-    hashes, owner = hashes[order], owner[order]
-    start = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
-    count = np.diff(np.append(start, len(hashes)))
-    shared = np.repeat(np.where(count > 1, np.cumsum(count > 1) - 1, -1), count)
-    owner, shared = owner[shared >= 0], shared[shared >= 0]
-    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    n_shared = int(shared[-1]) + 1 if len(shared) else 0
-    width = max(1, min(n_shared, (1 << 22) // len(sets)))
-    edges = np.searchsorted(shared, np.arange(0, n_shared + width, width))
-    for step, (a, b) in enumerate(pairwise(edges)):
-        if a < b:
-            part = np.zeros((len(sets), width), dtype=np.float32)
-            part[owner[a:b], shared[a:b] - step * width] = 1
-            common += part @ part.T
-    both = np.rint(common).astype(np.int64)
-    linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-    if first:
-        linked[:first, :first] = linked[first:, first:] = False
-    found, free = [], np.ones(len(sets), dtype=bool)
-    for root in range(len(sets)):  # a spanning tree of each component: every set is reached once
-        if not free[root]:
-            continue
-        free[root], todo = False, [root]
-        while todo:
-            at = todo.pop()
-            for other in np.flatnonzero(linked[at] & free):
-                free[other] = False
-                todo.append(other)
-                found.append((at, other))
-    return found
-
-
 def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 4, percent: int = 85) -> DataFrame:
     """One row per document: `key`, n_shingles and component_id, the smallest key reachable by links.
 
@@ -142,105 +87,37 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     def describe(batches):
         for batch in batches:
-            for row, shingles, begin in _shingle_sets(batch.column(1), n):
-                keys = _set_keys(shingles, begin)
+            for row, shingles, begin in shingle_sets(batch.column(1), n):
+                keys = set_keys(shingles, begin)
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(row, len(keys)) for c in (batch.column(0), batch.column(2))), pa.array(np.diff(begin)), pa.array(keys)],
                     ["id", "text_key", "n_shingles", "set_key"],
                 )
 
     id_type = docs.schema[key].dataType.simpleString()
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("text_key"))
+    # The key names a row, so that of many copies only one is read again.
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(F.col(key), F.col(text)).alias("text_key"))
     described = stored(texts.mapInArrow(describe, f"id {id_type}, text_key long, n_shingles long, set_key long"), "sets")
     # One text stands for each set.
     chosen = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"))
     groups = connected_components(_candidates(texts, described, n, percent)).withColumnsRenamed({"node": "set_key", "root": "group"})
 
     links = linked_sets(groups.join(chosen, "set_key"), texts, n, percent)
-    roots = connected_components(links).withColumnsRenamed({"node": "set_key"})
-    members = described.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key")).join(roots, "set_key", "left")
-    members = members.withColumn("root", F.coalesce("root", "set_key"))
-    lowest = members.where("root is not null").groupBy("root").agg(F.min("id").alias("lowest"))
-    return members.join(lowest, "root", "left").select(F.col("id").alias(key), "n_shingles", F.coalesce("lowest", "id").alias("component_id"))
+    return named_classes(described, links, key)
 
 
 def _candidates(texts: DataFrame, described: DataFrame, n: int, percent: int) -> DataFrame:
     """Edges (a, b) that connect all sets with a common signature."""
 
     def sign(batch):
-        for _, shingles, begin in _shingle_sets(batch.column(0), n):
+        for _, shingles, begin in shingle_sets(batch.column(0), n):
             signed, owner = signatures(shingles, begin, percent)
-            yield signed, _set_keys(shingles, begin)[owner]
+            yield signed, set_keys(shingles, begin)[owner]
 
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     return signature_edges(texts.select("text"), sign, total * 2 // 3)
 
 
-def set_sizes(text: str, n: int):
-    """Column with the number of distinct n-word shingles of each text."""
-
-    @F.arrow_udf("long")
-    def count(column: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.empty(0, np.int64), *(np.diff(begin) for _, _, begin in _shingle_sets(column, n))]))
-
-    return count(F.col(text))
-
-
-def member_filter(members: DataFrame, column: str):
-    """A test for arrays of 64-bit hashes that is true for all in `column`, and for few others.
-
-    It is a bitmap of 2 MB at every size. The more members there are, the more other hashes pass;
-    the join that follows sorts them out.
-    """
-    words = members.groupBy(F.expr(f"({column} >> 6) & 262143").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits")).toArrow()
-    bitmap = np.zeros(1 << 18, dtype=np.uint64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-
-    def test(hashes: np.ndarray) -> pa.Array:
-        word, bit = (hashes >> 6) & 262143, (hashes & 63).astype(np.uint64)
-        return pa.array((bitmap[word] >> bit & np.uint64(1)).astype(bool))
-
-    return test
-
-
-def linked_sets(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Edges (a, b) between similar sets, enough to connect each component of every candidate group.
-
-    `members` has set_key, group, text_key and the set's size n_shingles; `texts` has text_key and text.
-    """
-    by_size = Window.partitionBy("group").orderBy("n_shingles", "set_key")
-    placed = members.withColumn("block", F.greatest(F.floor(F.sum("n_shingles").over(by_size) / BLOCK_SHINGLES), F.floor(F.row_number().over(by_size) / BLOCK_SETS)))
-    placed = stored(placed, "blocks")
-    blocks = placed.groupBy("group", "block").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    other = blocks.select("group", F.col("block").alias("other"), F.col("least").alias("other_least"))
-    # A block meets itself and the later blocks that hold sets of a comparable size.
-    meetings = blocks.join(other, "group").where(f"other = block or (other > block and other_least * {percent} <= most * 100)").select("group", "block", "other")
-    sent = meetings.select("group", "block", "other", F.explode(F.array_distinct(F.array("block", "other"))).alias("from"))
-
-    maybe_member = member_filter(placed, "text_key")
-
-    def shingle(batches):
-        for batch in batches:
-            batch = batch.filter(maybe_member(batch.column(0).to_numpy()))
-            for row, shingles, begin in _shingle_sets(batch.column(1), n):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(begin) - 1), list_column(shingles, begin)], ["text_key", "shingles"])
-
-    sets = texts.select("text_key", "text").mapInArrow(shingle, "text_key long, shingles array<long>")
-    sets = sets.join(placed.select("text_key", "set_key", "group", F.col("block").alias("from")), "text_key").dropDuplicates(["set_key"])
-    rows = sets.join(sent, ["group", "from"])
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.take(pa.compute.sort_indices(table, sort_keys=[("from", "ascending"), ("set_key", "ascending")]))
-        keys = table["set_key"].to_numpy()
-        sets = [np.asarray(x.values).view(np.uint64) for x in table["shingles"]]
-        blocks = table["from"].to_numpy()
-        first = int((blocks == blocks[0]).sum()) if blocks[0] != blocks[-1] else 0
-        pairs = np.array(_linked_within(np.array([len(s) for s in sets]), sets, percent, first), dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": keys[pairs[:, 0]], "b": keys[pairs[:, 1]]})
-
-    return rows.select("group", "block", "other", "from", "set_key", "shingles").groupBy("group", "block", "other").applyInArrow(compare, "a long, b long")
-
-
 def document_similarity_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents whose sets of four-word shingles are at least 85 % alike."""
     return similarity_classes(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from faregate.llm.components import connected_components
-from faregate.llm.ngram_join import linked_sets, set_sizes
+from faregate.llm.set_links import linked_sets, set_sizes
 from faregate.llm.shared_signatures import signature_edges
 from faregate.llm.storage import stored
 from faregate.llm.text_arrays import byte_classes, mix, shingle_hashes, slices, span_hashes, word_bounds, word_hashes, word_sums

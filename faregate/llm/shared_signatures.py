@@ -1,8 +1,8 @@
 """Connect all items that have a signature in common.
 
 Tasks exchange signatures as arrays, one for each range of signatures, which costs a small part of
-a shuffle of single rows. A task first keeps one item for each signature of a batch and links the
-others to it, so that a signature shared by a large part of all items arrives once from each batch.
+a shuffle of single rows. A task first keeps one item for each signature it has gathered and links the
+others to it, so that a signature shared by a large part of all items arrives once from each lot.
 """
 
 import numpy as np
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from faregate.llm.text_arrays import list_column, mix
 
-# Signatures that one task compares, on average (16 MB).
+# Signatures that one task compares, on average (16 MB), and those it gathers before it sends them (8 MB).
 RANGE_SIGNATURES = 1 << 20
+SENT_SIGNATURES = 1 << 19
 
 
 def _star_edges(signed: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -40,10 +41,21 @@ def signature_edges(rows: DataFrame, sign, n_signatures: int) -> DataFrame:
         ends = np.append(np.searchsorted(signed >> np.uint64(32), limits), len(signed))
         return pa.RecordBatch.from_arrays([pa.array(np.arange(ranges)), list_column(signed, ends), list_column(items, ends)], ["range", "signatures", "items"])
 
-    def exchange(batches):
+    def gathered(batches):
+        parts, size = [], 0
         for batch in batches:
-            parts = [(np.empty(0, np.uint64), np.empty(0, np.int64)), *sign(batch)]
-            signed, lowest, a, b = _star_edges(*(np.concatenate(x) for x in zip(*parts)))
+            for part in sign(batch):
+                parts.append(part)
+                size += len(part[0])
+                if size >= SENT_SIGNATURES:
+                    yield [np.concatenate(x) for x in zip(*parts)]
+                    parts, size = [], 0
+        if parts:
+            yield [np.concatenate(x) for x in zip(*parts)]
+
+    def exchange(batches):
+        for signed, items in gathered(batches):
+            signed, lowest, a, b = _star_edges(signed, items)
             yield dealt(signed, lowest)
             # An edge travels as two items with a signature of their own.
             pair = mix(mix(a.view(np.uint64)) + b.view(np.uint64))
