@@ -21,6 +21,8 @@ from faregate.llm.text_arrays import byte_classes, distinct_per_text, list_colum
 # Shingles that one block of a comparison holds (4 MB of hashes), and the most sets in it, on average.
 BLOCK_SHINGLES = 1 << 19
 BLOCK_SETS = 256
+# Members up to which texts are chosen by a bitmap in every task (32 MB); more members meet the texts in a shuffle.
+FILTERED_MEMBERS = 1 << 24
 
 
 def shingle_sets(column: pa.Array, n: int):
@@ -46,6 +48,21 @@ def set_sizes(text: str, n: int):
     return count(F.col(text))
 
 
+def member_test(members: DataFrame, count: int):
+    """A test for arrays of text keys that is true for all `count` members, and for about one other in sixteen."""
+    size = 1 << max(10, (count // 4).bit_length())  # words of 64 bits, 16 bits or more for each member
+    word = F.expr(f"(text_key >> 6) & {size - 1}L").alias("word")
+    bits = members.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, cast(text_key & 63 as int))")).alias("bits")).toArrow()
+    bitmap = np.zeros(size, dtype=np.uint64)
+    bitmap[bits["word"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    sent = members.sparkSession.sparkContext.broadcast(bitmap)
+
+    def test(keys: np.ndarray) -> pa.Array:
+        return pa.array((sent.value[(keys >> 6) & (size - 1)] >> (keys & 63).astype(np.uint64) & np.uint64(1)).astype(bool))
+
+    return test
+
+
 def linked_within(sizes: np.ndarray, sets: list[np.ndarray], percent: int, first: int = 0) -> list[tuple[int, int]]:
     """Index pairs that connect all linked sets; with `first` > 0, only pairs between the first `first` sets and the rest count."""
     hashes = np.concatenate(sets)
@@ -129,10 +146,19 @@ def _dealt(members: DataFrame, bands: DataFrame) -> DataFrame:
 def _compared(members: DataFrame, texts: DataFrame, meetings: DataFrame, n: int, percent: int, between: bool) -> DataFrame:
     """Links found in the meetings (group, left, right) of two blocks: all, or only those `between` the two."""
 
+    keys = members.select("text_key", "set_key").distinct()
+    count = keys.count()
+    if count > FILTERED_MEMBERS:
+        texts, chosen = texts.join(keys.select("text_key"), "text_key", "left_semi"), None
+    else:
+        chosen = member_test(keys, count)
+
     def shingle(batches):
         for batch in batches:
+            if chosen:
+                batch = batch.filter(chosen(batch.column(0).to_numpy()))
             for row, shingles, begin in shingle_sets(batch.column(1), n):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(begin) - 1), list_column(shingles, begin)], ["set_key", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(begin) - 1), list_column(shingles, begin)], ["text_key", "shingles"])
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.take(pa.compute.sort_indices(table, sort_keys=[("other", "ascending"), ("set_key", "ascending")]))
@@ -142,9 +168,8 @@ def _compared(members: DataFrame, texts: DataFrame, meetings: DataFrame, n: int,
         pairs = np.array(linked_within(np.array([len(s) for s in sets]), sets, percent, first), dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": keys[pairs[:, 0]], "b": keys[pairs[:, 1]]})
 
-    # Only texts of members become sets; a small list of members is sent to the texts, a large one meets them in a shuffle.
-    chosen = texts.join(members.select("text_key", "set_key").distinct(), "text_key").select("set_key", "text")
-    sets = chosen.mapInArrow(shingle, "set_key long, shingles array<long>").dropDuplicates(["set_key"])
+    sets = texts.select("text_key", "text").mapInArrow(shingle, "text_key long, shingles array<long>")
+    sets = sets.join(keys, "text_key").drop("text_key").dropDuplicates(["set_key"])
     sides = F.array_distinct(F.array(F.struct(F.col("left").alias("block"), F.lit(False).alias("other")), F.struct(F.col("right").alias("block"), (F.col("left") != F.col("right")).alias("other"))))
     sent = meetings.select("group", "left", "right", F.inline(sides))
     rows = sets.join(members.select("set_key", "group", "block"), "set_key").join(sent, ["group", "block"])
