@@ -1,12 +1,13 @@
 """Column-level helpers: each takes and returns `pyspark.sql.Column` objects."""
 
-from faregate.functions.fingerprint import double_text, row_fingerprint, timestamp_text
+from faregate.functions.fingerprint import double_text, fingerprint_sql, row_fingerprint, timestamp_text
 from faregate.functions.locations import location_id, zone_label
 from faregate.functions.text import coalesce_concat, period_file_name, round_half_away
 
 __all__ = [
     "coalesce_concat",
     "double_text",
+    "fingerprint_sql",
     "location_id",
     "period_file_name",
     "round_half_away",

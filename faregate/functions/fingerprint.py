@@ -10,36 +10,34 @@ whole-stage code generation.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from faregate.functions._cols import as_col
 
 
-def _expand_exponent(s: Column) -> Column:
-    """Plain decimal text of Java's exponent form '-?d.dddE-?x' by moving the decimal point."""
-    sign = F.regexp_extract(s, r"^(-?)", 1)
-    frac = F.regexp_replace(F.regexp_extract(s, r"\.([0-9]*)E", 1), "0+$", "")
-    digits = F.concat(F.regexp_extract(s, r"^-?([0-9])", 1), frac)
-    exp = F.regexp_extract(s, r"E(-?[0-9]+)$", 1).cast("int")
-    point = exp + 1  # digits before the decimal point
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
-    whole = F.rpad(digits, point, "0")
-    split = F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1))
-    body = F.when(exp < 0, small).when(F.length(digits) <= point, whole).otherwise(split)
-    return F.concat(sign, body)
-
-
-def double_text(col) -> Column:
-    """Shortest round-trip decimal text of a double, never in exponent form.
+def double_text_sql(column: str) -> str:
+    """SQL for the shortest round-trip decimal text of a double, never in exponent form.
 
     Spark renders doubles with Java's shortest representation, always with a decimal part and
     in exponent form outside [1e-3, 1e7). The common case only drops a trailing '.0'; the
-    exponent form is expanded by moving the decimal point, which is exact for every finite
-    value. NaN and infinities keep Spark's text.
+    exponent form '-?d.dddE-?x' is expanded by moving the decimal point, which is exact for every
+    finite value. NaN and infinities keep Spark's text.
     """
-    s = as_col(col).cast("string")
-    drop_zero = F.substr(s, F.lit(1), F.length(s) - 2)
-    return F.when(s.contains("E"), _expand_exponent(s)).when(s.endswith(".0"), drop_zero).otherwise(s)
+    s = f"CAST({column} AS STRING)"
+    digits = f"concat(regexp_extract({s}, '^-?([0-9])', 1), regexp_replace(regexp_extract({s}, '[.]([0-9]*)E', 1), '0+$', ''))"
+    point = f"(1 + CAST(regexp_extract({s}, 'E(-?[0-9]+)$', 1) AS INT))"  # digits before the decimal point
+    return f"""CASE
+        WHEN NOT contains({s}, 'E') THEN regexp_replace({s}, '[.]0$', '')
+        ELSE concat(regexp_extract({s}, '^(-?)', 1), CASE
+            WHEN {point} < 1 THEN concat('0.', repeat('0', -{point}), {digits})
+            WHEN length({digits}) <= {point} THEN rpad({digits}, {point}, '0')
+            ELSE concat(substr({digits}, 1, {point}), '.', substr({digits}, {point} + 1)) END)
+        END"""
+
+
+def double_text(column: str) -> Column:
+    """Shortest round-trip decimal text of a double column; see `double_text_sql`."""
+    return F.expr(double_text_sql(f"`{column}`"))
 
 
 def timestamp_text(col) -> Column:
@@ -47,16 +45,13 @@ def timestamp_text(col) -> Column:
     return as_col(col).cast("string")
 
 
-def _text(col, data_type) -> Column:
-    if isinstance(data_type, (DoubleType, FloatType)):
-        return double_text(col)
-    if isinstance(data_type, (TimestampNTZType, TimestampType)):
-        return timestamp_text(col)
-    return as_col(col).cast("string")
+def fingerprint_sql(schema: StructType, columns: list) -> str:
+    """SQL for the MD5 hex over `columns`, each rendered as text, NULL as '', no separator."""
+    doubles = {f.name for f in schema if isinstance(f.dataType, (DoubleType, FloatType))}
+    texts = (double_text_sql(f"`{c}`") if c in doubles else f"CAST(`{c}` AS STRING)" for c in columns)
+    return f"md5(concat({', '.join(f"coalesce({t}, '')" for t in texts)}))"
 
 
 def row_fingerprint(df, columns) -> Column:
-    """MD5 hex over `columns` of `df`, each rendered as text, NULL as '', no separator."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    parts = [F.coalesce(_text(c, types[c]), F.lit("")) for c in columns]
-    return F.md5(F.concat(*parts))
+    """The fingerprint of each row of `df`; see `fingerprint_sql`."""
+    return F.expr(fingerprint_sql(df.schema, columns))

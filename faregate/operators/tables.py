@@ -5,11 +5,14 @@ appended to the same table; deleting or updating rewrites the table to a new loc
 points the table at it. None of this is transactional, so one writer per table is assumed.
 """
 
+import re
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faregate.session import fresh_dir
+
 
 def quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -47,27 +50,64 @@ def create_table_like(spark: SparkSession, df: DataFrame, table: str, location:
     return df.schema.toDDL()
 
 
-def _rewrite(spark: SparkSession, table: str, df: DataFrame, new_location: str) -> None:
+def next_location(spark: SparkSession, table: str) -> str:
+    """A new, unused folder beside the one that holds the table now."""
+    current = re.sub(r"-[0-9a-f]{12}$", "", table_location(spark, table).rstrip("/"))
+    return f"{current}-{uuid.uuid4().hex[:12]}"
+
+
+def rewrite_table(spark: SparkSession, table: str, df: DataFrame, new_location: str = None) -> None:
     """Write `df` to a new location and point `table` at it.
 
-    Spark cannot overwrite a table it is reading, so the new rows go to a fresh folder first;
-    the old folder is left in place for the caller to retire.
+    Spark cannot overwrite a table it is reading, so the new rows go to a fresh folder first, and
+    the table changes only when all of them are written. The old folder is left in place for the
+    caller to retire.
     """
+    new_location = new_location or next_location(spark, table)
     df.write.mode("errorifexists").parquet(new_location)
     spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{new_location}'")
     spark.catalog.refreshTable(table)
 
 
-def delete_where(spark: SparkSession, table: str, predicate: Column, new_location: str) -> None:
+def delete_where(spark: SparkSession, table: str, predicate: Column, new_location: str = None) -> None:
     """Delete the rows where `predicate` is true; rows where it is false or NULL stay."""
     kept = spark.table(table).where(~F.coalesce(predicate, F.lit(False)))
-    _rewrite(spark, table, kept, new_location)
+    rewrite_table(spark, table, kept, new_location)
 
 
-def update_columns(spark: SparkSession, table: str, assignments: dict, new_location: str) -> None:
+def update_columns(spark: SparkSession, table: str, assignments: dict, new_location: str = None) -> None:
     """Set columns on every row from the row's old values, like UPDATE ... SET without WHERE."""
     df = spark.table(table)
-    _rewrite(spark, table, df.withColumns(assignments).select(*df.columns), new_location)
+    rewrite_table(spark, table, df.withColumns(assignments).select(*df.columns), new_location)
+
+
+def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, column: str, values: list, measures: dict = None) -> dict:
+    """Replace the partitions `values` of a table partitioned by the date `column` with `rows`.
+
+    `rows` may be read from the same table: new files are written beside the old ones and take
+    their place when all are complete. Partitions of `values` without rows are emptied; all others
+    stay untouched. `measures` are named aggregates of `rows` to return, taken during the write;
+    columns that the table lacks serve only these. A rerun after an interruption gives the same table.
+    """
+    seen = Observation(f"partitions_{uuid.uuid4().hex[:8]}")
+    marks = {"_values": F.collect_set(column), "_null": F.max(F.col(column).isNull().cast("int"))} | (measures or {})
+    # Taken above the shuffle, the measures are there even if no row passes it.
+    observed = rows.hint("rebalance", column).observe(seen, *(m.alias(name) for name, m in marks.items())).select(*spark.table(table).columns)
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        observed.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
+    got = seen.get
+    filled = set(got["_values"] or []) | ({None} if got["_null"] else set())
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(table).schema if f.name != column)
+    for value in set(values) - filled:
+        literal = "NULL" if value is None else f"DATE '{value}'"
+        spark.sql(f"INSERT OVERWRITE {quote(table)} PARTITION ({quote(column)} = {literal}) SELECT {nothing} WHERE false")
+    spark.catalog.refreshTable(table)
+    return {name: got[name] for name in measures or {}}
 
 
 def anti_join_new(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
@@ -94,20 +134,23 @@ def merge_insert_new(spark: SparkSession, table: str, source: DataFrame, key: st
 
 
 def add_row_index(df: DataFrame, name: str = "index") -> DataFrame:
-    """Prefix a 0-based position in input order, as a distributed zipWithIndex.
+    """Prefix a 0-based position in input order; the input is read once.
 
-    Rows are numbered within each input partition, and each partition is offset by the row
-    count of the partitions before it. The offsets table has one row per partition, so it is
-    broadcast. For one gzipped file (a single task) the index is the row's position in the
-    file; for split inputs it follows partition order, which is the order of the input splits.
+    One partition, such as a single gzipped file, is numbered as it is read. Otherwise the rows are
+    written once with their place in their partition, and each partition is then offset by the
+    rows of the partitions before it. The offsets have one row per partition, so they are
+    broadcast. The order is that of the input splits.
     """
-    tagged = df.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
-    tagged = tagged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    j = tagged.join(F.broadcast(offsets), "_pid")
-    return j.select((F.col("_off") + F.col("_pos")).alias(name), *df.columns)
+    place = F.monotonically_increasing_id()
+    if df.rdd.getNumPartitions() <= 1:
+        return df.select(place.alias(name), *df.columns)
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, "indexed")
+    df.select("*", F.spark_partition_id().alias("_part"), place.alias("_place")).write.parquet(path)
+    placed = spark.read.parquet(path)
+    parts = placed.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_place").alias("_first"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shifts = parts.select("_part", (before - F.col("_first")).alias("_shift"))
+    return placed.join(F.broadcast(shifts), "_part").select((F.col("_place") + F.col("_shift")).alias(name), *df.columns)
 
 
 def unique_name(prefix: str) -> str:

@@ -9,7 +9,7 @@ within each task before any shuffle.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faregate.functions.text import json_fields, numbers_as_text
+from faregate.functions.text import json_fields, numbers_as_text, parsed_json
 from faregate.session import keep_repeated_json_keys
 from faregate.sources.tables import read_table
 
@@ -25,7 +25,7 @@ def _polls(spark, tables_dir):
 def _object_fields(body: Column) -> Column:
     """The body's top-level fields as a key-to-text map, or NULL when the body is not a JSON object."""
     return F.when(
-        F.try_variant_get(F.try_parse_json(body), "$", "map<string,variant>").isNotNull(),
+        F.try_variant_get(parsed_json(body), "$", "map<string,variant>").isNotNull(),
         json_fields(numbers_as_text(body)),
     )
 
@@ -39,7 +39,7 @@ def json_field_or_default(body: Column, key: str, default: str) -> Column:
 
 def numeric_pull_count(body: Column) -> Column:
     """pull_count as bigint when it is a JSON integer or text of digits only; NULL otherwise."""
-    v = F.try_parse_json(body)
+    v = parsed_json(body)
     is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
     pc = F.try_variant_get(v, "$.pull_count", "variant")
     kind = F.schema_of_variant(pc)
@@ -95,7 +95,7 @@ def image_daily_pull_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def image_poll_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polls per image and status, with unparsable bodies and objects lacking a numeric pull_count."""
     p = _polls(spark, tables_dir)
-    v = F.try_parse_json("body")
+    v = parsed_json("body")
     is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
     return p.groupBy("image", "http_status").agg(
         F.count(F.lit(1)).alias("polls"),

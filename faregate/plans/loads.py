@@ -6,7 +6,7 @@
 * Incremental merge: each row is stamped with a fingerprint (`unique_row_id`) and its file
   name, and only rows whose fingerprint the target lacks are appended, so a rerun adds nothing.
 * Backfill: every scheduled month of a past range in one job, equal to month-by-month loads.
-* Lake table: raw files exposed in place, with lineage computed at query time.
+* Lake view: raw files exposed in place, with lineage computed at query time.
 
 Landing folders hold files named `<service>_tripdata_<yyyy>-<MM>.csv.gz`.
 """
@@ -17,18 +17,22 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faregate.functions import row_fingerprint
+from faregate.functions import fingerprint_sql, row_fingerprint
 from faregate.operators.tables import (
     add_row_index,
     anti_join_new,
     create_table_if_absent,
     create_table_like,
     quote,
+    rewrite_table,
+    update_columns,
 )
 from faregate.schemas import PARTITION_COLUMN, YELLOW_FULL_REFRESH_DDL, TripService, flat_schema
 from faregate.sinks import append_table, replace_table, write_day_partition
 from faregate.sources.csv import (
     MISSING_VALUE_TOKENS,
+    csv_line_sql,
+    header_line_sql,
     month_file,
     read_csv_by_header,
     read_csv_inferred,
@@ -60,7 +64,7 @@ def ingest_full_refresh(spark: SparkSession, path: str, table: str, location: st
 def ingest_lookup(spark: SparkSession, path: str, table: str = "zones", location: str = None) -> int:
     """Replace the lookup table with a CSV read with inferred types and a 0-based `index`.
 
-    Empty fields and the usual missing-value tokens ('N/A', 'NA', 'NULL', 'NaN', ...) load as NULL.
+    Empty fields and the texts 'N/A', 'NA', 'NULL', 'NaN' and 'null' load as NULL.
     """
     df = add_row_index(read_csv_inferred(spark, path, MISSING_VALUE_TOKENS))
     written = Observation("lookup_rows")
@@ -82,7 +86,7 @@ def create_empty_like_file(spark: SparkSession, path: str, table: str, location:
 
     Returns the schema given to the table: position (1-based), column_name, data_type.
     """
-    df = add_row_index(read_full_refresh_file(spark, path))
+    df = add_row_index(read_full_refresh_file(spark, path).limit(0))
     create_table_like(spark, df, table, location)
     created = spark.table(table)
     return schema_report(created)
@@ -130,7 +134,7 @@ def read_month(spark: SparkSession, root: str, service: TripService, year: int,
 
 
 def ensure_tables(spark: SparkSession, service: TripService, table: str, staging_table: str, locations: dict = None) -> None:
-    """Create the target (partitioned by pickup month) and staging tables if absent.
+    """Create the target (partitioned by month) and staging tables if absent.
 
     Both start with the lineage columns, then the file's columns. `locations` maps table
     names to storage folders; tables without one are managed by the catalog.
@@ -143,9 +147,9 @@ def ensure_tables(spark: SparkSession, service: TripService, table: str, staging
         create_table_if_absent(spark, staging_table, service.table_ddl, locations.get(staging_table) or beside)
 
 
-def pickup_month(service: TripService):
-    """First day of the pickup time's month: the loaded tables' partition value."""
-    return F.trunc(F.col(service.pickup_col).cast("date"), "month")
+def trip_month(service: TripService):
+    """First day of the month of the trip's first known time: the loaded tables' partition value."""
+    return F.trunc(F.coalesce(service.pickup_col, service.dropoff_col).cast("date"), "month")
 
 
 def loaded_rows(spark: SparkSession, table: str) -> DataFrame:
@@ -154,8 +158,8 @@ def loaded_rows(spark: SparkSession, table: str) -> DataFrame:
 
 
 def months_in(df: DataFrame, service: TripService) -> list:
-    """Distinct pickup months of `df`: a short list, at most one entry per calendar month."""
-    return [r[0] for r in df.select(pickup_month(service)).distinct().collect()]
+    """Distinct trip months of `df`: a short list, at most one entry per calendar month."""
+    return [r[0] for r in df.select(trip_month(service)).distinct().collect()]
 
 
 def month_filter(months: list):
@@ -170,34 +174,40 @@ def stage_month(
 ) -> int:
     """Replace the staging table's contents with one monthly file; lineage columns stay NULL.
 
-    The whole file is parsed strictly first (every column, failing on a malformed row), so a
-    bad file fails the run before staging is touched. Returns the rows staged.
+    The file is parsed strictly (every column, failing on a malformed row) into a new folder, and
+    only then does the table move there, so a bad file leaves staging as it was. Returns the rows
+    staged.
     """
     create_table_if_absent(spark, staging_table, service.table_ddl, location)
     raw = read_csv_positional(spark, month_file(root, service, year, month), service.schema)
     rows = raw.select(
         F.lit(None).cast("string").alias("unique_row_id"), F.lit(None).cast("string").alias("filename"), *service.columns
     )
-    rows.write.format("noop").mode("overwrite").save()
     staged = Observation("staged_rows")
-    rows.observe(staged, F.count(F.lit(1)).alias("rows")).write.insertInto(staging_table, overwrite=True)
-    spark.catalog.refreshTable(staging_table)
+    rewrite_table(spark, staging_table, rows.observe(staged, F.count(F.lit(1)).alias("rows")))
     return int(staged.get["rows"])
 
 
+def stamp_staged_month(spark: SparkSession, service: TripService, year: int, month: int, staging_table: str) -> None:
+    """Set fingerprint and file name on every row that `stage_month` staged from a monthly file."""
+    name = service.file_name(year, month).removesuffix(".gz")
+    fingerprint = row_fingerprint(spark.table(staging_table), service.fingerprint_columns)
+    update_columns(spark, staging_table, {"unique_row_id": fingerprint, "filename": F.lit(name)})
+
+
 def merge_staged(
     spark: SparkSession, service: TripService, staged: DataFrame, table: str, months: list = None
 ) -> tuple:
     """Append the staged rows whose unique_row_id the table lacks; return (rows inserted, months).
 
-    Only the target partitions of the pickup months present in `staged` are read, and only
+    Only the target partitions of the trip months present in `staged` are read, and only
     their fingerprint column: a month's load costs its own file plus the matching months of
     the target, not the whole target. `months` may be passed when known.
     """
     months = months_in(staged, service) if months is None else months
     target = spark.table(table)
     existing = target.where(month_filter(months)).select("unique_row_id")
-    new_rows = anti_join_new(staged, existing, "unique_row_id").withColumn(PARTITION_COLUMN, pickup_month(service))
+    new_rows = anti_join_new(staged, existing, "unique_row_id").withColumn(PARTITION_COLUMN, trip_month(service))
     # Group rows by month before writing so each month gets a few well-sized files; adaptive
     # execution splits the file's own (largest) month and merges the small late-row months.
     new_rows = new_rows.hint("rebalance", PARTITION_COLUMN)
@@ -208,13 +218,13 @@ def merge_staged(
 
 
 def stage_stamped(spark: SparkSession, service: TripService, stamped: DataFrame, staging_table: str) -> tuple:
-    """Replace the staging table with stamped rows; return (rows staged, pickup months present).
+    """Replace the staging table with stamped rows; return (rows staged, trip months present).
 
     Both come from one observation during the write, so the file is parsed once and nothing
     is re-read to count it.
     """
     obs = Observation("staged")
-    month = pickup_month(service)
+    month = trip_month(service)
     stamped.observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
@@ -231,7 +241,7 @@ def merge_new_rows(spark: SparkSession, service: TripService, stamped: DataFrame
     """Stage stamped rows (replacing the staging table), then merge the unseen ones into `table`.
 
     Rows read and inserted are counted by observations during the two writes, not by
-    re-reading. Staging once means the file is parsed once and its pickup months are known
+    re-reading. Staging once means the file is parsed once and its months are known
     before the target is touched.
     """
     rows_read, months = stage_stamped(spark, service, stamped, staging_table)
@@ -264,7 +274,7 @@ def load_month(
     Reads the file strictly by position, stamps each row with its fingerprint and file name
     into the staging table, and appends the rows whose fingerprint the table lacked before
     this load. Rows sharing a new fingerprint within the file are all inserted. The anti-join
-    reads only the fingerprint column of the target partitions for the file's pickup months.
+    reads only the fingerprint column of the target partitions for the file's months.
     Returns rows read and inserted, and appends them to `audit_table` when given.
     """
     locations = locations or {}
@@ -356,31 +366,25 @@ def backfill_months(
 # --------------------------------------------------------------------------- lake table and day partitions
 
 
-def define_lake_table(spark: SparkSession, root: str, service: TripService, table: str, view: str) -> DataFrame:
-    """Map the raw monthly files under `root` as a CSV table in place, and a view adding lineage.
+def define_lake_view(spark: SparkSession, root: str, service: TripService, view: str) -> DataFrame:
+    """A view of the raw monthly files under `root`, with unique_row_id and filename, copying nothing.
 
-    Nothing is copied. The view computes unique_row_id and filename at query time from each
-    row and its file. Spark caches a table's file listing, so each call refreshes it and
-    re-derives the view (metadata only); `lake_rows` does this for every query, which is how a
-    file added to the folder shows up in the next query.
+    The view is kept as SQL text over the files' lines, so each query by its name lists the folder
+    anew and sees the files that have landed since. Rows are parsed strictly by position. (The
+    returned frame, like any other, keeps the list of files that it was made with.)
     """
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quote(table)} ({service.ddl}) USING csv "
-        f"OPTIONS (header 'true', mode 'FAILFAST', nullValue '\\u0000', timestampNTZFormat 'yyyy-MM-dd HH:mm:ss', "
-        f"pathGlobFilter '{service.name}_tripdata_*.csv.gz') LOCATION '{root}'"
-    )
-    spark.catalog.refreshTable(table)
-    raw = spark.table(table).select("*", F.col("_metadata.file_name").alias("file_name"))
-    lineage = stamp(raw, service)
-    lineage.createOrReplaceTempView(view)
+    path = f"{root.rstrip('/')}/{service.name}_tripdata_*.csv.gz".replace("`", "``")
+    columns = ", ".join(quote(c) for c in service.columns)
+    fingerprint = fingerprint_sql(service.schema, service.fingerprint_columns)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY VIEW {quote(view)} AS
+        SELECT {fingerprint} AS unique_row_id, filename, {columns}
+        FROM (SELECT regexp_replace(_metadata.file_name, '[.]gz$', '') AS filename, inline(array({csv_line_sql(service)}))
+              FROM text.`{path}` WHERE NOT {header_line_sql(service)})
+    """)
     return spark.table(view)
 
 
-def lake_rows(spark: SparkSession, root: str, service: TripService, table: str, view: str) -> DataFrame:
-    """The lake view as of now: the folder is listed again, so newly landed files are included."""
-    return define_lake_table(spark, root, service, table, view)
-
-
 def write_trip_day(trips: DataFrame, root: str, day: datetime.date, pickup_col: str = "tpep_pickup_datetime") -> None:
     """Write the trips picked up on `day` (wall clock) as `<root>/day=<day>`; reruns replace only that day."""
     rows = trips.where(F.col(pickup_col).cast("date") == F.lit(day)).withColumn(

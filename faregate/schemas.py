@@ -63,10 +63,10 @@ YELLOW_FULL_REFRESH_DDL = (
 
 LINEAGE_DDL = "unique_row_id string, filename string"
 
-# Loaded trip tables are partitioned by the first day of the pickup month. Rows with equal
-# fingerprints share a pickup time, so a load only needs the target partitions of the months
-# its file touches.
-PARTITION_COLUMN = "pickup_month"
+# Loaded trip tables are partitioned by the first day of the trip's month: of its pickup time, or
+# of its drop-off time if it has no other. Rows with equal fingerprints have the same first time,
+# so a load only needs the target partitions of the months its file touches.
+PARTITION_COLUMN = "trip_month"
 
 ZONES_DDL = "LocationID bigint, Borough string, Zone string, service_zone string"
 
@@ -107,7 +107,7 @@ class TripService:
 
     @property
     def loaded_table_ddl(self) -> str:
-        """Loaded-table layout with the pickup-month partition column last."""
+        """Loaded-table layout with the month partition column last."""
         return f"{self.table_ddl}, {PARTITION_COLUMN} date"
 
     def file_name(self, year: int, month: int) -> str:

@@ -16,16 +16,27 @@ from faregate.schemas import TripService
 # field still reads as NULL, while a quoted empty field reads as empty text.
 UNUSED_NULL_TOKEN = "\u0000"
 
-# Text a lookup load reads as missing: the default missing-value strings of the pandas CSV
-# reader, so a lookup loads here as it does into a pandas frame.
-MISSING_VALUE_TOKENS = [
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-]
+# Text that a lookup load reads as missing.
+MISSING_VALUE_TOKENS = ["", "N/A", "NA", "NULL", "NaN", "null"]
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+# How the strict loads read trip files, whether as files or line by line.
+STRICT_OPTIONS = {"mode": "FAILFAST", "nullValue": UNUSED_NULL_TOKEN, "timestampNTZFormat": TIMESTAMP_FORMAT}
+
+
+def header_line_sql(service: TripService, line: str = "value") -> str:
+    """SQL test for a file's header line: its first field is the name of the first column."""
+    return f"""{line} RLIKE '^"?{service.columns[0]}"?(,|$)'"""
+
+
+def csv_line_sql(service: TripService, line: str = "value") -> str:
+    """SQL for a line of a trip file as a struct, read strictly by position."""
+    options = ", ".join(f"'{k}', '{v}'" for k, v in STRICT_OPTIONS.items()).replace("\0", "\\u0000")
+    return f"from_csv({line}, '{service.ddl}', map({options}))"
+
+
 def month_file(root: str, service: TripService, year: int, month: int) -> str:
     """Path of one monthly file in a landing folder: `<root>/<service>_tripdata_<yyyy>-<MM>.csv.gz`."""
     if not 1 <= month <= 12:
@@ -90,10 +101,8 @@ def read_csv_positional(spark: SparkSession, paths, schema: StructType, extra_co
     """
     return (
         spark.read.schema(schema)
+        .options(**STRICT_OPTIONS)
         .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("nullValue", UNUSED_NULL_TOKEN)
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("enforceSchema", True)
         .csv(paths)
         .select(*schema.fieldNames(), *[F.col(f"_metadata.{m}").alias(m) for m in extra_columns])

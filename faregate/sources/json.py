@@ -21,7 +21,10 @@ def read_json_array(spark: SparkSession, path) -> DataFrame:
     return spark.read.option("multiLine", True).option("primitivesAsString", False).json(path)
 
 
-def read_json_lines(spark: SparkSession, path, schema: str = None) -> DataFrame:
-    """Read JSON Lines, with a fixed schema when given, otherwise inferred."""
+def read_json_lines(spark: SparkSession, path, schema=None) -> DataFrame:
+    """Read text lines that each hold one JSON object, or an array of them, as rows.
+
+    The schema is inferred unless one is given.
+    """
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.json(path)

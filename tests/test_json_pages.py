@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from faregate.plans import images, products
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -10,6 +11,7 @@ CASES = [
     (products.product_price_by_category, products.PRODUCT_PRICE_BY_CATEGORY_SQL),
     (products.product_page_quarantine, products.PRODUCT_PAGE_QUARANTINE_SQL),
     (products.product_repeat_report, products.PRODUCT_REPEAT_REPORT_SQL),
+    (products.product_price_history, products.PRODUCT_PRICE_HISTORY_SQL),
     (images.image_pull_count_extract, images.IMAGE_PULL_COUNT_EXTRACT_SQL),
     (images.image_latest_pull_counts, images.IMAGE_LATEST_PULL_COUNTS_SQL),
     (images.image_daily_pull_growth, images.IMAGE_DAILY_PULL_GROWTH_SQL),
@@ -48,8 +50,6 @@ def test_scheduled_file_manifest(spark, tables_dir, odd_dir):
 
 
 def test_page_classification_on_odd_bodies(spark):
-    from pyspark.sql import functions as F
-
     # Made-up catalogue responses: cut off, an error object, no products, null products,
     # an empty list, a non-object element, and a usable page.
     bodies = [
@@ -60,10 +60,15 @@ def test_page_classification_on_odd_bodies(spark):
         (5, '{"products": []}'),
         (6, '{"products": [7, {"brand": "B", "price": 9.0}]}'),
         (7, "[1, 2]"),
+        (8, '{"products": []} trailing'),
+        (9, '{"products": []}, {"products": []}'),
+        (10, '{"products": []}]'),
+        (11, ""),
+        (12, " null "),
     ]
     pages = spark.createDataFrame(bodies, "page_id bigint, body string").withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
     status = {r["page_id"]: r["page_status"] for r in products.classify_pages(pages).collect()}
-    assert status == {1: "unparsable", 2: "no_products", 3: "no_products", 4: "no_products", 5: "ok", 6: "ok", 7: "no_products"}
+    assert status == {1: "unparsable", 2: "no_products", 3: "no_products", 4: "no_products", 5: "ok", 6: "ok", 7: "no_products", 8: "unparsable", 9: "unparsable", 10: "unparsable", 11: "unparsable", 12: "no_products"}
     recs = products.project_with_default(products.product_records(pages)).collect()
     assert [(r["page_id"], r["position"], r["brand"], r["price"]) for r in recs] == [(6, 1, "B", "9.0")]
 
@@ -88,3 +93,33 @@ def test_repeated_json_keys_keep_the_page_and_the_last_value(spark):
     pages = spark.createDataFrame([(1, None, body)], "page_id long, fetched_at timestamp_ntz, body string")
     row = project_with_default(product_records(pages)).first()
     assert (row["brand"], row["price"]) == ("new", "1")
+
+
+def test_polls_with_text_after_the_object_have_no_count(spark):
+    # Made-up responses: one good, three with something after the object.
+    bodies = ['{"pull_count": 5}', '{"pull_count": 5} x', '{"pull_count": 5}{}', '{"pull_count": 5}]']
+    polls = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = polls.select(images.numeric_pull_count(F.col("body")), images.json_field_or_default(F.col("body"), "pull_count", "none")).collect()
+    assert [tuple(r) for r in got] == [(5, "5")] + [(None, "none")] * 3
+
+
+def test_price_history_of_returning_prices_and_equal_times(spark, tmp_path):
+    # Made-up pages: a price that returns, one written in two ways, equal times and unusable prices.
+    def page(page_id, time, *products):
+        return page_id, time, '{"products": [%s]}' % ", ".join('{"id": %s, "price": %s}' % p for p in products)
+
+    pages = [
+        page(1, "2020-01-01 10:00:00", (7, "12.50"), (8, "1")),
+        page(2, "2020-01-01 10:00:00", (7, '"12.5"'), (7, "9"), (8, '"N/A"'), (8, '"1e0"')),
+        page(3, "2020-01-03 10:00:00", (7, "9.0"), (7, '"+9"'), ("7.5", "1"), ('"7"', "1"), (8, "1.0")),
+        page(4, "2020-01-04 10:00:00", (7, "12.5"), (7, "null"), (7, '" 3"')),
+    ]
+    frame = spark.createDataFrame(pages, "page_id long, fetched_at string, body string").withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+    frame.write.parquet(f"{tmp_path}/product_pages.parquet")
+    got = sorted(tuple(str(x) for x in r) for r in products.product_price_history(spark, str(tmp_path)).collect())
+    assert got == [
+        ("7", "1", "12.5", "2020-01-01 10:00:00", "2020-01-01 10:00:00", "2"),
+        ("7", "2", "9.0", "2020-01-01 10:00:00", "2020-01-04 10:00:00", "3"),
+        ("7", "3", "12.5", "2020-01-04 10:00:00", "None", "1"),
+        ("8", "1", "1.0", "2020-01-01 10:00:00", "None", "2"),
+    ]

@@ -17,7 +17,7 @@ from faregate.operators.tables import (
     unique_name,
     update_columns,
 )
-from faregate.plans.products import product_price_report_from_files
+from faregate.plans.products import document_price_report
 from faregate.sinks import write_day_partition
 
 
@@ -87,5 +87,5 @@ def test_price_report_from_document_files(spark):
     for i, doc in enumerate(docs):
         with open(os.path.join(d, f"page{i}.json"), "w") as f:
             json.dump(doc, f, indent=2)
-    got = [(r["brand"], r["avg_price"]) for r in product_price_report_from_files(spark, d).collect()]
+    got = [(r["brand"], r["avg_price"]) for r in document_price_report(spark, d).collect()]
     assert got == [("A", 15.0), ("N/A", 5.0), (None, 1.0)]
