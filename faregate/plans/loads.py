@@ -366,22 +366,23 @@ def backfill_months(
 # --------------------------------------------------------------------------- lake table and day partitions
 
 
-def define_lake_view(spark: SparkSession, root: str, service: TripService, view: str) -> DataFrame:
-    """A view of the raw monthly files under `root`, with unique_row_id and filename, copying nothing.
+def define_lake_view(spark: SparkSession, root: str, service: TripService, table: str, view: str) -> DataFrame:
+    """Map the raw monthly files under `root` as `table` in place, and as `view` with unique_row_id and filename.
 
-    The view is kept as SQL text over the files' lines, so each query by its name lists the folder
-    anew and sees the files that have landed since. Rows are parsed strictly by position. (The
-    returned frame, like any other, keeps the list of files that it was made with.)
+    Nothing is copied. Both are kept as SQL text over the files' lines, so each query by their names
+    lists the folder anew and sees the files that have landed since. Rows are parsed strictly by
+    position. (The returned frame, like any other, keeps the list of files that it was made with.)
     """
     path = f"{root.rstrip('/')}/{service.name}_tripdata_*.csv.gz".replace("`", "``")
     columns = ", ".join(quote(c) for c in service.columns)
     fingerprint = fingerprint_sql(service.schema, service.fingerprint_columns)
     spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY VIEW {quote(view)} AS
-        SELECT {fingerprint} AS unique_row_id, filename, {columns}
-        FROM (SELECT regexp_replace(_metadata.file_name, '[.]gz$', '') AS filename, inline(array({csv_line_sql(service)}))
-              FROM text.`{path}` WHERE NOT {header_line_sql(service)})
+        CREATE OR REPLACE TEMPORARY VIEW {quote(table)} AS
+        SELECT regexp_replace(_metadata.file_name, '[.]gz$', '') AS filename, inline(array({csv_line_sql(service)}))
+        FROM text.`{path}` WHERE NOT {header_line_sql(service)}
     """)
+    lineage = f"SELECT {fingerprint} AS unique_row_id, filename, {columns} FROM {quote(table)}"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(view)} AS {lineage}")
     return spark.table(view)
 
 

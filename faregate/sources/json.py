@@ -1,4 +1,4 @@
-"""JSON readers: whole documents, top-level arrays, JSON Lines."""
+"""JSON readers: whole documents and JSON Lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +16,6 @@ def read_json_documents(spark: SparkSession, path) -> DataFrame:
     )
 
 
-def read_json_array(spark: SparkSession, path) -> DataFrame:
-    """Read files that each hold one top-level JSON array as rows, inferring column types."""
-    return spark.read.option("multiLine", True).option("primitivesAsString", False).json(path)
-
-
 def read_json_lines(spark: SparkSession, path, schema=None) -> DataFrame:
     """Read text lines that each hold one JSON object, or an array of them, as rows.
 

@@ -12,9 +12,9 @@ from faregate.functions import location_id
 from faregate.operators.quality import classify_trip_locations
 from faregate.operators.tables import create_table_if_absent
 from faregate.plans.loads import ensure_tables, merge_staged, stage_stamped, stamp
-from faregate.schemas import TripService
-from faregate.sources.csv import TIMESTAMP_FORMAT, UNUSED_NULL_TOKEN
-from faregate.streaming.versioned import read_before, read_latest, upsert_version
+from faregate.schemas import YELLOW, TripService
+from faregate.sources.csv import csv_line_sql, header_line_sql
+from faregate.streaming.versioned import read_latest, write_version
 
 FILE_AUDIT_DDL = "batch_id bigint, file_name string, delivery int, rows_read bigint, rows_inserted bigint"
 DAILY_STATS_DDL = "day date, DOLocationID bigint, count bigint, total_amount double, passenger_count int"
@@ -22,30 +22,27 @@ PROCESSED_DDL = "batch_id bigint, file_name string"
 
 
 def landed_files(spark: SparkSession, landing: str, service: TripService) -> DataFrame:
-    """A stream of a service's landed monthly files with a fixed schema, strict parsing and the
-    file's name and path. `landing` may be a folder or a glob of folders.
+    """A stream of the lines of a service's landed monthly files, with each file's name and path.
 
-    Each micro-batch holds one file, which keeps the order of arrival and lets a handler learn
-    the batch's file from its first row.
+    `landing` may be a folder or a glob of folders. Each micro-batch holds one file, which keeps the
+    order of arrival and lets a handler learn the batch's file from its first row. Lines include the
+    header, so a file without trips is seen too. `trips_of` parses them.
     """
     return (
-        spark.readStream.schema(service.schema)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("nullValue", UNUSED_NULL_TOKEN)
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("pathGlobFilter", f"{service.name}_tripdata_*.csv.gz")
+        spark.readStream.option("pathGlobFilter", f"{service.name}_tripdata_*.csv.gz")
         .option("maxFilesPerTrigger", 1)
         .option("maxFileAge", "36500d")
-        .csv(landing)
-        .select(
-            *service.columns,
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_path").alias("file_path"),
-        )
+        .text(landing)
+        .select("value", F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("file_path"))
     )
 
 
+def trips_of(lines: DataFrame, service: TripService) -> DataFrame:
+    """The trips in a batch of lines, read strictly by position, with `file_name` and `file_path`."""
+    rows = lines.where(f"NOT {header_line_sql(service)}")
+    return rows.select("file_name", "file_path", F.inline(F.array(F.expr(csv_line_sql(service)))))
+
+
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process every file available now, one micro-batch at a time, then stop."""
     q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -53,7 +50,7 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _batch_files(batch: DataFrame) -> list:
-    """(file_name, file_path) of the landed file in a micro-batch; nothing if it has no rows."""
+    """(file_name, file_path) of the landed file in a micro-batch; nothing if the file is empty."""
     return [tuple(r) for r in batch.select("file_name", "file_path").limit(1).collect()]
 
 
@@ -94,8 +91,8 @@ class MergeLandedFiles:
 
     Each file is stamped into the staging table, then its unseen fingerprints are appended to
     the target (reading only the target partitions of the file's pickup months). The audit
-    tells how many rows each delivery added: none for an identical re-delivery, the changed
-    rows for a corrected one. When a batch is replayed after a failure the merge inserts
+    tells how many rows each delivery added: none for an identical re-delivery or a file with only
+    a header, the changed rows for a corrected one. When a batch is replayed after a failure the merge inserts
     nothing again, and the audit row, keyed by batch id, is written only once. Rows that the
     interrupted attempt had appended are counted as what the table holds under the file's name
     beyond its audited deliveries, so no other job may load the same files into the table.
@@ -109,7 +106,7 @@ class MergeLandedFiles:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         for file_name, file_path in _batch_files(batch):
-            rows = batch.where(F.col("file_path") == file_path).drop("file_path")
+            rows = trips_of(batch, self.service).where(F.col("file_path") == file_path).drop("file_path")
             self._merge_one(spark, rows, file_name, batch_id)
 
     def _merge_one(self, spark, rows, file_name, batch_id):
@@ -118,8 +115,10 @@ class MergeLandedFiles:
             return
         earlier = [r for r in audit if r["file_name"] == file_name]
         rows_read, months = stage_stamped(spark, self.service, stamp(rows, self.service), self.staging_table)
-        inserted, _ = merge_staged(spark, self.service, spark.table(self.staging_table), self.table, months)
-        if inserted == 0 and self.may_replay:
+        inserted = 0
+        if rows_read:
+            inserted, _ = merge_staged(spark, self.service, spark.table(self.staging_table), self.table, months)
+        if self.may_replay:
             held = spark.table(self.table).where(F.col("filename") == file_name.removesuffix(".gz")).count()
             inserted = held - sum(r["rows_inserted"] for r in earlier)
         self.may_replay = False
@@ -153,8 +152,8 @@ class DailyZoneStats:
     """foreachBatch handler: fold each newly landed file into drop-off day and zone statistics.
 
     A file name seen before (a re-delivery) is skipped, so each file counts once. The batch is
-    aggregated first, then combined with the previous version of the statistics and written
-    as the next version, so the table is complete after every batch.
+    aggregated once, then combined with the statistics of the months it touches, so the table is
+    complete after every batch.
     """
 
     def __init__(self, stats_root: str, log_table: str):
@@ -171,31 +170,24 @@ class DailyZoneStats:
                 return
             if not earlier:
                 fresh.append(file_path)
-        rows = batch.where(F.col("file_path").isin(fresh)) if fresh else batch.limit(0)
-        part = rows.groupBy(
-            F.col("tpep_dropoff_datetime").cast("date").alias("day"), location_id("DOLocationID").alias("DOLocationID")
-        ).agg(
-            F.count(F.lit(1)).alias("count"),
-            F.max("total_amount").alias("total_amount"),
-            F.max("passenger_count").alias("passenger_count"),
-        )
-        prev = read_before(spark, self.stats_root, DAILY_STATS_DDL, batch_id)
-        keys = part.select(F.col("day").alias("_d"), F.col("DOLocationID").alias("_z"))
-        cond = [prev["day"].eqNullSafe(keys["_d"]), prev["DOLocationID"].eqNullSafe(keys["_z"])]
-        touched = prev.join(keys, cond, "left_semi")
-        combined = (
-            touched.unionByName(part)
-            .groupBy("day", "DOLocationID")
-            .agg(F.sum("count").alias("count"), F.max("total_amount").alias("total_amount"), F.max("passenger_count").alias("passenger_count"))
-        )
-        upsert_version(spark, combined, self.stats_root, ["day", "DOLocationID"], batch_id, DAILY_STATS_DDL)
+        if fresh:
+            rows = trips_of(batch, YELLOW).where(F.col("file_path").isin(fresh))
+            key = F.col("tpep_dropoff_datetime").cast("date").alias("day"), location_id("DOLocationID").alias("DOLocationID")
+            changed = rows.withColumn("count", F.lit(1)).select(*key, "count", "total_amount", "passenger_count")
+            month = F.coalesce(F.date_format("day", "yyyy-MM"), F.lit("none"))
+            write_version(spark, self._combined(changed), self.stats_root, DAILY_STATS_DDL, batch_id, month, lambda old, new: self._combined(old.unionByName(new)))
         self.log.append(spark, [(batch_id, n) for n, _ in files], PROCESSED_DDL)
 
 
+    @staticmethod
+    def _combined(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "DOLocationID").agg(
+            F.sum("count").alias("count"), F.max("total_amount").alias("total_amount"), F.max("passenger_count").alias("passenger_count")
+        )
+
+
 def stream_daily_zone_stats(spark: SparkSession, landing: str, stats_root: str, log_table: str, checkpoint: str, log_location: str = None) -> None:
     """Keep drop-off day and zone statistics of yellow files up to date as files land."""
-    from faregate.schemas import YELLOW
-
     create_table_if_absent(spark, log_table, PROCESSED_DDL, log_location)
     run_available(landed_files(spark, landing, YELLOW), DailyZoneStats(stats_root, log_table), checkpoint)
 
@@ -226,7 +218,7 @@ class RouteTripLocations:
             if not earlier:
                 fresh.append((file_name, file_path))
         paths = [p for _, p in fresh]
-        rows = batch.where(F.col("file_path").isin(paths)) if paths else batch.limit(0)
+        rows = trips_of(batch, YELLOW).where(F.col("file_path").isin(paths))
         classified = classify_trip_locations(rows.withColumnRenamed("file_name", "source_file").drop("file_path"), self.zones)
         routed = classified.withColumns(
             {
@@ -248,8 +240,6 @@ def stream_trip_quarantine(
     spark: SparkSession, landing: str, zones: DataFrame, out_root: str, log_table: str, checkpoint: str, log_location: str = None
 ) -> None:
     """Route yellow trips with missing or unknown locations to `<out_root>/route=quarantine` as files land."""
-    from faregate.schemas import YELLOW
-
     create_table_if_absent(spark, log_table, PROCESSED_DDL, log_location)
     run_available(landed_files(spark, landing, YELLOW), RouteTripLocations(zones, out_root, log_table), checkpoint)
 

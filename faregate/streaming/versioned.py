@@ -1,67 +1,79 @@
-"""Small keyed result tables updated once per micro-batch, as immutable versions.
+"""Keyed result tables kept up to date by micro-batches, as immutable versions of their parts.
 
-Each batch writes a full new version `<root>/v=<batch id>` from the previous version plus the
-batch's changed keys, so readers always see a complete table, a replayed batch rewrites the
-same version, and nothing is ever modified in place. Suited to results bounded by their key
-space (per brand, per image, per day and zone), not to fact tables.
+A result is divided into parts, for example by month. A batch writes its changed keys once, then new
+versions of the parts that they fall into, and last an index that names the newest version of every
+part. So the work of a batch depends on the parts it touches and not on the whole result. Readers
+follow the newest index and always see a complete table; a replayed batch rewrites its own version.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION_PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
+def _folders(spark: SparkSession, root: str):
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def latest_version(spark: SparkSession, root: str, before: int = None):
-    """Path of the newest complete version (one with a _SUCCESS marker), optionally older than `before`."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return None
-    best = None
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not name.startswith(_VERSION_PREFIX):
-            continue
-        n = int(name[len(_VERSION_PREFIX):])
-        if before is not None and n >= before:
-            continue
-        if not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        if best is None or n > best[0]:
-            best = (n, status.getPath().toString())
-    return best[1] if best else None
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, [s.getPath() for s in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def _index(spark: SparkSession, root: str, before: int = None) -> dict:
+    """The newest version of each part, by the newest complete index (older than `before` if given)."""
+    fs, folders = _folders(spark, root)
+    numbers = sorted((int(p.getName().removeprefix(_VERSION_PREFIX)) for p in folders if p.getName().startswith(_VERSION_PREFIX)), reverse=True)
+    for number in numbers:
+        path = f"{_version(root, number)}/index"
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+        if (before is None or number < before) and fs.exists(done):
+            return {r["part"]: r["version"] for r in spark.read.schema("part string, version bigint").json(path).collect()}
+    return {}
+
+
+def _version(root: str, number: int) -> str:
+    return f"{root.rstrip('/')}/{_VERSION_PREFIX}{number:012d}"
+
+
+def _read_parts(spark: SparkSession, root: str, schema: str, index: dict) -> DataFrame:
+    paths = [f"{_version(root, number)}/data/part={part}" for part, number in index.items()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The newest complete version, or an empty table of `schema` before the first batch."""
-    path = latest_version(spark, root)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def read_before(spark: SparkSession, root: str, schema: str, batch_id: int) -> DataFrame:
-    """The newest complete version older than `batch_id` (what a replayed batch must start from)."""
-    path = latest_version(spark, root, before=batch_id)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def upsert_version(spark: SparkSession, updates: DataFrame, root: str, keys: list, batch_id: int, schema: str) -> None:
-    """Write version `batch_id`: the previous version's rows for untouched keys plus `updates`."""
-    prev_path = latest_version(spark, root, before=batch_id)
-    cols = [c.split()[0] for c in schema.split(",")]
-    new = updates.select(*cols)
-    if prev_path is not None:
-        prev = spark.read.schema(schema).parquet(prev_path)
-        changed = new.select(*[new[k].alias(f"_k{i}") for i, k in enumerate(keys)])
-        cond = [prev[k].eqNullSafe(changed[f"_k{i}"]) for i, k in enumerate(keys)]
-        kept = prev.join(changed, on=cond, how="left_anti")
-        new = kept.select(*cols).unionByName(new)
-    new.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{_VERSION_PREFIX}{batch_id:012d}")
+    """The whole result as of the last batch, or an empty table of `schema` before the first one."""
+    return _read_parts(spark, root, schema, _index(spark, root))
+
+
+def replace_keys(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A way to combine old rows with changed ones: a changed row takes the place of the row with its key."""
+
+    def combine(old: DataFrame, changed: DataFrame) -> DataFrame:
+        now = changed.select(*(F.col(k).alias(f"_{k}") for k in keys))
+        same = [old[k].eqNullSafe(now[f"_{k}"]) for k in keys]
+        return old.join(now, same, "left_anti").unionByName(changed)
+
+    return combine
+
+
+def write_version(
+    spark: SparkSession, changed: DataFrame, root: str, schema: str, batch_id: int, part: Column, combine: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Write version `batch_id` of the parts that `changed` touches.
+
+    `part` names the part of a row; it should have few values, each fit for a folder's name.
+    `combine(old, changed)` gives the new rows of these parts from the old ones and the changes.
+    """
+    folder = _version(root, batch_id)
+    changed.write.mode("overwrite").parquet(f"{folder}/changes")
+    changes = spark.read.schema(changed.schema).parquet(f"{folder}/changes")
+    touched = [r["part"] for r in changes.select(part.cast("string").alias("part")).distinct().collect()]
+    index = _index(spark, root, before=batch_id)
+    if touched:
+        old = _read_parts(spark, root, schema, {p: v for p, v in index.items() if p in touched})
+        rows = combine(old, changes.select(*old.columns)).withColumn("part", part.cast("string"))
+        rows.repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{folder}/data")
+    rows = list((index | dict.fromkeys(touched, batch_id)).items())
+    spark.createDataFrame(rows, "part string, version bigint").coalesce(1).write.mode("overwrite").json(f"{folder}/index")

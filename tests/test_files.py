@@ -153,14 +153,17 @@ def test_full_refresh_replaces_and_indexes(spark):
     assert [r["index"] for r in loads.sample_file(spark, path, 2).collect()] == [0, 1]
 
 
-def test_lake_table_sees_new_files_without_reloading(spark):
+def test_lake_view_sees_new_files_by_its_name(spark):
     d = tempfile.mkdtemp()
     _write_gz(d, "yellow_tripdata_2019-01.csv.gz", [YELLOW_HEADER, *GOOD_ROWS])
-    view, raw = unique_name("lake"), unique_name("raw")
-    lake = loads.define_lake_table(spark, d, YELLOW, raw, view)
-    assert lake.count() == 3
+    view = unique_name("lake")
+    assert loads.define_lake_view(spark, d, YELLOW, f"{view}_raw", view).count() == 3
     _write_gz(d, "yellow_tripdata_2019-02.csv.gz", [YELLOW_HEADER, GOOD_ROWS[1]])
-    now = loads.lake_rows(spark, d, YELLOW, raw, view)
-    assert now.count() == 4 and spark.table(view).count() == 4
-    got = {r["filename"] for r in now.select("filename").collect()}
-    assert got == {"yellow_tripdata_2019-01.csv", "yellow_tripdata_2019-02.csv"}
+    assert spark.table(view).count() == 4
+    stamped = [loads.stamp(loads.read_month(spark, d, YELLOW, 2019, m), YELLOW) for m in (1, 2)]
+    want = stamped[0].union(stamped[1])
+    assert sorted(map(tuple, spark.table(view).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    # Made-up broken row: too few fields.
+    _write_gz(d, "yellow_tripdata_2019-03.csv.gz", [YELLOW_HEADER, "1,2019-01-01 00:10:00"])
+    with pytest.raises(Exception):
+        spark.table(view).collect()

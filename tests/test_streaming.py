@@ -1,5 +1,6 @@
 """File streams over small landing folders built here: arrival order, re-delivery, restart."""
 
+import glob
 import gzip
 import os
 import tempfile
@@ -76,6 +77,31 @@ def test_audit_counts_corrected_deliveries_and_interrupted_batches(spark, monkey
     assert log == [(1, 1, 1), (2, 2, 1), (3, 4, 2)]
 
 
+def test_files_with_only_a_header_are_audited(spark):
+    landing, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    table, audit = unique_name("trips"), unique_name("audit")
+    locs, base = {table: f"{work}/t", audit: f"{work}/a"}, time.time() - 10_000
+    _land(landing, 0, "yellow_tripdata_2019-01.csv.gz", [], base)
+    _land(landing, 1, "yellow_tripdata_2019-02.csv.gz", [ROW_C], base + 100)
+    _land(landing, 2, "yellow_tripdata_2019-03.csv.gz", [], base + 200)
+    trip_files.ingest_new_files(spark, f"{landing}/*", YELLOW, table, audit, f"{work}/cp", locs)
+    log = sorted((r["file_name"][-13:-7], r["rows_read"], r["rows_inserted"]) for r in spark.table(audit).collect())
+    assert log == [("019-01", 0, 0), ("019-02", 1, 1), ("019-03", 0, 0)]
+
+
+def test_a_batch_rewrites_only_the_months_it_touches(spark):
+    landing, work, log = tempfile.mkdtemp(), tempfile.mkdtemp(), unique_name("stats_log")
+    base = time.time() - 10_000
+    run = lambda: trip_files.stream_daily_zone_stats(spark, f"{landing}/*", f"{work}/stats", log, f"{work}/cp", f"{work}/log")
+    _land(landing, 0, "yellow_tripdata_2019-01.csv.gz", [ROW_A, ROW_C], base)
+    run()
+    _land(landing, 1, "yellow_tripdata_2019-02.csv.gz", [ROW_C], base + 100)
+    run()
+    parts = sorted(os.path.relpath(p, f"{work}/stats") for p in glob.glob(f"{work}/stats/*/data/part=*"))
+    assert parts == [f"v=000000000000/data/part=2019-0{m}" for m in (1, 2)] + ["v=000000000001/data/part=2019-02"]
+    assert sorted(r["count"] for r in trip_files.read_daily_zone_stats(spark, f"{work}/stats").collect()) == [1, 2]
+
+
 def test_daily_stats_count_each_file_once(spark):
     landing, work = tempfile.mkdtemp(), tempfile.mkdtemp()
     log = unique_name("stats_log")
