@@ -1,8 +1,8 @@
 """Compare word-shingle sets exactly within candidate groups, and name the classes that result.
 
 A group may be large: thousands of copies of one text, each edited in its own way. Its sets are
-dealt over blocks of bounded size. Every block is compared with one pivot block first, which costs
-in proportion to the group and links most sets to one class. Only the sets outside that class are
+dealt over blocks of bounded size. Every block is compared with one pivot block of its size range
+first, which costs in proportion to the group and links most sets to one class. Only the sets outside that class are
 then compared with all blocks.
 """
 
@@ -18,9 +18,9 @@ from faregate.llm.components import connected_components
 from faregate.llm.storage import stored
 from faregate.llm.text_arrays import byte_classes, distinct_per_text, list_column, mix, shingle_hashes, slices, word_hashes
 
-# Shingles that one block of a comparison holds (4 MB of hashes), and the most sets in it, on average.
-BLOCK_SHINGLES = 1 << 19
-BLOCK_SETS = 256
+# Shingles that one block of a comparison holds (8 MB of hashes), and the most sets in it, on average.
+BLOCK_SHINGLES = 1 << 20
+BLOCK_SETS = 512
 # Members up to which texts are chosen by a bitmap in every task (32 MB); more members meet the texts in a shuffle.
 FILTERED_MEMBERS = 1 << 24
 
@@ -116,7 +116,9 @@ def linked_sets(members: DataFrame, texts: DataFrame, n: int, percent: int) -> D
 
     blocks = placed.select("group", "band", "block").distinct()
     pivots = blocks.groupBy("group", F.col("band").alias("pivot_band")).agg(F.min("block").alias("pivot"))
-    to_pivots = blocks.join(pivots, "group").where("pivot_band = band or pivot_band = band - 1").select("group", F.col("block").alias("left"), F.col("pivot").alias("right"))
+    own = blocks.join(pivots, "group").where("pivot_band = band").select("group", F.col("block").alias("left"), F.col("pivot").alias("right"))
+    below = pivots.select("group", (F.col("pivot_band") + 1).alias("pivot_band"), F.col("pivot").alias("right"))
+    to_pivots = own.union(pivots.join(below, ["group", "pivot_band"]).select("group", F.col("pivot").alias("left"), "right"))
     links = stored(_compared(placed, texts, to_pivots, n, percent, between=False), "links")
 
     split = placed.where("parts > 1").select("group").distinct()
@@ -146,17 +148,21 @@ def _dealt(members: DataFrame, bands: DataFrame) -> DataFrame:
 def _compared(members: DataFrame, texts: DataFrame, meetings: DataFrame, n: int, percent: int, between: bool) -> DataFrame:
     """Links found in the meetings (group, left, right) of two blocks: all, or only those `between` the two."""
 
-    keys = members.select("text_key", "set_key").distinct()
+    keys = members.select("text_key").distinct()
     count = keys.count()
     if count > FILTERED_MEMBERS:
-        texts, chosen = texts.join(keys.select("text_key"), "text_key", "left_semi"), None
+        texts, chosen = texts.join(keys, "text_key", "left_semi"), None
     else:
         chosen = member_test(keys, count)
 
     def shingle(batches):
+        seen = set()  # of repeated rows, a task sends one
         for batch in batches:
             if chosen:
                 batch = batch.filter(chosen(batch.column(0).to_numpy()))
+            found, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            batch = batch.take(pa.array(np.sort([i for key, i in zip(found.tolist(), first.tolist()) if key not in seen]).astype(np.int64)))
+            seen.update(found.tolist())
             for row, shingles, begin in shingle_sets(batch.column(1), n):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(begin) - 1), list_column(shingles, begin)], ["text_key", "shingles"])
 
@@ -169,10 +175,10 @@ def _compared(members: DataFrame, texts: DataFrame, meetings: DataFrame, n: int,
         return pa.table({"a": keys[pairs[:, 0]], "b": keys[pairs[:, 1]]})
 
     sets = texts.select("text_key", "text").mapInArrow(shingle, "text_key long, shingles array<long>")
-    sets = sets.join(keys, "text_key").drop("text_key").dropDuplicates(["set_key"])
     sides = F.array_distinct(F.array(F.struct(F.col("left").alias("block"), F.lit(False).alias("other")), F.struct(F.col("right").alias("block"), (F.col("left") != F.col("right")).alias("other"))))
     sent = meetings.select("group", "left", "right", F.inline(sides))
-    rows = sets.join(members.select("set_key", "group", "block"), "set_key").join(sent, ["group", "block"])
+    # The short rows are joined first, so the sets travel only to where they are compared.
+    rows = sets.join(members.select("text_key", "set_key", "group", "block").join(sent, ["group", "block"]), "text_key")
     return rows.select("group", "left", "right", "other", "set_key", "shingles").groupBy("group", "left", "right").applyInArrow(compare, "a long, b long").where("a <> b")
 
 

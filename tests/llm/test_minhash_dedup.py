@@ -50,7 +50,7 @@ def texts():
     return out + [None, "", " \n", "one", "ONE", "one", "😀 é", "x" * 200_000, "a b " * 20_000]
 
 
-@pytest.mark.parametrize("block_sets", [256, 5])
+@pytest.mark.parametrize("block_sets", [512, 5])
 @pytest.mark.parametrize("run", ["minhash", "partition signatures"])
 def test_classes_match_all_pairs(spark, texts, run, block_sets, monkeypatch):
     monkeypatch.setattr(set_links, "BLOCK_SETS", block_sets)
