@@ -42,9 +42,14 @@ def maximal_conversations(numbered: DataFrame) -> DataFrame:
 
 
 def render_conversations(numbered: DataFrame, kept: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """One text per kept conversation (conv_id, part, n_turns, text), with a header line before each turn."""
+    """One text per kept conversation (conv_id, part, n_turns, text), with a header line before each turn.
+
+    Marks such as `<|end|>` within roles and texts get a backslash after the `<` (one more, if they
+    have some already), so that no text can end its turn or begin another.
+    """
     turns = numbered.join(kept, "conv_id").withColumn("part", F.floor((F.col("position") - 1) / part_turns))
-    block = F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n<|end|>\n"))
+    role, text = (F.regexp_replace(c, r"<(\\*)\|", r"<$1\\|") for c in ("role", "text"))
+    block = F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit("\n<|end|>\n"))
     parts = turns.groupBy("conv_id", "part", "n_turns").agg(F.sort_array(F.collect_list(F.struct("position", block.alias("block")))).alias("blocks"))
     return parts.select("conv_id", "part", "n_turns", F.array_join(F.col("blocks.block"), "").alias("text"))
 

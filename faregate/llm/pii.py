@@ -34,7 +34,9 @@ GIVEN_NAMES = {
 _LIST_OF = {name: (kind, names) for kind, names in GIVEN_NAMES.items() for name in names}
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sr", "Sra", "Господин", "Госпожа")
 
-_EMAIL = re.compile(r"(?P<local>\w[\w.%+-]*)@(?P<domain>(?:[\w-]+\.)+)(?P<top>[A-Za-z]{2,})")
+# A search starts only where a run of address characters does and never gives any back, so that long
+# runs without an @ take time in proportion to their length.
+_EMAIL = re.compile(r"(?<![\w.%+-])(?P<before>[.%+-]*+)(?P<local>\w[\w.%+-]*+)@(?P<domain>(?:[\w-]+\.)+)(?P<top>[A-Za-z]{2,})")
 _NUMBER = re.compile(
     r"(?<![\w.])(?:"
     r"(?P<ip>(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]))(?!\w|\.[0-9])"
@@ -143,7 +145,7 @@ class Surrogates:
         return ".".join(map(str, self._shifted(value, 1 << 32, "ip").to_bytes(4, "big")))
 
     def email(self, m: re.Match) -> str:
-        return f"{self.characters(m['local'], 'local')}@{self.characters(m['domain'], 'domain')}{m['top']}"
+        return f"{m['before']}{self.characters(m['local'], 'local')}@{self.characters(m['domain'], 'domain')}{m['top']}"
 
 
 def _luhn(digits: str) -> int:
