@@ -7,27 +7,28 @@ hold are clustered into classes by connected components.
 
 Passages that repeat inside longer lines or across line breaks are found by their words alone. Every
 run of words of the least length is represented by the smallest hash of the shorter runs in it, so
-equal runs have equal representatives. Only where a representative occurs in several documents are
-the runs themselves compared.
+equal runs have equal representatives. Neighbouring runs with one representative travel as one
+stretch, and only where stretches with a common representative differ are their runs compared.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from faregate.llm.components import connected_components
-from faregate.llm.set_links import linked_sets, set_sizes
+from faregate.llm.set_links import FILTERED_MEMBERS, linked_sets, member_test, set_sizes
 from faregate.llm.shared_signatures import signature_edges
 from faregate.llm.storage import stored
-from faregate.llm.text_arrays import byte_classes, mix, shingle_hashes, slices, span_hashes, word_bounds, word_hashes, word_sums
+from faregate.llm.text_arrays import byte_classes, list_column, mix, shingle_hashes, slices, span_hashes, word_bounds, word_hashes, word_sums
 
 SHINGLE_WORDS = 5
 # Shorter paragraphs (headings, greetings, single phrases) repeat without being copies.
 LEAST_WORDS = 10
 # Words that a passage has at least, wherever its lines break.
 PASSAGE_WORDS = 50
+# Neighbouring runs of words that are compared as one at first (a bit of a long integer for each).
+MOST_RUNS = 63
 
 
 def tuned_bands(similarity: float, recall: float, unrelated: float = 0.3, noise: float = 0.3) -> tuple[int, int]:
@@ -125,17 +126,50 @@ def _least_of_each(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _word_runs(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For all runs of n words within a text: the first word, the text, the representative; and the sums over all words."""
-    words, first = word_hashes(data, offsets, byte_classes())
-    sums, part = word_sums(words), (n + 1) // 2
-    if len(words) < n:
-        return np.empty(0, np.int64), np.empty(0, np.int64), words[:0], sums
-    at = np.arange(len(words) - part + 1)
-    least = _least_of_each(span_hashes(sums, at, at + part), n - part + 1)
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(least)]
-    run = np.flatnonzero(np.arange(len(least)) + n <= first[text + 1])
-    return run, text[run], least[run], sums
+class _Stretches:
+    """The runs of n words of some texts, in stretches of neighbouring runs with one representative.
+
+    Per stretch: `text` (its index), `run` (first word, counted over all texts), `runs` (their number),
+    `least` (the representative) and `content` (a hash of all its words).
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, n: int):
+        words, self.first = word_hashes(data, offsets, byte_classes())
+        self.n, self.sums, part = n, word_sums(words), (n + 1) // 2
+        at = np.arange(max(0, len(words) - part + 1))
+        least = _least_of_each(span_hashes(self.sums, at, at + part), n - part + 1) if len(words) >= n else words[:0]
+        text = np.repeat(np.arange(len(offsets) - 1), np.diff(self.first))[: len(least)]
+        run = np.flatnonzero(np.arange(len(least)) + n <= self.first[text + 1])
+        text, least = text[run], least[run]
+        new = np.flatnonzero(np.concatenate((np.ones(min(1, len(run)), bool), (least[1:] != least[:-1]) | (text[1:] != text[:-1]))))
+        since = np.arange(len(run)) - np.repeat(new, np.diff(np.append(new, len(run))))
+        begin = np.flatnonzero(since % MOST_RUNS == 0)
+        self.text, self.run, self.least, self.runs = text[begin], run[begin], least[begin], np.diff(np.append(begin, len(run)))
+        self.content = span_hashes(self.sums, self.run, self.run + self.runs - 1 + n).view(np.int64)
+
+    def run_hashes(self, chosen: np.ndarray) -> pa.Array:
+        """For each chosen stretch, the hashes of its runs."""
+        ends = np.concatenate(([0], np.cumsum(self.runs[chosen])))
+        at = np.arange(ends[-1]) + np.repeat(self.run[chosen] - ends[:-1], self.runs[chosen])
+        return list_column(span_hashes(self.sums, at, at + self.n), ends)
+
+
+def _passages(data: np.ndarray, offsets: np.ndarray, marks: pa.Array, n: int) -> tuple[np.ndarray, ...]:
+    """(text, start, end, removed) of the passages that the marked runs of each text form, in characters."""
+    starts, ends = word_bounds(byte_classes()[data], offsets)
+    characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    text = np.repeat(np.arange(len(marks)), marks.value_lengths().to_numpy())
+    word, runs, removed = (np.asarray(x) for x in marks.flatten().flatten())
+    mark, i = np.nonzero(runs[:, None] >> np.arange(MOST_RUNS) & 1)
+    text, removed = text[mark], removed[mark]
+    run = np.searchsorted(starts, offsets)[text] + word[mark] + i
+    order = np.lexsort((run, removed, text))
+    text, removed, run = text[order], removed[order], run[order]
+    apart = (np.diff(run) >= n) | (np.diff(text) != 0) | (removed[1:] != removed[:-1])
+    begin = np.flatnonzero(np.concatenate((np.ones(min(1, len(run)), bool), apart)))
+    last = run[np.append(begin[1:], len(run)) - 1] if len(run) else run
+    text, before = text[begin], characters[offsets[text[begin]]]
+    return text, characters[starts[run[begin]]] - before, characters[ends[last + n - 1]] - before, removed[begin]
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -144,44 +178,58 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Words are compared without regard to the case of A-Z and to the white space between them.
     Positions count characters from 0; ends are exclusive. Of each run of `least_words` words, the
     document with the smallest key keeps its own, and the others are to be removed. Neighbouring
-    runs with the same verdict form one passage. Documents with a null key are left out.
+    runs with the same verdict form one passage. Documents with a null key are left out. Repeated
+    rows are one document; so are different texts with one key, each with passages of its own.
     """
     id_type = docs.schema[key].dataType.simpleString()
-    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
+    texts = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
+    texts = texts.select(F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
 
     def represent(batches):
         for batch in batches:
             for row, data, offsets in slices(batch.column(1)):
-                _, owner, least, _ = _word_runs(data, offsets, least_words)
-                new = np.flatnonzero(np.concatenate((np.ones(min(1, len(least)), bool), (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]))))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + owner[new])), pa.array(least[new].view(np.int64))], ["id", "least"])
+                s = _Stretches(data, offsets, least_words)
+                ids, keys = (batch.column(c).take(pa.array(row + s.text)) for c in (0, 2))
+                values = (s.least.view(np.int64), s.content, (s.run - s.first[s.text]).astype(np.int32), s.runs.astype(np.int32))
+                yield pa.RecordBatch.from_arrays([ids, keys, *map(pa.array, values)], ["id", "text_key", "least", "content", "word", "runs"])
+
+    places = stored(texts.mapInArrow(represent, f"id {id_type}, text_key long, least long, content long, word int, runs int"), "stretches")
+    contents = places.groupBy("content").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("least").alias("least"), F.min("runs").alias("runs"))
+    # Equal runs have one representative. Where all its stretches are equal, so are all their runs.
+    several = contents.groupBy("least").agg(F.min("first").alias("a"), F.max("last").alias("b"), (F.count("*") > 1).alias("mixed")).where("a < b")
+    contents = stored(contents.join(several.select("least", "mixed"), "least").drop("least"), "contents")
+    whole = contents.where("not mixed").select("content", "first", F.expr("~shiftleft(-1L, runs)").alias("shared"))
+
+    # The others are compared run by run, once for each content: in the first document that has it.
+    mixed = contents.where("mixed").select("content", "first", "last")
+    held = mixed.select(F.col("content").bitwiseXOR(F.xxhash64("first")).alias("text_key"))
+    chosen = member_test(held, min(held.count(), FILTERED_MEMBERS - 1))
+
+    def expand(batches):
+        for batch in batches:
+            for row, data, offsets in slices(batch.column(1)):
+                s = _Stretches(data, offsets, least_words)
+                found = np.flatnonzero(np.asarray(chosen(s.content ^ batch.column(0).to_numpy()[row + s.text])))
+                found = found[np.unique(s.content[found], return_index=True)[1]]
+                yield pa.RecordBatch.from_arrays([pa.array(s.content[found]), s.run_hashes(found)], ["content", "hashes"])
+
+    expanded = texts.select(F.xxhash64("id"), "text").mapInArrow(expand, "content long, hashes array<long>")
+    runs = stored(expanded.join(mixed, "content"), "runs").select("content", "first", "last", F.posexplode("hashes").alias("i", "run"))
+    owners = runs.groupBy("run").agg(F.min("first").alias("owner"), F.max("last").alias("last")).where("owner < last").select("run", "owner")
+    parts = runs.select("content", "i", "run").join(owners, "run").groupBy("content", F.col("owner").alias("first")).agg(F.expr("bit_or(shiftleft(1L, i))").alias("shared"))
 
-    def compare(batches):
+    judged = places.select("id", "text_key", "word", "content").join(whole.union(parts), "content")
+    mark = F.struct("word", "shared", (F.col("id") > F.col("first")).alias("removed"))
+    marked = judged.groupBy("id", "text_key").agg(F.collect_list(mark).alias("marks"))
+
+    def locate(batches):
         for batch in batches:
             for row, data, offsets in slices(batch.column(1)):
-                run, owner, least, sums = _word_runs(data, offsets, least_words)
-                shared = np.asarray(batch.column(2).slice(row, len(offsets) - 1).flatten()).view(np.uint64)
-                found = np.isin(least, shared)
-                run, owner = run[found], owner[found]
-                starts, ends = word_bounds(byte_classes()[data], offsets)
-                characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-                before = characters[offsets[owner]]
-                places = (characters[starts[run]] - before, characters[ends[run + least_words - 1]] - before)
-                hashes = span_hashes(sums, run, run + least_words).view(np.int64)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + owner)), pa.array(hashes), *map(pa.array, places)], ["id", "run", "start", "end"])
-
-    def in_several(rows: DataFrame, column: str) -> DataFrame:
-        return rows.groupBy(column).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select(column, "first")
-
-    represented = stored(texts.mapInArrow(represent, f"id {id_type}, least long"), "representatives")
-    shared = represented.join(in_several(represented, "least"), "least", "left_semi").groupBy("id").agg(F.collect_set("least").alias("shared"))
-    runs = stored(texts.join(shared, "id").select("id", "text", "shared").mapInArrow(compare, f"id {id_type}, run long, start long, end long"), "runs")
-    judged = runs.join(in_several(runs, "run"), "run").select("id", "start", "end", (F.col("id") > F.col("first")).alias("removed"))
-    in_order = Window.partitionBy("id", "removed").orderBy("start", "end")
-    apart = F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    passages = judged.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("long")).withColumn("passage", F.sum("apart").over(in_order))
-    merged = passages.groupBy("id", "removed", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return merged.select(F.col("id").alias(key), "start", "end", "removed")
+                owner, *values = _passages(data, offsets, batch.column(2).slice(row, len(offsets) - 1), least_words)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + owner)), *map(pa.array, values)], [key, "start", "end", "removed"])
+
+    located = texts.join(marked, ["id", "text_key"]).select("id", "text", "marks")
+    return located.mapInArrow(locate, f"`{key}` {id_type}, start long, end long, removed boolean").distinct()
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
