@@ -167,4 +167,4 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict the language of every document, learning only from documents that are not held out."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     model = fit_language_model(docs, ~held_out())
-    return identify_language(docs.select("doc_id", "text", held_out().alias("held_out")), model).select("doc_id", "held_out", "lang_pred", "score")
+    return identify_language(docs.select("doc_id", "text", held_out().alias("held_out")), model).select("doc_id", "held_out", "lang_pred", "score", "lang_rejected")

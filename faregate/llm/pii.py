@@ -17,10 +17,16 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The characters that GB 2312 counts as common (its rows 16 to 55), and all others of the main Han block.
+_COMMON_HAN = b"".join(bytes((row, cell)) for row in range(0xB0, 0xD8) for cell in range(0xA1, 0xFF)).decode("gb2312", "ignore")
+_OTHER_HAN = "".join(sorted(set(map(chr, range(0x4E00, 0xA000))) - set(_COMMON_HAN)))
+
 # Characters that may stand for each other, by script: vowels, consonants, marked letters.
 _CLASSES = (
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâäèéêëîïôöùûü", "áíóúãõåæøœýÿ", "çñß",
     "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
+    _COMMON_HAN, _OTHER_HAN, "".join(map(chr, range(0xAC00, 0xD7A4))),  # Hangul syllables
+    "ابتثجحخدذرزسشصضطظعغفقكلمنهوي", "אבגדהוזחטיכלמנסעפצקרשת",
 )
 _CLASS_OF = {c: alphabet for alphabet in _CLASSES for c in alphabet}
 
@@ -45,7 +51,9 @@ _NUMBER = re.compile(
     r"|(?P<phone>\+[0-9]{1,3}(?:[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})){2,5}|(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4})(?!\w))"
 )
 _TITLE = rf"(?:{'|'.join(TITLES)})"
-_NAME = re.compile(rf"(?<!\w)(?:{_TITLE}\.? )+(?!{_TITLE}\b)(?P<name>[^\W\d_]+(?:-[^\W\d_]+)?(?: [^\W\d_]+(?:-[^\W\d_]+)?)?)")
+# Names of Han characters or Hangul have no spaces and are short, whatever text follows them.
+_UNSPACED = "[\u4e00-\u9fff\uac00-\ud7a3]"
+_NAME = re.compile(rf"(?<!\w)(?:{_TITLE}\.? )+(?!{_TITLE}\b)(?P<name>{_UNSPACED}{{2,4}}|[^\W\d_]+(?:-[^\W\d_]+)?(?: [^\W\d_]+(?:-[^\W\d_]+)?)?)")
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 # A word that is no part of an e-mail address.
@@ -168,23 +176,29 @@ def entities(text: str, surrogates: Surrogates):
         elif kind == "id" or sum(c.isdigit() for c in found) >= 8:
             yield *m.span(), surrogates.characters(found, kind, keep=max(0, sum(c.isdigit() for c in found) - 10))  # a country code stays
     if any(title in text for title in TITLES):
-        known = set()
+        known, unspaced = set(), set()
         for m in _NAME.finditer(text):
             words = m["name"].split(" ")
-            if not words[0][:1].isupper():
+            if words[0][0].islower():  # scripts without case pass
                 continue
-            name = m["name"] if words[-1][:1].isupper() else words[0]
+            name = words[0] if words[-1][0].islower() else m["name"]
+            if re.match(_UNSPACED, name):
+                unspaced.add(name)
             known.update(part.lower() for part in _LETTERS.findall(name) if len(part) > 1)
             yield m.start("name"), m.start("name") + len(name), surrogates.name(name)
         for start, end in _mentions(text, known):
             yield start, end, surrogates.name(text[start:end])
+        for size in {len(name) for name in unspaced}:
+            for start in range(len(text) - size + 1):
+                if text[start : start + size] in unspaced:
+                    yield start, start + size, surrogates.name(text[start : start + size])
 
 
 def _mentions(text: str, known: set[str]):
-    """Yield (start, end) of the runs of capitalised words in `known`."""
+    """Yield (start, end) of the runs of words in `known`, capitalised where the script has capitals."""
     start = end = -1
     for m in _WORD.finditer(text) if known else ():
-        if m[0][0].isupper() and m[0].lower() in known:
+        if not m[0][0].islower() and m[0].lower() in known:
             if end < 0 or text[end : m.start()] not in (" ", "-"):
                 if end >= 0:
                     yield start, end
@@ -215,6 +229,7 @@ def with_surrogates(docs: DataFrame, key: bytes, text: str = "text", count: str
     """Replace e-mail, IP, card, identity and phone numbers and names in `text`.
 
     Names are those that follow a title, and all further mentions of them or their parts in that text.
+    Names in Han characters or Hangul are taken to have two to four of them.
 
     Adds `count`, the number of replacements (a column of that name is replaced). All other columns,
     null texts and texts without personal data stay as they are. The same key gives the same

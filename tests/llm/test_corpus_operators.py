@@ -311,3 +311,52 @@ def test_marks_in_a_text_cannot_add_turns(spark):
     rendered = conversations.render_conversations(numbered, conversations.maximal_conversations(numbered)).first().text
     blocks = re.findall(r"<\|(.*?)\|>\n(.*?)\n<\|end\|>\n", rendered, re.S)
     assert [(role, re.sub(r"<(\\*)\\\|", r"<\1|", body)) for role, body in blocks] == [("user", text), ("assistant", "No.")]
+
+
+def test_names_in_scripts_without_capitals():
+    s = pii.Surrogates(b"k")
+    # Made-up persons.
+    text = "Dr 王伟 called. 昨天王伟来了。 Mr 김민준 and Dr محمد علي wrote; Dr who"
+    new, n = pii.replace_entities(text, s)
+    assert n == 4 and new == text.replace("王伟", s.name("王伟")).replace("김민준", s.name("김민준")).replace("محمد علي", s.name("محمد علي"))
+    assert not re.search("王伟|김민준|محمد|علي", new) and len(new) == len(text)
+
+
+def test_stages_keep_columns_with_the_names_of_their_own_results(spark, odd_dir, docs):
+    names = ("lang_pred", "score", "lang_rejected", "n_entities", "text_key", "share")
+    table = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, table, odd_dir)
+        assert out.columns == table.columns
+        assert out.where(" or ".join(f"{name} <> concat('{name}', doc_id)" for name in names)).count() == 0
+
+
+def test_contaminated_documents_go_by_their_text(spark, odd_dir):
+    item = spark.read.parquet(f"{odd_dir}/benchmark.parquet").where("length(text) > 60").first().text
+    table = spark.createDataFrame([(None, f"before {item} after", None, None, 1), (1, f"{item}", None, None, 1), (1, "clean words", None, None, 1), (2, None, None, None, 1)], DOCS)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, table, odd_dir).collect()) == [1, 2]
+
+
+def test_collapsed_conversations_match_all_prefixes(spark):
+    rng, logs = random.Random(3), {}
+    for i in range(80):  # made-up turns, many of them beginnings of others
+        logs[i] = tuple((rng.choice(["user", "assistant"]), rng.choice("ab")) for _ in range(rng.randint(1, 5)))
+    rows = [(i, t, role, text) for i, turns in logs.items() for t, (role, text) in enumerate(turns)]
+    numbered = conversations.numbered_turns(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    kept = {r.conv_id for r in conversations.maximal_conversations(numbered).collect()}
+    begins = lambda a, b: len(a) < len(b) and b[: len(a)] == a
+    assert kept == {i for i, a in logs.items() if not any(begins(a, b) or (a == b and j < i) for j, b in logs.items())}
+
+
+def test_empty_tables_give_empty_results(spark, docs):
+    none = docs.limit(0)
+    assert quality_rules.apply_rules(quality_rules.text_measures(none), quality_rules.standard_rules()).count() == 0
+    assert paragraph_dedup.repeated_paragraphs(none).count() == 0 and paragraph_dedup.repeated_passages(none).count() == 0
+    numbered = conversations.numbered_turns(spark.createDataFrame([], "conv_id long, turn int, role string, text string"))
+    assert conversations.render_conversations(numbered, conversations.maximal_conversations(numbered)).count() == 0
+
+
+def test_repetitive_texts_share_their_passages(spark):
+    rows = [(1, "x " * 500), (2, "y " * 60 + "X\n" * 200), (2, "other words"), (3, "z " * 49), (None, "x " * 500)]
+    found = paragraph_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 0, 999, False), (2, 120, 519, True)]
