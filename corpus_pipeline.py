@@ -15,9 +15,10 @@ from faregate.llm.storage import stored
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told with confidence."""
+    """Drop documents whose language cannot be told with confidence. No column is replaced."""
     model = language_id.fit_language_model(docs, ~language_id.held_out())
-    return language_id.identify_language(docs, model).where("not lang_rejected").select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return language_id.identify_language(rows, model).where("not lang_rejected").select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,15 +34,19 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark table."""
+    """Drop documents that contain an item of the benchmark table, with or without an id.
+
+    Texts decide, not ids: of different texts that share an id, only those with an item go.
+    """
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.find_contained_items(docs, items).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    found = decontamination.find_contained_items(texts, items, key="text_key").select("text_key").distinct()
+    return docs.join(found, F.xxhash64(docs["text"]) == found["text_key"], "left_anti")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates and bring n_chars up to date."""
-    done = pii.with_surrogates(docs, pii.surrogate_key(spark))
+    """Replace personal data by surrogates and bring n_chars up to date; other columns stay."""
+    done = pii.with_surrogates(docs, pii.surrogate_key(spark), count="_n_entities")
     return done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
