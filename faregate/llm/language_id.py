@@ -18,6 +18,8 @@ from faregate.llm.text_arrays import byte_classes, slices
 
 BUCKETS = 4096
 UNDETERMINED = "und"
+# Languages whose sizes are sent to every task.
+LISTED_LANGUAGES = 10_000
 
 # ASCII bytes that are not letters separate words here: control characters, digits, punctuation.
 _NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
@@ -89,10 +91,17 @@ def train(counts: np.ndarray, languages: np.ndarray, dimensions: int = 16, epoch
 
 
 def labelled_sample(labelled: DataFrame, key: str, per_language: int, at_most: int) -> DataFrame:
-    """Up to `per_language` keys of each language, chosen by the keys' hashes, `at_most` in all."""
-    ranked = labelled.select(key, "lang").distinct().withColumn(
-        "place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(key), key))
-    )
+    """Up to `per_language` keys of each language, chosen by the keys' hashes, `at_most` in all.
+
+    Of large languages only keys with small hashes are ranked, about four for each one wanted.
+    """
+    rows = labelled.select(key, "lang", F.xxhash64(key).alias("hash"))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct(key).alias("keys"))
+    # Languages beyond the largest LISTED_LANGUAGES are ranked whole.
+    large = F.broadcast(sizes.where(F.col("keys") > 4 * per_language).orderBy(F.desc("keys"), "lang").limit(LISTED_LANGUAGES))
+    share = F.coalesce(4 * per_language / F.col("keys"), F.lit(1.0))
+    low = rows.join(large, "lang", "left").where(F.col("hash") / 2.0**64 + 0.5 <= share).select(key, "lang", "hash").distinct()
+    ranked = low.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash", key)))
     return ranked.where(F.col("place") <= per_language).orderBy("place", "lang").limit(at_most).select(key)
 
 

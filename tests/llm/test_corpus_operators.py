@@ -360,3 +360,10 @@ def test_repetitive_texts_share_their_passages(spark):
     rows = [(1, "x " * 500), (2, "y " * 60 + "X\n" * 200), (2, "other words"), (3, "z " * 49), (None, "x " * 500)]
     found = paragraph_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()
     assert sorted(map(tuple, found)) == [(1, 0, 999, False), (2, 120, 519, True)]
+
+
+def test_labelled_samples_take_the_smallest_hashes_of_each_language(spark):
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 100 == 0, "rare").otherwise("common").alias("lang"))
+    found = {r.doc_id for r in language_id.labelled_sample(rows.union(rows), "doc_id", 200, 1000).collect()}
+    expected = {r.doc_id for lang in ("rare", "common") for r in rows.where(F.col("lang") == lang).orderBy(F.xxhash64("doc_id")).limit(200).collect()}
+    assert found == expected
