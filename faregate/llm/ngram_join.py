@@ -6,8 +6,9 @@ hash domain is divided into groups, and each group into three cells. With more t
 one group holds at most one difference, so that two of its three cells agree: sets that emit a
 signature for each pair of cells of a group share at least one.
 
-Sets that share a signature are connected into candidate groups, and within these groups the sets
-are compared exactly, in blocks of bounded size. Equal sets are compared once.
+Sets that share a signature are connected into candidate groups. Large groups are split where no
+pair can be similar, and within the groups that remain the sets are compared exactly, in blocks of
+bounded size. Equal sets are compared once.
 """
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.llm.components import connected_components
+from faregate.llm.parity_sketches import parity_sketches, split_groups
 from faregate.llm.set_links import linked_sets, named_classes, set_keys, shingle_sets
 from faregate.llm.shared_signatures import signature_edges
 from faregate.llm.storage import stored
@@ -90,19 +92,20 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
             for row, shingles, begin in shingle_sets(batch.column(1), n):
                 keys = set_keys(shingles, begin)
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(row, len(keys)) for c in (batch.column(0), batch.column(2))), pa.array(np.diff(begin)), pa.array(keys)],
-                    ["id", "text_key", "n_shingles", "set_key"],
+                    [*(c.slice(row, len(keys)) for c in (batch.column(0), batch.column(2))), pa.array(np.diff(begin)), pa.array(keys), pa.array(parity_sketches(shingles, begin, percent), pa.binary())],
+                    ["id", "text_key", "n_shingles", "set_key", "sketch"],
                 )
 
     id_type = docs.schema[key].dataType.simpleString()
     # The key names a row, so that of many copies only one is read again.
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(F.col(key), F.col(text)).alias("text_key"))
-    described = stored(texts.mapInArrow(describe, f"id {id_type}, text_key long, n_shingles long, set_key long"), "sets")
+    described = stored(texts.mapInArrow(describe, f"id {id_type}, text_key long, n_shingles long, set_key long, sketch binary"), "sets")
     # One text stands for each set.
     chosen = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"))
     groups = connected_components(_candidates(texts, described, n, percent)).withColumnsRenamed({"node": "set_key", "root": "group"})
 
-    links = linked_sets(groups.join(chosen, "set_key"), texts, n, percent)
+    members = split_groups(groups.join(chosen, "set_key"), described.select("text_key", "sketch"), percent)
+    links = linked_sets(members, texts, n, percent)
     return named_classes(described, links, key)
 
 
