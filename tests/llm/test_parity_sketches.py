@@ -48,7 +48,13 @@ def test_similar_sets_stay_connected(percent):
     assert len(similar) >= 10
     root = _roots(len(sets), parity_sketches.possible_links(_sketches(sets, percent), sizes, percent))
     assert all(root[a] == root[b] for a, b in similar)
-    assert len(set(root)) > 10  # sets with only a passage in common are told apart
+
+
+def test_sets_with_only_a_passage_in_common_are_told_apart():
+    rng = np.random.default_rng(5)
+    passage = rng.integers(0, 2**63, 60, dtype=np.uint64)
+    sets = [np.unique(np.concatenate((passage, rng.integers(0, 2**63, 150 + i, dtype=np.uint64)))) for i in range(30)]
+    assert parity_sketches.possible_links(_sketches(sets, 80), np.array([len(s) for s in sets]), 80) == []
 
 
 def test_between_two_sides_only_cross_pairs_count():
