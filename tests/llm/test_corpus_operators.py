@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from faregate.llm import conversations, decontamination, importance_resampling, language_id, ngram_join, paragraph_dedup, pii, quality_rules, secret_scan, sentencepiece_lattice
+from faregate.llm import components, conversations, decontamination, importance_resampling, language_id, ngram_join, paragraph_dedup, pii, quality_rules, secret_scan, sentencepiece_lattice
 from faregate.llm.components import connected_components
+from faregate.llm.storage import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -81,6 +82,17 @@ def test_components_of_long_chains_and_stars(spark):
     assert got == {i: 100 for i in range(100, 161)} | {i: 7 for i in range(7, 30)}
 
 
+def test_components_are_the_same_in_one_part_and_in_many(spark, monkeypatch):
+    pairs = np.random.default_rng(3).integers(0, 400, (260, 2))
+    edges = spark.createDataFrame(pairs.tolist(), "a long, b long").repartition(8)
+    steps = []
+    monkeypatch.setattr(components, "stored", lambda df, label: steps.append(label) or stored(df, label))
+    whole = sorted(connected_components(edges).collect())
+    assert len(steps) == 2  # a small graph takes no further rounds
+    monkeypatch.setattr(components, "PART_EDGES", 40)
+    assert sorted(connected_components(edges).collect()) == whole and len(steps) > 4
+
+
 def test_repeated_paragraphs_match_all_pairs(docs):
     lines = {(r.doc_id, i): line for r in docs.where("doc_id is not null").collect() for i, line in enumerate((r.text or "").split("\n")) if len(WORD.findall(line)) >= 10}
     sets = {k: shingles(v, 5) for k, v in lines.items()}
