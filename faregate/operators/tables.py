@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faregate.session import fresh_dir
+from faregate.sinks import store_result
+
+# Keys up to which a join sends all of them to every task (about 10 MB).
+BROADCAST_KEYS = 100_000
 
 
 def quote(name: str) -> str:
@@ -81,18 +85,20 @@ def update_columns(spark: SparkSession, table: str, assignments: dict, new_locat
     rewrite_table(spark, table, df.withColumns(assignments).select(*df.columns), new_location)
 
 
-def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, column: str, values: list, measures: dict = None) -> dict:
+def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, column: str, values: list, measures: dict = None, together: bool = False) -> dict:
     """Replace the partitions `values` of a table partitioned by the date `column` with `rows`.
 
     `rows` may be read from the same table: new files are written beside the old ones and take
     their place when all are complete. Partitions of `values` without rows are emptied; all others
     stay untouched. `measures` are named aggregates of `rows` to return, taken during the write;
-    columns that the table lacks serve only these. A rerun after an interruption gives the same table.
+    columns that the table lacks serve only these. Rows that already lie `together` by `column` are
+    written where they are read. A rerun after an interruption gives the same table.
     """
     seen = Observation(f"partitions_{uuid.uuid4().hex[:8]}")
     marks = {"_values": F.collect_set(column), "_null": F.max(F.col(column).isNull().cast("int"))} | (measures or {})
     # Taken above the shuffle, the measures are there even if no row passes it.
-    observed = rows.hint("rebalance", column).observe(seen, *(m.alias(name) for name, m in marks.items())).select(*spark.table(table).columns)
+    dealt = rows if together else rows.hint("rebalance", column)
+    observed = dealt.observe(seen, *(m.alias(name) for name, m in marks.items())).select(*spark.table(table).columns)
     mode = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(mode)
     spark.conf.set(mode, "dynamic")
@@ -110,12 +116,30 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, column:
     return {name: got[name] for name in measures or {}}
 
 
+def stored_keys(rows: DataFrame) -> DataFrame:
+    """Store short rows to join with; only if they are few, every task gets a copy of them.
+
+    Estimates of a table's size can be far below what its keys take in memory, so rows are counted.
+    """
+    kept = store_result(rows.sparkSession, rows, fresh_dir(rows.sparkSession, "keys"))
+    return F.broadcast(kept) if kept.count() <= BROADCAST_KEYS else kept.hint("merge")
+
+
 def anti_join_new(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Rows of `source` whose `key` does not occur in `target` (reads only target's key column).
 
-    Repeats of a new key within `source` are all kept; only the target is consulted.
+    Repeats of a new key within `source` are all kept; only the target is consulted. If it is large,
+    keys are compared first, so that whole rows are shuffled only if many are known and many are new.
     """
-    return source.join(target.select(key), on=key, how="left_anti")
+    keys = target.select(key)
+    if keys.count() <= BROADCAST_KEYS:
+        return source.join(F.broadcast(keys), key, "left_anti")
+    known = keys.distinct().withColumn("_known", F.lit(True)).hint("merge")
+    marked = store_result(source.sparkSession, source.select(key).distinct().join(known, key, "left"), fresh_dir(source.sparkSession, "marked"))
+    found = marked.agg(F.count("_known").alias("known"), F.count_if(F.col("_known").isNull()).alias("new"), F.count_if(F.col(key).isNull()).alias("empty")).first()
+    if found["new"] < found["known"] and not found["empty"]:
+        return source.join(stored_keys(marked.where("_known is null").select(key)), key, "left_semi")
+    return source.join(stored_keys(marked.where("_known").select(key)), key, "left_anti")
 
 
 def merge_insert_new(spark: SparkSession, table: str, source: DataFrame, key: str, observation=None) -> None:

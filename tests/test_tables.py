@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from faregate.functions import coalesce_concat
+from faregate.operators import tables
 from faregate.operators.aggregates import limit_rows, sort_top_k
 from faregate.operators.tables import (
     create_table_if_absent,
@@ -89,3 +90,15 @@ def test_price_report_from_document_files(spark):
             json.dump(doc, f, indent=2)
     got = [(r["brand"], r["avg_price"]) for r in document_price_report(spark, d).collect()]
     assert got == [("A", 15.0), ("N/A", 5.0), (None, 1.0)]
+
+
+def test_only_few_keys_are_sent_to_every_task(spark, monkeypatch):
+    source = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4), ("c", 5), ("d", 6)], "k string, v int")
+    for held, want in ((["a", "a"], [2, 3, 4, 5, 6]), (["a", "b", "c", None], [4, 6]), ([], [1, 2, 3, 4, 5, 6])):
+        target = spark.createDataFrame([(k,) for k in held], "k string")
+        for most in (100_000, 1, 0):
+            monkeypatch.setattr(tables, "BROADCAST_KEYS", most)
+            kept = tables.anti_join_new(source, target, "k")
+            assert sorted(r.v for r in kept.collect()) == want
+            if held and not most:
+                assert "BroadcastHashJoin" not in kept._jdf.queryExecution().executedPlan().toString()
