@@ -25,6 +25,7 @@ from faregate.operators.tables import (
     create_table_like,
     quote,
     rewrite_table,
+    stored_keys,
     update_columns,
 )
 from faregate.schemas import PARTITION_COLUMN, YELLOW_FULL_REFRESH_DDL, TripService, flat_schema
@@ -37,6 +38,7 @@ from faregate.sources.csv import (
     read_csv_by_header,
     read_csv_inferred,
     read_csv_positional,
+    read_trips,
 )
 
 AUDIT_DDL = "run int, filename string, rows_read bigint, rows_inserted bigint"
@@ -115,12 +117,7 @@ def append_trip_file(spark: SparkSession, path: str, table: str) -> int:
 
 
 def stamp(df: DataFrame, service: TripService, file_name_col: str = "file_name") -> DataFrame:
-    """Prefix unique_row_id (fingerprint) and filename (file name without '.gz') to file rows.
-
-    A gzipped monthly file is read by a single task; its parsed rows are dealt out over the
-    cluster before the per-row MD5 and the merge that follows.
-    """
-    df = df.hint("rebalance")
+    """Prefix unique_row_id (fingerprint) and filename (file name without '.gz') to file rows."""
     return df.select(
         row_fingerprint(df, service.fingerprint_columns).alias("unique_row_id"),
         F.regexp_replace(F.col(file_name_col), r"\.gz$", "").alias("filename"),
@@ -130,7 +127,7 @@ def stamp(df: DataFrame, service: TripService, file_name_col: str = "file_name")
 
 def read_month(spark: SparkSession, root: str, service: TripService, year: int, month: int) -> DataFrame:
     """Strict positional read of one monthly file, with its file name."""
-    return read_csv_positional(spark, month_file(root, service, year, month), service.schema, extra_columns=["file_name"])
+    return read_trips(spark, [month_file(root, service, year, month)], service)
 
 
 def ensure_tables(spark: SparkSession, service: TripService, table: str, staging_table: str, locations: dict = None) -> None:
@@ -342,10 +339,9 @@ def backfill_months(
 
     All included files are read in one scan and stamped into the staging table (one CSV pass).
     For each fingerprint the target lacks, every row of its earliest included file is kept,
-    repeats in that file included, which is what month-by-month loads would insert. The
-    earliest month is a grouped minimum joined back, so a fingerprint shared by a large part of
-    the data is reduced map-side and its rows are split by skew-join handling rather than
-    gathered into one window partition.
+    repeats in that file included, which is what month-by-month loads would insert. Only
+    fingerprints found in several files are looked up for that, so whole rows are not shuffled
+    unless many are.
     """
     locations = locations or {}
     ensure_tables(spark, service, table, staging_table, locations)
@@ -353,12 +349,13 @@ def backfill_months(
     if not months:
         return {"months": 0, "rows_read": 0, "rows_inserted": 0}
     paths = [month_file(root, service, p.year, p.month) for p, _ in months]
-    raw = read_csv_positional(spark, paths, service.schema, extra_columns=["file_name"])
+    raw = read_trips(spark, paths, service)
     rows_read, pickup_months = stage_stamped(spark, service, stamp(raw, service), staging_table)
 
     staged = spark.table(staging_table)
-    first = staged.groupBy("unique_row_id").agg(F.min("filename").alias("_first_file"))
-    keep = staged.join(first, "unique_row_id").where(F.col("filename") == F.col("_first_file")).drop("_first_file")
+    files = staged.groupBy("unique_row_id").agg(F.min("filename").alias("_first_file"), F.max("filename").alias("_last_file"))
+    shared = stored_keys(files.where("_first_file < _last_file").drop("_last_file"))
+    keep = staged.join(shared, "unique_row_id", "left").where("filename = coalesce(_first_file, filename)").drop("_first_file")
     inserted, _ = merge_staged(spark, service, keep, table, pickup_months)
     return {"months": len(months), "rows_read": rows_read, "rows_inserted": inserted}
 

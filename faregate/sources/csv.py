@@ -109,6 +109,26 @@ def read_csv_positional(spark: SparkSession, paths, schema: StructType, extra_co
     )
 
 
+def read_trips(spark: SparkSession, paths: list, service: TripService) -> DataFrame:
+    """The trips of monthly files and their `file_name`, read as `read_csv_positional` reads them.
+
+    One task unpacks a gzipped file. Where there are fewer files than cores, it only takes the lines
+    apart, and all cores parse them.
+    """
+    if len(paths) >= spark.sparkContext.defaultParallelism:
+        return read_csv_positional(spark, paths, service.schema, extra_columns=["file_name"])
+    # With a separator that no line has and no quotes, the reader skips headers and keeps lines whole.
+    whole = {"sep": "\u0001", "quote": "", "mode": "FAILFAST", "nullValue": UNUSED_NULL_TOKEN, "header": True, "enforceSchema": True}
+    lines = spark.read.schema("value string").options(**whole).csv(paths).select("value", F.col("_metadata.file_name").alias("file_name"))
+    return parsed_lines(lines, service)
+
+
+def parsed_lines(lines: DataFrame, service: TripService) -> DataFrame:
+    """Deal trip lines (`value`) out over the cluster and parse them strictly; other columns stay."""
+    others = [c for c in lines.columns if c != "value"]
+    return lines.hint("rebalance").select(*others, F.inline(F.array(F.expr(csv_line_sql(service)))))
+
+
 def read_csv_inferred(spark: SparkSession, path, missing_tokens=MISSING_VALUE_TOKENS) -> DataFrame:
     """Read a small lookup CSV with a header, inferring column types; missing tokens become NULL."""
     raw = (

@@ -13,7 +13,7 @@ from faregate.operators.quality import classify_trip_locations
 from faregate.operators.tables import create_table_if_absent
 from faregate.plans.loads import ensure_tables, merge_staged, stage_stamped, stamp
 from faregate.schemas import YELLOW, TripService
-from faregate.sources.csv import csv_line_sql, header_line_sql
+from faregate.sources.csv import header_line_sql, parsed_lines
 from faregate.streaming.versioned import read_latest, write_version
 
 FILE_AUDIT_DDL = "batch_id bigint, file_name string, delivery int, rows_read bigint, rows_inserted bigint"
@@ -40,7 +40,7 @@ def landed_files(spark: SparkSession, landing: str, service: TripService) -> Dat
 def trips_of(lines: DataFrame, service: TripService) -> DataFrame:
     """The trips in a batch of lines, read strictly by position, with `file_name` and `file_path`."""
     rows = lines.where(f"NOT {header_line_sql(service)}")
-    return rows.select("file_name", "file_path", F.inline(F.array(F.expr(csv_line_sql(service)))))
+    return parsed_lines(rows.select("value", "file_name", "file_path"), service)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:

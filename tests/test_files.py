@@ -12,6 +12,7 @@ from faregate.plans import loads, validation
 from faregate.plans.jdbc_roundtrip import jdbc_trip_table_roundtrip
 from faregate.schemas import GREEN, YELLOW
 from faregate.operators.tables import unique_name
+from faregate.sources.csv import read_csv_positional, read_trips
 
 YELLOW_HEADER = ",".join(YELLOW.columns)
 
@@ -167,3 +168,21 @@ def test_lake_view_sees_new_files_by_its_name(spark):
     _write_gz(d, "yellow_tripdata_2019-03.csv.gz", [YELLOW_HEADER, "1,2019-01-01 00:10:00"])
     with pytest.raises(Exception):
         spark.table(view).collect()
+
+
+@pytest.mark.parametrize("files", [1, 9])
+def test_trips_are_parsed_alike_one_file_or_many(spark, files):
+    folder, row = tempfile.mkdtemp(), '1,2019-01-01 00:10:00,,1,1.5,"","a, ""b""",132,236,1,8,0.5,0.5,1,0,0.3,10.3,'
+    paths = [f"{folder}/{YELLOW.file_name(2019, m + 1)}" for m in range(files)]
+    for path in paths:
+        with gzip.open(path, "wt") as f:
+            f.write("any,header\n\n" + f"{row}\n" * 3)
+    got = read_trips(spark, paths, YELLOW)
+    want = read_csv_positional(spark, paths, YELLOW.schema, extra_columns=["file_name"])
+    columns = ["file_name", *YELLOW.columns]
+    assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, want.select(columns).collect()))
+    assert got.count() == 3 * files
+    with gzip.open(paths[0], "at") as f:
+        f.write("1,not a time\n")
+    with pytest.raises(Exception, match="MALFORMED|Malformed|malformed"):
+        read_trips(spark, paths, YELLOW).collect()
