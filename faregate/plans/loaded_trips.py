@@ -12,10 +12,10 @@ from pyspark.sql.types import DoubleType
 
 from faregate.functions import location_id, zone_label
 from faregate.operators.aggregates import month_start
-from faregate.operators.tables import replace_partitions
+from faregate.operators.tables import replace_partitions, stored_keys
 from faregate.plans.loads import month_filter, stamp, trip_month
 from faregate.schemas import PARTITION_COLUMN, TripService
-from faregate.session import bounded_broadcast
+from faregate.session import bounded_broadcast, fresh_dir
 from faregate.sinks import store_result
 from faregate.sources.csv import month_file, read_csv_positional
 from faregate.sources.tables import table_scan
@@ -73,11 +73,14 @@ def remove_repeated_rows(spark: SparkSession, table: str) -> list:
     # Grouping turns -0.0 into 0.0, so the value that stays is carried beside the key.
     keys = [(F.col(c) + F.lit(0.0)).alias(f"key_{c}") if c in doubles else F.col(c) for c in loaded.columns]
     copies = loaded.groupBy(PARTITION_COLUMN, "unique_row_id", F.xxhash64(*keys)).agg(F.count("*").alias("n"))
-    months = _partitions_of(copies.where("n > 1"))
+    copied = store_result(spark, copies.where("n > 1").select(PARTITION_COLUMN, "unique_row_id").distinct(), fresh_dir(spark, "copied"))
+    months = _partitions_of(copied)
     if months:
         rows = loaded.where(month_filter(months))
-        once = rows.groupBy(*keys).agg(*(F.first(c).alias(c) for c in doubles)).select(*loaded.columns)
-        replace_partitions(spark, table, once, PARTITION_COLUMN, months)
+        ids = stored_keys(copied.select("unique_row_id").distinct())
+        once = rows.join(ids, "unique_row_id", "left_semi").groupBy(*keys).agg(*(F.first(c).alias(c) for c in doubles)).select(*loaded.columns)
+        single = rows.join(ids, "unique_row_id", "left_anti").select(*loaded.columns)
+        replace_partitions(spark, table, single.union(once), PARTITION_COLUMN, months, together=True)
     return months
 
 
