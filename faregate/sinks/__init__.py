@@ -1,9 +1,27 @@
 """Writers: replace or append catalog tables, day-partitioned Parquet, JSON records, stored results."""
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+@contextmanager
+def open_partitions(spark: SparkSession, most: int):
+    """Within it, a task that writes to partitions keeps up to `most` of them open at once.
+
+    Otherwise Spark sorts all rows of a task by partition first, in memory and then on disk. Rows
+    of a partition also keep their order, unless a task meets more than `most` partitions.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, "0")
+    spark.conf.set(name, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def replace_table(df: DataFrame, table: str, location: str = None, observation=None) -> None:
     """Drop, recreate and fill `table` from `df` in one job; a rerun replaces, never appends.
 
