@@ -29,6 +29,7 @@ from faregate.operators.quality import (
 from faregate.plans.sqltext import YELLOW_FINGERPRINT_SQL, label_sql, loc_sql
 from faregate.schemas import GREEN, YELLOW
 from faregate.session import bounded_broadcast, fresh_dir
+from faregate.sinks import open_partitions
 from faregate.sources.tables import read_table
 
 # The zone the trip-label joins delete before joining.
@@ -261,7 +262,8 @@ def trip_location_quarantine(spark: SparkSession, tables_dir: str, out_dir: str
     routed = classified.withColumn(
         "route", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    routed.write.mode("overwrite").partitionBy("route").parquet(out_dir)
+    with open_partitions(spark, 2):
+        routed.write.mode("overwrite").partitionBy("route").parquet(out_dir)
     # The root always exists, also when no row was quarantined.
     q = spark.read.schema(routed.schema).parquet(out_dir).where("route = 'quarantine'")
     return q.select(
