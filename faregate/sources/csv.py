@@ -126,7 +126,9 @@ def read_trips(spark: SparkSession, paths: list, service: TripService) -> DataFr
 def parsed_lines(lines: DataFrame, service: TripService) -> DataFrame:
     """Deal trip lines (`value`) out over the cluster and parse them strictly; other columns stay."""
     others = [c for c in lines.columns if c != "value"]
-    return lines.hint("rebalance").select(*others, F.inline(F.array(F.expr(csv_line_sql(service)))))
+    # Dealt out by number; without one, Spark sorts the lines of each file first.
+    dealt = lines.withColumn("_line", F.monotonically_increasing_id()).hint("rebalance", "_line")
+    return dealt.select(*others, F.inline(F.array(F.expr(csv_line_sql(service)))))
 
 
 def read_csv_inferred(spark: SparkSession, path, missing_tokens=MISSING_VALUE_TOKENS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Monthly trip files picked up as they land, merged and summarised one file per micro-batch.
+"""Monthly trip files picked up as they land: merged one file per micro-batch, summarised and routed many at once.
 
 The landing folder may hold a file several times: a re-delivery of identical content lands at
 its own path (for example below a per-arrival sub-folder), because a file stream never reads a
@@ -13,24 +13,27 @@ from faregate.operators.quality import classify_trip_locations
 from faregate.operators.tables import create_table_if_absent
 from faregate.plans.loads import ensure_tables, merge_staged, stage_stamped, stamp
 from faregate.schemas import YELLOW, TripService
+from faregate.sinks import open_partitions
 from faregate.sources.csv import header_line_sql, parsed_lines
 from faregate.streaming.versioned import read_latest, write_version
 
 FILE_AUDIT_DDL = "batch_id bigint, file_name string, delivery int, rows_read bigint, rows_inserted bigint"
 DAILY_STATS_DDL = "day date, DOLocationID bigint, count bigint, total_amount double, passenger_count int"
 PROCESSED_DDL = "batch_id bigint, file_name string"
+# Files that a batch may hold where their order does not matter; one task unpacks each of them.
+FILES_PER_BATCH = 100
 
 
-def landed_files(spark: SparkSession, landing: str, service: TripService) -> DataFrame:
+def landed_files(spark: SparkSession, landing: str, service: TripService, files_per_batch: int = 1) -> DataFrame:
     """A stream of the lines of a service's landed monthly files, with each file's name and path.
 
-    `landing` may be a folder or a glob of folders. Each micro-batch holds one file, which keeps the
-    order of arrival and lets a handler learn the batch's file from its first row. Lines include the
+    `landing` may be a folder or a glob of folders. With one file in each micro-batch, the order of
+    arrival is kept, and a handler learns the batch's file from its first row. Lines include the
     header, so a file without trips is seen too. `trips_of` parses them.
     """
     return (
         spark.readStream.option("pathGlobFilter", f"{service.name}_tripdata_*.csv.gz")
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .option("maxFileAge", "36500d")
         .text(landing)
         .select("value", F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("file_path"))
@@ -38,9 +41,9 @@ def landed_files(spark: SparkSession, landing: str, service: TripService) -> Dat
 
 
 def trips_of(lines: DataFrame, service: TripService) -> DataFrame:
-    """The trips in a batch of lines, read strictly by position, with `file_name` and `file_path`."""
+    """The trips in a batch of lines, read strictly by position, with `file_name`."""
     rows = lines.where(f"NOT {header_line_sql(service)}")
-    return parsed_lines(rows.select("value", "file_name", "file_path"), service)
+    return parsed_lines(rows.select("value", "file_name"), service)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -49,9 +52,14 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _batch_files(batch: DataFrame) -> list:
-    """(file_name, file_path) of the landed file in a micro-batch; nothing if the file is empty."""
-    return [tuple(r) for r in batch.select("file_name", "file_path").limit(1).collect()]
+def _batch_file(batch: DataFrame) -> list:
+    """The name of the landed file in a micro-batch of one file; nothing if the file is empty."""
+    return [r["file_name"] for r in batch.select("file_name").limit(1).collect()]
+
+
+def _batch_files(batch: DataFrame) -> dict:
+    """The landed files in a micro-batch: name to path. Of several deliveries of a file, one counts."""
+    return {r["file_name"]: r["file_path"] for r in batch.groupBy("file_name").agg(F.min("file_path").alias("file_path")).collect()}
 
 
 class _LogTable:
@@ -78,11 +86,10 @@ class _LogTable:
             self.rows.extend(dict(zip(names, r)) for r in rows)
 
 
-def _already_processed(log: list, batch_id: int, file_name: str) -> tuple:
-    """(this batch was already handled, the file name was handled by an earlier batch)."""
-    replay = any(r["batch_id"] == batch_id for r in log)
-    earlier = any(r["file_name"] == file_name and r["batch_id"] < batch_id for r in log)
-    return replay, earlier
+def _new_paths(files: dict, log: list, batch_id: int) -> list:
+    """Paths of those `files` of a batch whose names no earlier batch had."""
+    earlier = {r["file_name"] for r in log if r["batch_id"] < batch_id}
+    return [path for name, path in files.items() if name not in earlier]
 
 
 class MergeLandedFiles:
@@ -105,9 +112,8 @@ class MergeLandedFiles:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        for file_name, file_path in _batch_files(batch):
-            rows = trips_of(batch, self.service).where(F.col("file_path") == file_path).drop("file_path")
-            self._merge_one(spark, rows, file_name, batch_id)
+        for file_name in _batch_file(batch):
+            self._merge_one(spark, trips_of(batch, self.service), file_name, batch_id)
 
     def _merge_one(self, spark, rows, file_name, batch_id):
         audit = self.audit.load(spark)
@@ -149,7 +155,7 @@ def ingest_new_files(
 
 
 class DailyZoneStats:
-    """foreachBatch handler: fold each newly landed file into drop-off day and zone statistics.
+    """foreachBatch handler: fold newly landed files into drop-off day and zone statistics.
 
     A file name seen before (a re-delivery) is skipped, so each file counts once. The batch is
     aggregated once, then combined with the statistics of the months it touches, so the table is
@@ -161,22 +167,18 @@ class DailyZoneStats:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = _batch_files(batch)
         log = self.log.load(spark)
-        fresh = []
-        for file_name, file_path in files:
-            replay, earlier = _already_processed(log, batch_id, file_name)
-            if replay:
-                return
-            if not earlier:
-                fresh.append(file_path)
+        if any(r["batch_id"] == batch_id for r in log):
+            return
+        files = _batch_files(batch)
+        fresh = _new_paths(files, log, batch_id)
         if fresh:
-            rows = trips_of(batch, YELLOW).where(F.col("file_path").isin(fresh))
+            rows = trips_of(batch.where(F.col("file_path").isin(fresh)), YELLOW)
             key = F.col("tpep_dropoff_datetime").cast("date").alias("day"), location_id("DOLocationID").alias("DOLocationID")
             changed = rows.withColumn("count", F.lit(1)).select(*key, "count", "total_amount", "passenger_count")
             month = F.coalesce(F.date_format("day", "yyyy-MM"), F.lit("none"))
             write_version(spark, self._combined(changed), self.stats_root, DAILY_STATS_DDL, batch_id, month, lambda old, new: self._combined(old.unionByName(new)))
-        self.log.append(spark, [(batch_id, n) for n, _ in files], PROCESSED_DDL)
+        self.log.append(spark, [(batch_id, name) for name in files], PROCESSED_DDL)
 
 
     @staticmethod
@@ -197,7 +199,7 @@ def read_daily_zone_stats(spark: SparkSession, stats_root: str) -> DataFrame:
 
 
 class RouteTripLocations:
-    """foreachBatch handler: split each newly landed yellow file into clean trips and a quarantine
+    """foreachBatch handler: split newly landed yellow files into clean trips and a quarantine
     of rows with a missing or unknown location, with the reason.
 
     Outputs are partitioned by batch id and written with dynamic partition overwrite, so a
@@ -212,28 +214,23 @@ class RouteTripLocations:
         spark = batch.sparkSession
         log = self.log.load(spark)
         files = _batch_files(batch)
-        fresh = []
-        for file_name, file_path in files:
-            _, earlier = _already_processed(log, batch_id, file_name)
-            if not earlier:
-                fresh.append((file_name, file_path))
-        paths = [p for _, p in fresh]
-        rows = trips_of(batch, YELLOW).where(F.col("file_path").isin(paths))
-        classified = classify_trip_locations(rows.withColumnRenamed("file_name", "source_file").drop("file_path"), self.zones)
+        rows = trips_of(batch.where(F.col("file_path").isin(_new_paths(files, log, batch_id))), YELLOW)
+        classified = classify_trip_locations(rows.withColumnRenamed("file_name", "source_file"), self.zones)
         routed = classified.withColumns(
             {
                 "route": F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")),
                 "batch_id": F.lit(batch_id).cast("bigint"),
             }
         )
-        (
-            routed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("route", "batch_id")
-            .parquet(self.out_root)
-        )
+        with open_partitions(spark, 2):
+            (
+                routed.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("route", "batch_id")
+                .parquet(self.out_root)
+            )
         if not any(r["batch_id"] == batch_id for r in log):
-            self.log.append(spark, [(batch_id, n) for n, _ in files], PROCESSED_DDL)
+            self.log.append(spark, [(batch_id, name) for name in files], PROCESSED_DDL)
 
 
 def stream_trip_quarantine(
@@ -241,7 +238,7 @@ def stream_trip_quarantine(
 ) -> None:
     """Route yellow trips with missing or unknown locations to `<out_root>/route=quarantine` as files land."""
     create_table_if_absent(spark, log_table, PROCESSED_DDL, log_location)
-    run_available(landed_files(spark, landing, YELLOW), RouteTripLocations(zones, out_root, log_table), checkpoint)
+    run_available(landed_files(spark, landing, YELLOW, FILES_PER_BATCH), RouteTripLocations(zones, out_root, log_table), checkpoint)
 
 
 def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:

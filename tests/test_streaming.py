@@ -119,6 +119,17 @@ def test_daily_stats_count_each_file_once(spark):
     }
 
 
+def test_files_that_landed_together_share_a_batch(spark):
+    landing, work, base = tempfile.mkdtemp(), tempfile.mkdtemp(), time.time() - 10_000
+    for i, (month, rows) in enumerate([("01", [ROW_A, ROW_B]), ("01", [ROW_A, ROW_B]), ("02", [ROW_C, ROW_B])]):
+        _land(landing, i, f"yellow_tripdata_2019-{month}.csv.gz", rows, base + 100 * i)
+    zones = spark.createDataFrame([(43,), (132,), (236,)], "LocationID bigint")
+    trip_files.stream_trip_quarantine(spark, f"{landing}/*", zones, f"{work}/routes", unique_name("route_log"), f"{work}/cp_routes", f"{work}/route_log")
+    assert len(glob.glob(f"{work}/routes/route=*/batch_id=*")) == 2
+    quarantined = sorted((r["source_file"], r["reason"]) for r in trip_files.read_quarantine(spark, f"{work}/routes").collect())
+    assert quarantined == [(f"yellow_tripdata_2019-{m}.csv.gz", "null_location") for m in ("01", "02")]
+
+
 def test_latest_pull_counts_ignore_late_older_polls(spark):
     work = tempfile.mkdtemp()
     schema = api_streams.POLLS_SCHEMA
