@@ -191,7 +191,7 @@ class DailyZoneStats:
 def stream_daily_zone_stats(spark: SparkSession, landing: str, stats_root: str, log_table: str, checkpoint: str, log_location: str = None) -> None:
     """Keep drop-off day and zone statistics of yellow files up to date as files land."""
     create_table_if_absent(spark, log_table, PROCESSED_DDL, log_location)
-    run_available(landed_files(spark, landing, YELLOW), DailyZoneStats(stats_root, log_table), checkpoint)
+    run_available(landed_files(spark, landing, YELLOW, FILES_PER_BATCH), DailyZoneStats(stats_root, log_table), checkpoint)
 
 
 def read_daily_zone_stats(spark: SparkSession, stats_root: str) -> DataFrame:

@@ -123,6 +123,10 @@ def test_files_that_landed_together_share_a_batch(spark):
     landing, work, base = tempfile.mkdtemp(), tempfile.mkdtemp(), time.time() - 10_000
     for i, (month, rows) in enumerate([("01", [ROW_A, ROW_B]), ("01", [ROW_A, ROW_B]), ("02", [ROW_C, ROW_B])]):
         _land(landing, i, f"yellow_tripdata_2019-{month}.csv.gz", rows, base + 100 * i)
+    trip_files.stream_daily_zone_stats(spark, f"{landing}/*", f"{work}/stats", unique_name("stats_log"), f"{work}/cp_stats", f"{work}/stats_log")
+    assert len(glob.glob(f"{work}/stats/v=*")) == 1
+    assert sorted(r["count"] for r in trip_files.read_daily_zone_stats(spark, f"{work}/stats").collect()) == [1, 1, 2]
+
     zones = spark.createDataFrame([(43,), (132,), (236,)], "LocationID bigint")
     trip_files.stream_trip_quarantine(spark, f"{landing}/*", zones, f"{work}/routes", unique_name("route_log"), f"{work}/cp_routes", f"{work}/route_log")
     assert len(glob.glob(f"{work}/routes/route=*/batch_id=*")) == 2
