@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from faregate.functions import fingerprint_sql, row_fingerprint
 from faregate.operators.tables import (
+    BROADCAST_KEYS,
     add_row_index,
     anti_join_new,
     create_table_if_absent,
@@ -29,7 +30,8 @@ from faregate.operators.tables import (
     update_columns,
 )
 from faregate.schemas import PARTITION_COLUMN, YELLOW_FULL_REFRESH_DDL, TripService, flat_schema
-from faregate.sinks import append_table, replace_table, write_day_partition
+from faregate.session import fresh_dir
+from faregate.sinks import append_table, open_partitions, replace_table, store_result, write_day_partition
 from faregate.sources.csv import (
     MISSING_VALUE_TOKENS,
     csv_line_sql,
@@ -41,6 +43,8 @@ from faregate.sources.csv import (
     read_trips,
 )
 
+# Months that a task writing trips keeps open.
+OPEN_MONTHS = 50
 AUDIT_DDL = "run int, filename string, rows_read bigint, rows_inserted bigint"
 
 
@@ -159,11 +163,12 @@ def months_in(df: DataFrame, service: TripService) -> list:
     return [r[0] for r in df.select(trip_month(service)).distinct().collect()]
 
 
-def month_filter(months: list):
-    """Partition filter selecting `months` (NULL included when present); pruned at planning."""
+def month_filter(months: list, month=PARTITION_COLUMN):
+    """Filter selecting `months` (NULL included when present); on the partition column it is pruned at planning."""
+    month = F.col(month) if isinstance(month, str) else month
     known = [m for m in months if m is not None]
-    cond = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
-    return cond | F.col(PARTITION_COLUMN).isNull() if None in months else cond
+    cond = month.isin(known) if known else F.lit(False)
+    return cond | month.isNull() if None in months else cond
 
 
 def stage_month(
@@ -192,6 +197,25 @@ def stamp_staged_month(spark: SparkSession, service: TripService, year: int, mon
     update_columns(spark, staging_table, {"unique_row_id": fingerprint, "filename": F.lit(name)})
 
 
+def fingerprints_to_compare(service: TripService, staged: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The loaded fingerprints that staged rows have to be compared with.
+
+    Equal fingerprints share a month. A monthly file has few rows of earlier months, of which the table
+    holds many: there, only the loaded fingerprints that are among these few count.
+    """
+    ids = loaded.select("unique_row_id")
+    held = {r[0]: r[1] for r in loaded.groupBy(PARTITION_COLUMN).count().collect()}
+    if sum(held.values()) <= BROADCAST_KEYS:
+        return ids
+    month = trip_month(service)
+    new = {r[0]: r[1] for r in staged.groupBy(month).count().collect()}
+    late = [m for m, n in held.items() if 10 * new.get(m, 0) < n]
+    few = stored_keys(staged.where(month_filter(late, month)).select("unique_row_id").distinct())
+    found = loaded.where(month_filter(late)).select("unique_row_id").join(few, "unique_row_id", "left_semi")
+    others = loaded.where(month_filter([m for m in held if m not in late])).select("unique_row_id")
+    return store_result(ids.sparkSession, found, fresh_dir(ids.sparkSession, "found")).union(others)
+
+
 def merge_staged(
     spark: SparkSession, service: TripService, staged: DataFrame, table: str, months: list = None
 ) -> tuple:
@@ -203,13 +227,15 @@ def merge_staged(
     """
     months = months_in(staged, service) if months is None else months
     target = spark.table(table)
-    existing = target.where(month_filter(months)).select("unique_row_id")
+    existing = fingerprints_to_compare(service, staged, target.where(month_filter(months)))
     new_rows = anti_join_new(staged, existing, "unique_row_id").withColumn(PARTITION_COLUMN, trip_month(service))
-    # Group rows by month before writing so each month gets a few well-sized files; adaptive
-    # execution splits the file's own (largest) month and merges the small late-row months.
-    new_rows = new_rows.hint("rebalance", PARTITION_COLUMN)
+    # Most trips of a file are of its own month and are written where they are read. The others are
+    # grouped by month first, so that each month gets a few files.
+    own = F.coalesce(F.contains("filename", F.substring(F.col(PARTITION_COLUMN).cast("string"), 1, 7)), F.lit(False))
+    new_rows = new_rows.where(own).union(new_rows.where(~own).hint("rebalance", PARTITION_COLUMN))
     inserted = Observation("rows_inserted")
-    new_rows.select(*target.columns).observe(inserted, F.count(F.lit(1)).alias("rows")).write.insertInto(table, overwrite=False)
+    with open_partitions(spark, OPEN_MONTHS):
+        new_rows.select(*target.columns).observe(inserted, F.count(F.lit(1)).alias("rows")).write.insertInto(table, overwrite=False)
     spark.catalog.refreshTable(table)
     return int(inserted.get["rows"]), months
 
