@@ -13,10 +13,10 @@ from pyspark.sql.types import DoubleType
 from faregate.functions import location_id, zone_label
 from faregate.operators.aggregates import month_start
 from faregate.operators.tables import replace_partitions, stored_keys
-from faregate.plans.loads import month_filter, stamp, trip_month
+from faregate.plans.loads import OPEN_MONTHS, month_filter, stamp, trip_month
 from faregate.schemas import PARTITION_COLUMN, TripService
 from faregate.session import bounded_broadcast, fresh_dir
-from faregate.sinks import store_result
+from faregate.sinks import open_partitions, store_result
 from faregate.sources.csv import month_file, read_csv_positional
 from faregate.sources.tables import table_scan
 
@@ -139,5 +139,6 @@ def write_zone_reports(spark: SparkSession, tables: dict, zones_table: str, out_
     """
     for service, table in tables.items():
         labelled = labelled_loaded_trips(spark, service, table, zones_table, first, last)
-        labelled.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{out_dir}/{service.name}_trips")
+        with open_partitions(spark, OPEN_MONTHS):
+            labelled.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{out_dir}/{service.name}_trips")
     return store_result(spark, monthly_zone_revenue(spark, tables, zones_table, first, last), f"{out_dir}/zone_revenue")

@@ -378,10 +378,16 @@ def backfill_months(
     raw = read_trips(spark, paths, service)
     rows_read, pickup_months = stage_stamped(spark, service, stamp(raw, service), staging_table)
 
+    # Hashes and month numbers are a fifth of the size of fingerprints and file names, so they are compared first.
     staged = spark.table(staging_table)
-    files = staged.groupBy("unique_row_id").agg(F.min("filename").alias("_first_file"), F.max("filename").alias("_last_file"))
-    shared = stored_keys(files.where("_first_file < _last_file").drop("_last_file"))
-    keep = staged.join(shared, "unique_row_id", "left").where("filename = coalesce(_first_file, filename)").drop("_first_file")
+    of_file = F.regexp_replace("filename", "[^0-9]", "").cast("int")
+    files = staged.groupBy(F.xxhash64("unique_row_id").alias("_hash")).agg(F.min(of_file).alias("_first"), F.max(of_file).alias("_last"))
+    shared = stored_keys(files.where("_first < _last").select("_hash"))
+    hashed = F.xxhash64("unique_row_id") == F.col("_hash")
+    repeated = staged.join(shared, hashed, "left_semi")
+    first = stored_keys(repeated.groupBy("unique_row_id").agg(F.min("filename").alias("_first_file")))
+    kept = repeated.join(first, "unique_row_id").where("filename = _first_file").select(*staged.columns)
+    keep = staged.join(shared, hashed, "left_anti").union(kept)
     inserted, _ = merge_staged(spark, service, keep, table, pickup_months)
     return {"months": len(months), "rows_read": rows_read, "rows_inserted": inserted}
 
