@@ -24,15 +24,18 @@ def double_text_sql(column: str) -> str:
     finite value. NaN and infinities keep Spark's text.
     """
     s = f"CAST({column} AS STRING)"
-    digits = f"concat(regexp_extract({s}, '^-?([0-9])', 1), regexp_replace(regexp_extract({s}, '[.]([0-9]*)E', 1), '0+$', ''))"
-    point = f"(1 + CAST(regexp_extract({s}, 'E(-?[0-9]+)$', 1) AS INT))"  # digits before the decimal point
-    return f"""CASE
-        WHEN NOT contains({s}, 'E') THEN regexp_replace({s}, '[.]0$', '')
-        ELSE concat(regexp_extract({s}, '^(-?)', 1), CASE
+    digits = "concat(regexp_extract(s, '^-?([0-9])', 1), regexp_replace(regexp_extract(s, '[.]([0-9]*)E', 1), '0+$', ''))"
+    point = "(1 + CAST(regexp_extract(s, 'E(-?[0-9]+)$', 1) AS INT))"  # digits before the decimal point
+    expanded = f"""concat(regexp_extract(s, '^(-?)', 1), CASE
             WHEN {point} < 1 THEN concat('0.', repeat('0', -{point}), {digits})
             WHEN length({digits}) <= {point} THEN rpad({digits}, {point}, '0')
-            ELSE concat(substr({digits}, 1, {point}), '.', substr({digits}, {point} + 1)) END)
-        END"""
+            ELSE concat(substr({digits}, 1, {point}), '.', substr({digits}, {point} + 1)) END)"""
+    # The rare case is a lambda, which adds no generated code: the JVM never compiles methods beyond
+    # 8,000 bytes of it, and every row would be interpreted.
+    return f"""CASE
+        WHEN endswith({s}, '.0') THEN left({s}, length({s}) - 2)
+        WHEN contains({s}, 'E') THEN transform(array({s}), s -> {expanded})[0]
+        ELSE {s} END"""
 
 
 def double_text(column: str) -> Column:

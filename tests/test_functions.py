@@ -1,6 +1,7 @@
 """Column helpers and operators on small rows built here, odd values included."""
 
 import math
+import re
 
 import numpy as np
 from pyspark.sql import Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from faregate.functions import double_text, location_id, period_file_name, round_half_away, row_fingerprint, zone_label
 from faregate.operators.tables import add_row_index
 from faregate.plans import trips
+from faregate.schemas import YELLOW
 
 
 def test_location_id_reads_digits_only(spark):
@@ -118,3 +120,11 @@ def test_no_python_udfs_in_trip_jobs(spark, tables_dir):
     for job in (trips.daily_dropoff_zone_stats, trips.duplicate_fingerprint_report, trips.orphan_location_trips):
         plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_fingerprint_code_is_short_enough_to_be_compiled(spark, tables_dir, capsys):
+    """The JVM interprets methods of more than 8,000 bytes, so every row would cost several times as much."""
+    trips = spark.read.parquet(f"{tables_dir}/yellow_trips.parquet")
+    trips.select("*", row_fingerprint(trips, YELLOW.fingerprint_columns)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
