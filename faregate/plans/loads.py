@@ -31,7 +31,7 @@ from faregate.operators.tables import (
 )
 from faregate.schemas import PARTITION_COLUMN, YELLOW_FULL_REFRESH_DDL, TripService, flat_schema
 from faregate.session import fresh_dir
-from faregate.sinks import append_table, open_partitions, replace_table, store_result, write_day_partition
+from faregate.sinks import append_table, open_partitions, replace_table, short_methods, store_result, write_day_partition
 from faregate.sources.csv import (
     MISSING_VALUE_TOKENS,
     csv_line_sql,
@@ -234,7 +234,7 @@ def merge_staged(
     own = F.coalesce(F.contains("filename", F.substring(F.col(PARTITION_COLUMN).cast("string"), 1, 7)), F.lit(False))
     new_rows = new_rows.where(own).union(new_rows.where(~own).hint("rebalance", PARTITION_COLUMN))
     inserted = Observation("rows_inserted")
-    with open_partitions(spark, OPEN_MONTHS):
+    with open_partitions(spark, OPEN_MONTHS), short_methods(spark):
         new_rows.select(*target.columns).observe(inserted, F.count(F.lit(1)).alias("rows")).write.insertInto(table, overwrite=False)
     spark.catalog.refreshTable(table)
     return int(inserted.get["rows"]), months
@@ -281,34 +281,59 @@ def append_audit(spark: SparkSession, audit_table: str, filename: str, counts: d
     spark.catalog.refreshTable(audit_table)
 
 
-def load_month(
+def load_months(
     spark: SparkSession,
     root: str,
     service: TripService,
-    year: int,
-    month: int,
+    months: list,
     table: str,
     staging_table: str = None,
     audit_table: str = None,
     locations: dict = None,
-) -> dict:
-    """Incrementally load one monthly file into `table`; a rerun inserts nothing.
-
-    Reads the file strictly by position, stamps each row with its fingerprint and file name
-    into the staging table, and appends the rows whose fingerprint the table lacked before
-    this load. Rows sharing a new fingerprint within the file are all inserted. The anti-join
-    reads only the fingerprint column of the target partitions for the file's months.
-    Returns rows read and inserted, and appends them to `audit_table` when given.
+) -> list:
+    """Incrementally load the monthly files of different `months` (year, month) into `table`, in the order given.
+
+    Reads the files strictly by position and stamps each row with its fingerprint and file name
+    into the staging table, all files at once, since one task unpacks each of them. Then file by file
+    appends the rows whose fingerprint the table lacked before that load. Rows sharing a new
+    fingerprint within a file are all inserted. The anti-join reads only the fingerprint column of
+    the target partitions for the files' months. A bad file ends the load before any row is inserted.
+    Returns each file's rows read and inserted, and appends them to `audit_table` when given.
     """
+    if len(set(months)) < len(months):
+        raise ValueError("a month occurs twice; load it again in a call of its own")
     locations = locations or {}
     staging_table = staging_table or f"{table}_staging"
     ensure_tables(spark, service, table, staging_table, locations)
-    stamped = stamp(read_month(spark, root, service, year, month), service)
-    counts = merge_new_rows(spark, service, stamped, table, staging_table)
-    if audit_table:
-        filename = service.file_name(year, month)[: -len(".gz")]
-        append_audit(spark, audit_table, filename, counts, locations.get(audit_table))
-    return counts
+    stamped = stamp(read_trips(spark, [month_file(root, service, y, m) for y, m in months], service), service)
+    names = [service.file_name(y, m).removesuffix(".gz") for y, m in months]
+    per_file = Observation("rows_of_files")
+    counted = stamped.observe(per_file, *(F.count_if(F.col("filename") == name).alias(name) for name in names))
+    _, trip_months = stage_stamped(spark, service, counted, staging_table)
+    loads = []
+    for name in names:
+        # Each staged Parquet file holds few of the landed files, so the others are skipped by their statistics.
+        staged = spark.table(staging_table).where(F.col("filename") == name)
+        inserted, _ = merge_staged(spark, service, staged, table, trip_months if len(names) == 1 else None)
+        loads.append({"rows_read": int(per_file.get[name]), "rows_inserted": inserted})
+        if audit_table:
+            append_audit(spark, audit_table, name, loads[-1], locations.get(audit_table))
+    return loads
+
+
+def load_month(
+    spark: SparkSession,
+    root: str,
+    service: TripService,
+    year: int,
+    month: int,
+    table: str,
+    staging_table: str = None,
+    audit_table: str = None,
+    locations: dict = None,
+) -> dict:
+    """Incrementally load one monthly file into `table`, as `load_months` does; a rerun inserts nothing."""
+    return load_months(spark, root, service, [(year, month)], table, staging_table, audit_table, locations)[0]
 
 
 # --------------------------------------------------------------------------- schedule and backfill

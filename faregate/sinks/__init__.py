@@ -7,19 +7,30 @@ from pyspark.sql import functions as F
 
 
 @contextmanager
+def _setting(spark: SparkSession, name: str, value: str):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def open_partitions(spark: SparkSession, most: int):
     """Within it, a task that writes to partitions keeps up to `most` of them open at once.
 
     Otherwise Spark sorts all rows of a task by partition first, in memory and then on disk. Rows
     of a partition also keep their order, unless a task meets more than `most` partitions.
     """
-    name = "spark.sql.maxConcurrentOutputFileWriters"
-    before = spark.conf.get(name, "0")
-    spark.conf.set(name, str(most))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    return _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(most))
+
+
+def short_methods(spark: SparkSession):
+    """Within it, Spark splits generated code that is too long for the JVM to compile.
+
+    The JVM interprets methods of more than 8,000 bytes, which a join of wide rows can reach.
+    """
+    return _setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 def replace_table(df: DataFrame, table: str, location: str = None, observation=None) -> None:

@@ -6,6 +6,8 @@ fails on a malformed row. Gzipped files cannot be split, so each monthly file is
 parallelism comes from reading many files at once.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType, TimestampNTZType
@@ -117,10 +119,14 @@ def read_trips(spark: SparkSession, paths: list, service: TripService) -> DataFr
     """
     if len(paths) >= spark.sparkContext.defaultParallelism:
         return read_csv_positional(spark, paths, service.schema, extra_columns=["file_name"])
-    # With a separator that no line has and no quotes, the reader skips headers and keeps lines whole.
-    whole = {"sep": "\u0001", "quote": "", "mode": "FAILFAST", "nullValue": UNUSED_NULL_TOKEN, "header": True, "enforceSchema": True}
-    lines = spark.read.schema("value string").options(**whole).csv(paths).select("value", F.col("_metadata.file_name").alias("file_name"))
-    return parsed_lines(lines, service)
+    files = [parsed_lines(_lines_below_header(spark, p), service).withColumn("file_name", F.lit(p.rsplit("/", 1)[-1])) for p in paths]
+    return reduce(DataFrame.union, files)
+
+
+def _lines_below_header(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of one file without its first, the header, and without blank ones."""
+    lines = spark.read.text(path).where(r"value RLIKE '[^\\x00-\\x20]'")
+    return lines.withColumn("_place", F.monotonically_increasing_id()).where("_place > 0").select("value")
 
 
 def parsed_lines(lines: DataFrame, service: TripService) -> DataFrame:

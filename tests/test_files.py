@@ -84,6 +84,30 @@ def test_merge_load_is_idempotent_and_keeps_in_file_repeats(spark):
     assert len(empty_text) == 2
 
 
+def test_months_loaded_together_equal_loads_one_by_one(spark):
+    d = tempfile.mkdtemp()
+    changed = GOOD_ROWS[1].replace("01:30:00", "01:31:00")
+    _write_gz(d, "yellow_tripdata_2019-01.csv.gz", [YELLOW_HEADER, *GOOD_ROWS, ""])
+    _write_gz(d, "yellow_tripdata_2019-02.csv.gz", [YELLOW_HEADER, GOOD_ROWS[0], changed])
+    _write_gz(d, "yellow_tripdata_2019-03.csv.gz", [YELLOW_HEADER])
+    _write_gz(d, "yellow_tripdata_2019-04.csv.gz", [YELLOW_HEADER, changed, GOOD_ROWS[0].replace("10.3", "11.3")])
+    _write_gz(d, "yellow_tripdata_2019-05.csv.gz", [YELLOW_HEADER, "1,2019-01-01 00:10:00"])  # made-up short row
+    months = [(2019, m) for m in (1, 2, 3, 4)]
+    single, together, audit = unique_name("single"), unique_name("together"), unique_name("audit")
+    locs = {t: f"{d}/{t}" for t in (single, together, audit)}
+    one_by_one = [loads.load_month(spark, d, YELLOW, *m, single, locations=locs) for m in months]
+    assert loads.load_months(spark, d, YELLOW, months, together, audit_table=audit, locations=locs) == one_by_one
+    assert [tuple(c.values()) for c in one_by_one] == [(3, 3), (2, 1), (0, 0), (2, 0)]
+    rows = lambda t: sorted(map(tuple, spark.table(t).collect()), key=str)
+    assert rows(together) == rows(single)
+    assert [tuple(r)[:3] for r in spark.table(audit).orderBy("run").collect()] == [
+        (run, f"yellow_tripdata_2019-0{run}.csv", c["rows_read"]) for run, c in enumerate(one_by_one, 1)
+    ]
+    with pytest.raises(Exception):
+        loads.load_months(spark, d, YELLOW, [(2019, 4), (2019, 5)], together, locations=locs)
+    assert rows(together) == rows(single)
+
+
 def test_backfill_equals_month_by_month(spark):
     d = tempfile.mkdtemp()
     _write_gz(d, "yellow_tripdata_2019-01.csv.gz", [YELLOW_HEADER, *GOOD_ROWS])
