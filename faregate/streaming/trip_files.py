@@ -41,9 +41,9 @@ def landed_files(spark: SparkSession, landing: str, service: TripService, files_
 
 
 def trips_of(lines: DataFrame, service: TripService) -> DataFrame:
-    """The trips in a batch of lines, read strictly by position, with `file_name`."""
+    """The trips in a batch of lines, read strictly by position; with `file_name` if the lines have it."""
     rows = lines.where(f"NOT {header_line_sql(service)}")
-    return parsed_lines(rows.select("value", "file_name"), service)
+    return parsed_lines(rows.drop("file_path"), service)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -113,7 +113,9 @@ class MergeLandedFiles:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         for file_name in _batch_file(batch):
-            self._merge_one(spark, trips_of(batch, self.service), file_name, batch_id)
+            # The name is set on parsed trips, so that it is not shuffled with every line.
+            trips = trips_of(batch.select("value"), self.service).withColumn("file_name", F.lit(file_name))
+            self._merge_one(spark, trips, file_name, batch_id)
 
     def _merge_one(self, spark, rows, file_name, batch_id):
         audit = self.audit.load(spark)
@@ -151,7 +153,7 @@ def ingest_new_files(
     ensure_tables(spark, service, table, staging_table, locations)
     create_table_if_absent(spark, audit_table, FILE_AUDIT_DDL, locations.get(audit_table))
     handler = MergeLandedFiles(service, table, staging_table, audit_table)
-    run_available(landed_files(spark, landing, service), handler, checkpoint)
+    run_available(landed_files(spark, landing, service).drop("file_path"), handler, checkpoint)
 
 
 class DailyZoneStats:
