@@ -153,6 +153,11 @@ def trip_month(service: TripService):
     return F.trunc(F.coalesce(service.pickup_col, service.dropoff_col).cast("date"), "month")
 
 
+def in_own_month(service: TripService):
+    """Test for a trip of the month that its file is named by."""
+    return F.coalesce(F.contains("filename", F.substring(trip_month(service).cast("string"), 1, 7)), F.lit(False))
+
+
 def loaded_rows(spark: SparkSession, table: str) -> DataFrame:
     """A loaded trip table's rows without its partition column."""
     return spark.table(table).drop(PARTITION_COLUMN)
@@ -231,7 +236,7 @@ def merge_staged(
     new_rows = anti_join_new(staged, existing, "unique_row_id").withColumn(PARTITION_COLUMN, trip_month(service))
     # Most trips of a file are of its own month and are written where they are read. The others are
     # grouped by month first, so that each month gets a few files.
-    own = F.coalesce(F.contains("filename", F.substring(F.col(PARTITION_COLUMN).cast("string"), 1, 7)), F.lit(False))
+    own = in_own_month(service)
     new_rows = new_rows.where(own).union(new_rows.where(~own).hint("rebalance", PARTITION_COLUMN))
     inserted = Observation("rows_inserted")
     with open_partitions(spark, OPEN_MONTHS), short_methods(spark):
@@ -376,6 +381,27 @@ def schedule_frame(spark: SparkSession, service: TripService, start, end) -> Dat
     return df.select("period", "fire_at", name.alias("file_name"))
 
 
+def of_first_files(service: TripService, staged: DataFrame) -> DataFrame:
+    """The stamped rows of several monthly files without those whose fingerprint an earlier file has.
+
+    Equal fingerprints share a month, so of the files that have one, all but one have it as a trip of
+    another month. These trips are few. Trips of a file's own month are the bulk; they are compared only
+    with fingerprints that came before their month's file, and are shuffled only if those are many.
+    """
+    own, of_file = in_own_month(service), F.regexp_replace("filename", "[^0-9]", "").cast("int")
+    # As bytes, fingerprints are half as long.
+    files = staged.groupBy(F.unhex("unique_row_id").alias("_id")).agg(
+        F.min(of_file).alias("_first"), F.max(of_file).alias("_last"), F.max(F.when(own, of_file)).alias("_own")
+    )
+    shared = files.where("_first < _last").select(F.lower(F.hex("_id")).alias("_id"), "_first", "_own")
+    shared = store_result(staged.sparkSession, shared, fresh_dir(staged.sparkSession, "shared"))
+
+    def without_later(rows: DataFrame, ids: DataFrame) -> DataFrame:
+        return rows.join(stored_keys(ids.select("_id", "_first")), (F.col("unique_row_id") == F.col("_id")) & (of_file > F.col("_first")), "left_anti")
+
+    return without_later(staged.where(own), shared.where("_first < _own")).union(without_later(staged.where(~own), shared))
+
+
 def backfill_months(
     spark: SparkSession,
     root: str,
@@ -390,9 +416,7 @@ def backfill_months(
 
     All included files are read in one scan and stamped into the staging table (one CSV pass).
     For each fingerprint the target lacks, every row of its earliest included file is kept,
-    repeats in that file included, which is what month-by-month loads would insert. Only
-    fingerprints found in several files are looked up for that, so whole rows are not shuffled
-    unless many are.
+    repeats in that file included, which is what month-by-month loads would insert.
     """
     locations = locations or {}
     ensure_tables(spark, service, table, staging_table, locations)
@@ -403,17 +427,7 @@ def backfill_months(
     raw = read_trips(spark, paths, service)
     rows_read, pickup_months = stage_stamped(spark, service, stamp(raw, service), staging_table)
 
-    # Hashes and month numbers are a fifth of the size of fingerprints and file names, so they are compared first.
-    staged = spark.table(staging_table)
-    of_file = F.regexp_replace("filename", "[^0-9]", "").cast("int")
-    files = staged.groupBy(F.xxhash64("unique_row_id").alias("_hash")).agg(F.min(of_file).alias("_first"), F.max(of_file).alias("_last"))
-    shared = stored_keys(files.where("_first < _last").select("_hash"))
-    hashed = F.xxhash64("unique_row_id") == F.col("_hash")
-    repeated = staged.join(shared, hashed, "left_semi")
-    first = stored_keys(repeated.groupBy("unique_row_id").agg(F.min("filename").alias("_first_file")))
-    kept = repeated.join(first, "unique_row_id").where("filename = _first_file").select(*staged.columns)
-    keep = staged.join(shared, hashed, "left_anti").union(kept)
-    inserted, _ = merge_staged(spark, service, keep, table, pickup_months)
+    inserted, _ = merge_staged(spark, service, of_first_files(service, spark.table(staging_table)), table, pickup_months)
     return {"months": len(months), "rows_read": rows_read, "rows_inserted": inserted}
 
 
