@@ -123,3 +123,12 @@ def test_price_history_of_returning_prices_and_equal_times(spark, tmp_path):
         ("7", "3", "12.5", "2020-01-04 10:00:00", "None", "1"),
         ("8", "1", "1.0", "2020-01-01 10:00:00", "None", "2"),
     ]
+
+
+def test_product_records_do_not_parse_bodies_again_to_filter_pages(spark):
+    bodies = [(1, '{"products": [{"id": 7}, 8]}'), (2, '{"products": null}'), (3, "{")]
+    pages = spark.createDataFrame(bodies, "page_id bigint, body string").withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
+    records = products.product_records(pages)
+    assert [(r["page_id"], r["position"], r["_fields"]) for r in records.drop("_item").collect()] == [(1, 0, {"id": "7"})]
+    # Once for the value and once for what follows it.
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 2
